@@ -20,6 +20,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Rows of a dozen numbers that may be broadcast: about 100 MB in memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Lookup tables also hold text, so fewer of their rows are allowed.
+MAX_DIMENSION_ROWS = 100_000
+
+# One task may sort an even share of a shuffle, taken within these bounds. More than that is hot.
+MIN_HOT_ROWS = 50_000
+MAX_HOT_ROWS = 4_000_000
+
 T = TypeVar("T")
 
 
@@ -79,6 +86,11 @@ def broadcast_if_small(
     return F.broadcast(rows) if n_rows <= max_rows else rows
 
 
+def dimension(table: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
+    """Broadcast a stored lookup table, after checking that it ends within ``max_rows`` rows."""
+    return F.broadcast(table) if table.offset(max_rows).isEmpty() else table
+
+
 def lookup(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare a per-group summary for joining back onto the rows it describes.
 

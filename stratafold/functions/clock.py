@@ -1,7 +1,6 @@
 """Wall-clock arithmetic on ``timestamp_ntz`` columns.
 
-``unix_timestamp``, ``date_trunc`` and ``timestampdiff`` pass through the session's time zone and
-shift times that fall in a daylight-saving gap. Subtracting two wall-clock values does not.
+Nothing here passes through the session's time zone, so daylight saving never moves a value.
 """
 
 from __future__ import annotations
@@ -10,13 +9,13 @@ SUNDAY, SATURDAY = 1, 7
 
 
 def wall_seconds(moment: str) -> str:
-    """Whole seconds on the wall clock since the year 1."""
-    return f"CAST({moment} - TIMESTAMP_NTZ'0001-01-01 00:00:00' AS BIGINT)"
+    """Whole seconds on the wall clock since 1970."""
+    return f"to_unix_timestamp({moment})"
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Seconds from ``start`` to ``end``, each first cut to whole seconds."""
-    return f"({wall_seconds(end)} - {wall_seconds(start)})"
+def minutes_between(start: str, end: str) -> str:
+    """Minutes from ``start`` to ``end``, each first cut to whole seconds."""
+    return f"(({wall_seconds(end)} - {wall_seconds(start)}) / 60)"
 
 
 def is_weekend(moment: str) -> str:

@@ -3,21 +3,6 @@
 from __future__ import annotations
 
 
-def quoted(name: str) -> str:
-    """A column name that is safe inside SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def double(value: float | None) -> str:
-    """A literal of exactly this double. A bare ``0.2`` would be read as a decimal."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
 def is_finite(value: str) -> str:
     """False for NaN and the infinities. Spark sorts NaN above infinity."""
     return f"({value} > double('-inf') AND {value} < double('inf'))"

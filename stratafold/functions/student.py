@@ -6,7 +6,7 @@ import math
 from functools import cache
 from statistics import NormalDist
 
-from stratafold.functions.numeric import double
+from stratafold.functions.syntax import double
 
 # Above this many degrees of freedom the series below is exact to ten decimals.
 _TABLE_SIZE = 120

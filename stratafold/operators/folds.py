@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.functions.numeric import quoted, rounded_ratio
+from stratafold.functions.numeric import rounded_ratio
+from stratafold.functions.syntax import names, quoted
 from stratafold.operators.ranking import RowOrder, index_slices, number_rows
 from stratafold.operators.summaries import aggregate, count_rows
 
@@ -36,6 +37,10 @@ class FoldDesign:
         if self.k < 2:
             raise ValueError("cross-validation needs at least two folds")
 
+    def hash_of(self, columns: Sequence[str]) -> str:
+        """SQL for a seeded 64-bit hash of ``columns``."""
+        return f"xxhash64({', '.join(names(columns))}, {self.seed})"
+
 
 @dataclass(frozen=True)
 class Folds:
@@ -50,22 +55,24 @@ class Folds:
     n_population: int
 
 
-def assign_folds(rows: DataFrame, design: FoldDesign) -> Folds:
+def assign_folds(rows: DataFrame, design: FoldDesign, keep: Sequence[str] | None = None) -> Folds:
     """Deal each cell's rows out to the folds in turn, so fold sizes differ by at most 1 per cell.
 
-    Rows with the same hash are ordered by all their columns, so the input order never matters.
+    Only the ``keep`` columns, by default all, are shuffled and returned. They also order rows
+    with the same hash, so the order of the input never matters.
     """
-    balance = ", ".join(map(quoted, design.balance))
-    identity = ", ".join(map(quoted, design.identity))
-    hashed = rows.selectExpr("*", f"xxhash64({identity}, {design.seed}) AS _hash")
-    ties = [name for name in rows.columns if name not in design.balance]
+    kept = rows.columns if keep is None else list(keep)
+    ties = [name for name in kept if name not in design.balance]
+    hashed = rows.selectExpr(
+        *names([*design.balance, *ties]), f"{design.hash_of(design.identity)} AS _hash"
+    )
     order = RowOrder(["_hash", *ties], key="_hash", slice_bits=_HASH_SLICE_BITS)
     index = index_slices(hashed, design.balance, order)
     dealt = number_rows(index).selectExpr(
-        *map(quoted, rows.columns),
+        *names(kept),
         f"CAST((pos + 1) % {design.k} AS INT) AS fold",
         "pos + 1 AS turn",
-        f"xxhash64({balance}, pos, {design.seed}) AS row_key",
+        f"{design.hash_of([*design.balance, 'pos'])} AS row_key",
     )
     return Folds(dealt, design, index.n_rows)
 
@@ -103,7 +110,7 @@ def planned_fold_sizes(rows: DataFrame, design: FoldDesign) -> DataFrame:
         count_rows(rows, design.balance, "n_cell")
         .selectExpr("*", f"explode(sequence(0, {k - 1})) AS fold")
         .selectExpr(
-            *map(quoted, design.balance), "fold", f"(n_cell + ({k} - fold) % {k}) DIV {k} AS n_rows"
+            *names(design.balance), "fold", f"(n_cell + ({k} - fold) % {k}) DIV {k} AS n_rows"
         )
     )
 
@@ -150,7 +157,7 @@ def composition(folded: DataFrame, stratum: str, k: int) -> DataFrame:
     )
     totals = counts.selectExpr("*", *(f"sum(n_{f}) OVER () AS total_{f}" for f in range(k)))
     return totals.selectExpr(
-        *map(quoted, counts.columns),
+        *names(counts.columns),
         *(f"{rounded_ratio(f'100 * n_{f}', f'total_{f}', digits=2)} AS pct_{f}" for f in range(k)),
     )
 

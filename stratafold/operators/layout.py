@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
-from stratafold.functions.numeric import finite, quoted, text
+from stratafold.functions.numeric import finite
+from stratafold.functions.syntax import quoted, text
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Quantiles and quantile bins of columns with any number of distinct values."""
+"""Quantiles of columns with any number of distinct values."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.cluster import parallelism
-from stratafold.functions.numeric import ceil_div, double, is_finite, quoted, text
+from stratafold.functions.numeric import ceil_div, is_finite
+from stratafold.functions.syntax import double, quoted, text
 from stratafold.operators.summaries import aggregate
 
 # Histogram cells per step of the search. On the first, logarithmic scale this many cells span a
@@ -53,24 +55,19 @@ def nearest_rank_quantile(rows: DataFrame, column: str, share: Fraction) -> floa
         rank = f"{found.rank_in_cell}L"
 
 
-def sketch(value: str, shares: Sequence[float], rank_error: float) -> str:
-    """An aggregate for an array of observed values whose ranks are within ``rank_error``."""
-    wanted = ", ".join(map(double, shares))
-    return f"percentile_approx({value}, array({wanted}), {round(2 / rank_error)})"
-
-
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Bound the number of tasks, and so the partial sketches that one task has to merge."""
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
 def approximate_caps(
-    rows: DataFrame, column: str, share: float, rank_errors: Mapping[str, float]
+    rows: DataFrame, column: str, share: Fraction, rank_errors: Mapping[str, float]
 ) -> DataFrame:
-    """Sketch one quantile at several accuracies and count exactly the values above each result."""
+    """Sketch one quantile at several accuracies and count exactly the values above each result.
+
+    One task merges the sketches of all others, so their number is held to the cluster's size.
+    """
     values = _finite_values(rows, column)
-    sketches = (f"{sketch('value', [share], error)}[0]" for error in rank_errors.values())
-    caps = for_sketching(values).selectExpr(*sketches).first()
+    sketches = (
+        F.percentile_approx("value", float(share), math.ceil(2 / error))
+        for error in rank_errors.values()
+    )
+    caps = values.coalesce(parallelism(rows.sparkSession)).agg(*sketches).first()
     entries = ", ".join(
         f"struct({text(level)} AS accuracy_level, count(1) AS n_values, {double(cap)} AS cap, "
         f"count_if(value > {double(cap)}) AS n_above)"
@@ -79,20 +76,5 @@ def approximate_caps(
     return values.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
 
 
-def with_bin(rows: DataFrame, name: str, value: str, edges: str, n_edges: int) -> DataFrame:
-    """Add the number of entries of the sorted array ``edges`` that are at or below ``value``.
-
-    The binary search is unrolled into one projection per step, because array lambdas would take
-    the whole stage out of generated code.
-    """
-    binned = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(n_edges.bit_length())):
-        ahead = f"{name} + {2**bit}"
-        binned = binned.withColumn(
-            name, F.expr(f"IF(get({edges}, {ahead} - 1) <= {value}, {ahead}, {name})")
-        )
-    return binned
-
-
 def _finite_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"CAST({quoted(column)} AS DOUBLE) AS value").filter(is_finite("value"))

@@ -17,13 +17,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratafold.cluster import broadcast_if_small, fresh_folder, parallelism, pin, stage
+from stratafold.cluster import (
+    MAX_HOT_ROWS,
+    MIN_HOT_ROWS,
+    broadcast_if_small,
+    fresh_folder,
+    parallelism,
+    pin,
+    stage,
+)
 from stratafold.operators.summaries import count_rows
 
-# A slice is hot if it outweighs an even share of the shuffle, taken within these bounds.
-MIN_HOT_ROWS = 50_000
-MAX_HOT_ROWS = 4_000_000
-
 # Rush hours and large groups make the fullest slices about this much larger than the mean.
 _PEAK_TO_MEAN = 16
 

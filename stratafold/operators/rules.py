@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stratafold.functions.numeric import text
+from stratafold.functions.syntax import text
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.functions.numeric import ceil_div, double, quoted
+from stratafold.functions.numeric import ceil_div
+from stratafold.functions.syntax import double, names, quoted
 from stratafold.operators.ranking import RowOrder, index_slices, number_rows
 from stratafold.operators.summaries import aggregate, count_rows
 
@@ -31,8 +32,12 @@ class Precision:
         """Cochran's sample size for an endless population."""
         return self.z**2 * self.proportion * (1 - self.proportion) / self.margin**2
 
+    def minimum_size_of(self, population: int) -> int:
+        """That size after the finite population correction."""
+        return math.ceil(self.n0 * population / (population + self.n0 - 1)) if population else 0
+
     def minimum_size(self, population: str) -> str:
-        """SQL for that size after the finite population correction, in exact arithmetic."""
+        """SQL for :meth:`minimum_size_of`, likewise in exact arithmetic."""
         size = f"CAST({population} AS DECIMAL(20, 0))"
         top, bottom = self.n0.numerator, self.n0.denominator
         corrected = ceil_div(f"{top} * {size}", f"{bottom} * {size} + {top - bottom}")
@@ -145,7 +150,7 @@ def draw(rows: DataFrame, order: RowOrder, design: SampleDesign = SampleDesign()
         slice_rows=math.isqrt(sparseness) if sparseness >= _SPARSE_SAMPLE else None,
     )
     return Sample(
-        rows=drawn.selectExpr(*map(quoted, rows.columns), "pos", "n_population / quota AS weight"),
+        rows=drawn.selectExpr(*names(rows.columns), "pos", "n_population / quota AS weight"),
         strata=sizes.select("stratum", "n_population").distinct(),
         n_population=index.n_rows,
     )

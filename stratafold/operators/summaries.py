@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafold.functions.syntax import names, over, quoted, text
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """``groupBy(by).agg(...)`` with the measures given as SQL text."""
@@ -18,15 +20,24 @@ def count_rows(rows: DataFrame, by: Sequence[str], name: str = "n_rows") -> Data
     return aggregate(rows, by, f"count(1) AS {name}")
 
 
+def top(rows: DataFrame, by: Sequence[str], order: str, n: int = 1) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``place``.
+
+    Spark cuts every task's rows down to ``n`` per group before it shuffles them.
+    """
+    ranked = rows.selectExpr("*", f"row_number() {over(by, order)} AS place")
+    return ranked.filter(f"place <= {n}")
+
+
 def survival(layers: DataFrame) -> DataFrame:
     """Turn one row with a count per layer into a row per layer with the percent it lost.
 
     The layers are the columns of ``layers``, in order.
     """
-    before = ["CAST(NULL AS BIGINT)", *(f"`{name}`" for name in layers.columns)]
+    before = ["CAST(NULL AS BIGINT)", *names(layers.columns)]
     entries = ", ".join(
-        f"struct('{name}' AS layer, `{name}` AS n_rows, "
-        f"try_divide(100 * ({previous} - `{name}`), {previous}) AS pct_dropped)"
+        f"struct({text(name)} AS layer, {quoted(name)} AS n_rows, "
+        f"try_divide(100 * ({previous} - {quoted(name)}), {previous}) AS pct_dropped)"
         for name, previous in zip(layers.columns, before)
     )
     return layers.selectExpr(f"inline(array({entries}))")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafold.cluster import fresh_folder
+from stratafold.cluster import fresh_folder, stage
 from stratafold.sources import filesystem, versions
 
 log = logging.getLogger(__name__)
@@ -28,9 +28,15 @@ class JobOutput:
         """Where the result called ``name`` is stored."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table and return the stored rows."""
-        return versions.write_table(rows, self.path(name), partition_by)
+        return versions.write_table(rows, self.path(name))
+
+    @contextmanager
+    def publishing(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Store a table for the block to check. Readers see it only if the block raises nothing."""
+        with versions.new_version(self.spark, self.path(name)) as version:
+            yield stage(rows, version)
 
     def report(self, **figures: Any) -> None:
         """Log figures and keep them for ``report.json``."""
@@ -46,10 +52,9 @@ class JobOutput:
 
     def save_report(self) -> None:
         """Store the figures reported so far as a new version of ``report``."""
-        version = versions.next_version(self.spark, self.path("report"))
         content = json.dumps(self.figures, indent=2, default=str)
-        filesystem.write_text(self.spark, f"{version}/report.json", content)
-        versions.mark_complete(self.spark, version)
+        with versions.new_version(self.spark, self.path("report")) as version:
+            filesystem.write_text(self.spark, f"{version}/report.json", content)
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Results that are replaced whole or not at all.
 
 Each write goes to the next ``v000001``, ``v000002``, ... folder under the result's path and counts
-once its ``_SUCCESS`` marker exists. Readers take the newest complete version, so a rerun never
+once its ``_COMPLETE`` marker exists. Readers take the newest complete version, so a rerun never
 doubles rows and a stopped job never shows half of them. Nothing is deleted or renamed, which also
 suits object stores; expire old versions with the store's retention rules. A result has one writer
 at a time.
@@ -10,32 +10,23 @@ at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafold.cluster import stage
 from stratafold.sources import filesystem
 
-_MARKER = "_SUCCESS"
+_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 
 
-def _version_path(path: str, number: int) -> str:
-    return f"{path}/v{number:06d}"
-
-
-def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    matches = (_VERSION_NAME.fullmatch(name) for name in filesystem.list_names(spark, path))
-    return sorted(int(match[1]) for match in matches if match)
-
-
-def next_version(spark: SparkSession, path: str) -> str:
-    """The folder for the next write. It is newer than every earlier attempt, complete or not."""
-    return _version_path(path, max(_version_numbers(spark, path), default=0) + 1)
-
-
-def mark_complete(spark: SparkSession, version: str) -> None:
-    """Publish a version that was not written by :func:`write_table`."""
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to fill. It becomes the current version if the block ends without an error."""
+    version = _version_path(path, max(_version_numbers(spark, path), default=0) + 1)
+    yield version
     filesystem.write_text(spark, f"{version}/{_MARKER}", "")
 
 
@@ -53,16 +44,21 @@ def require_version(spark: SparkSession, path: str) -> str:
     return version
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the new version of the table at ``path`` and return the stored rows."""
-    spark = rows.sparkSession
-    version = next_version(spark, path)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(version)
-    stored = spark.read.schema(rows.schema).parquet(version)
-    return stored.select(*rows.columns) if partition_by else stored
+    with new_version(rows.sparkSession, path) as version:
+        return stage(rows, version)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of the table at ``path``."""
     return spark.read.parquet(require_version(spark, path))
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path}/v{number:06d}"
+
+
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    matches = (_VERSION_NAME.fullmatch(name) for name in filesystem.list_names(spark, path))
+    return sorted(int(match[1]) for match in matches if match)
