@@ -23,9 +23,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Lookup tables also hold text, so fewer of their rows are allowed.
 MAX_DIMENSION_ROWS = 100_000
 
-# One task may sort an even share of a shuffle, taken within these bounds. More than that is hot.
-MIN_HOT_ROWS = 50_000
-MAX_HOT_ROWS = 4_000_000
+# One task may always sort the smaller number of rows that belong together, and never the larger.
+_MIN_HOT_ROWS = 50_000
+_MAX_HOT_ROWS = 4_000_000
 
 T = TypeVar("T")
 
@@ -36,6 +36,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def hot_size(spark: SparkSession, n_rows: int) -> int:
+    """The size from which a group would hold up a shuffle of ``n_rows`` rows: an even share."""
+    return min(max(n_rows // parallelism(spark), _MIN_HOT_ROWS), _MAX_HOT_ROWS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -79,26 +84,24 @@ def stage(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(
-    rows: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a table of known size; a larger one is shuffled, and AQE splits its hot keys."""
-    return F.broadcast(rows) if n_rows <= max_rows else rows
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
-def dimension(table: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast a stored lookup table, after checking that it ends within ``max_rows`` rows."""
-    return F.broadcast(table) if table.offset(max_rows).isEmpty() else table
+def dimension(table: DataFrame) -> DataFrame:
+    """Broadcast a stored lookup table, after checking that it ends within the bound."""
+    return F.broadcast(table) if table.offset(MAX_DIMENSION_ROWS).isEmpty() else table
 
 
-def lookup(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup(summary: DataFrame) -> DataFrame:
     """Prepare a per-group summary for joining back onto the rows it describes.
 
     Spark cannot estimate the size of an aggregate and would shuffle the large side by the
     group, hot groups included. Computing and counting the summary first avoids that.
     """
     pinned = pin(summary)
-    return broadcast_if_small(pinned, pinned.count(), max_rows)
+    return broadcast_if_small(pinned, pinned.count())
 
 
 def run_together(

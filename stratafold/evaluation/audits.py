@@ -1,7 +1,8 @@
 """Checks that a logged cross-validation kept its examples apart.
 
-Every row counts here, whatever its scores hold. Repeats are merged before the shuffle, and the
-work is then spread by ``example_id``, so neither a large run nor a repeated example is hot.
+Every row counts here, whatever its scores hold. One shuffle gathers the folds of each example as
+the bits of a number. Tasks merge those beforehand, so neither a large run nor an endlessly
+repeated example is hot. Only few patterns of bits occur, and all else is counted from them.
 """
 
 from __future__ import annotations
@@ -12,31 +13,20 @@ from pyspark.sql import DataFrame
 
 from stratafold.evaluation.scores import both_sides
 from stratafold.functions.syntax import names, over
-from stratafold.operators.summaries import aggregate, count_rows
+from stratafold.operators.summaries import aggregate
 
 
 def partition_check(test_scores: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per run, whether its test folds are disjoint and are the ``num_folds`` that were planned."""
-    example = over([*by, "example_id"], "fold")
-    folds = aggregate(
-        count_rows(test_scores, [*by, "example_id", "fold"]).selectExpr(
-            "*", f"row_number() {example} AS appearance"
-        ),
-        [*by, "fold"],
-        "sum(n_rows) AS n_rows",
-        "count(1) AS size",
-        "count_if(appearance = 1) AS n_new",
-        "count_if(appearance = 2) AS n_seen_again",
-    )
     seen = aggregate(
-        folds,
+        _fold_usage(test_scores.selectExpr("*", "true AS held_out"), by),
         by,
         "sum(n_rows) AS n_rows",
-        "sum(n_new) AS n_examples",
+        "sum(n_first_tested) AS n_examples",
         "count(1) AS n_folds_seen",
-        "sum(n_seen_again) AS n_shared",
-        "min(size) AS smallest_fold",
-        "max(size) AS largest_fold",
+        "sum(n_tested_again) AS n_shared",
+        "min(n_test) AS smallest_fold",
+        "max(n_test) AS largest_fold",
         "min(fold) = 0 AND max(fold) = count(1) - 1 AS counts_from_zero",
     )
     counts = ["n_rows", "n_examples", "n_folds_seen", "n_shared"]
@@ -58,25 +48,64 @@ def partition_check(test_scores: DataFrame, runs: DataFrame, by: Sequence[str])
 
 def leak_audit(test_scores: DataFrame, train_scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per trained fold, the examples it both trained and tested on, and those it never used."""
-    roles = aggregate(
-        both_sides(test_scores, train_scores),
-        [*by, "example_id", "fold"],
-        "bool_or(held_out) AS tested",
-        "bool_or(NOT held_out) AS trained",
+    folds = _fold_usage(both_sides(test_scores, train_scores), by).selectExpr(
+        *names(by),
+        "fold",
+        "n_train",
+        "n_test",
+        "n_leaked",
+        f"sum(n_first_tested) {over(by)} - n_tested_somewhere AS n_unused",
     )
-    first_test = f"min(IF(tested, fold, NULL)) {over([*by, 'example_id'])}"
-    folds = aggregate(
-        roles.selectExpr("*", f"{first_test} AS first_test"),
+    return folds.filter("n_train > 0").selectExpr("*", "n_leaked = 0 AND n_unused = 0 AS is_clean")
+
+
+def _fold_usage(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per fold, its distinct examples by role. ``n_rows`` only adds up over a whole run."""
+    uses = (
+        _patterns(scores, by)
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .filter("getbit(test_bits | train_bits, bit) = 1")
+        .selectExpr(
+            "*",
+            "word * 64 + bit AS fold",
+            "getbit(test_bits, bit) AS tested",
+            "getbit(train_bits, bit) AS trained",
+            "tests_before + bit_count(shiftleft(test_bits, 63 - bit)) AS test_no",
+            "bit_count(shiftleft(test_bits | train_bits, 63 - bit)) = 1 AS is_lowest_bit",
+        )
+    )
+    return aggregate(
+        uses,
         [*by, "fold"],
-        "count_if(trained) AS n_train",
-        "count_if(tested) AS n_test",
-        "count_if(trained AND tested) AS n_leaked",
-        "count_if(first_test = fold) AS n_first_tested",
-        "count(first_test) AS n_used",
+        "sum(IF(is_lowest_bit, n_rows, 0)) AS n_rows",
+        "sum(n_examples * trained) AS n_train",
+        "sum(n_examples * tested) AS n_test",
+        "sum(n_examples * tested * trained) AS n_leaked",
+        "sum(n_examples * tested * int(test_no = 1)) AS n_first_tested",
+        "sum(n_examples * tested * int(test_no = 2)) AS n_tested_again",
+        "sum(n_examples * int(ever_tested)) AS n_tested_somewhere",
     )
-    return (
-        folds.selectExpr("*", f"sum(n_first_tested) {over(by)} - n_used AS n_unused")
-        .filter("n_train > 0")
-        .selectExpr("*", "n_leaked = 0 AND n_unused = 0 AS is_clean")
-        .drop("n_first_tested", "n_used")
+
+
+def _patterns(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How many examples share each pattern of folds. A ``word`` holds the bits of 64 folds."""
+    example = [*by, "example_id"]
+    rows = scores.selectExpr("*", "shiftright(fold, 6) AS word", "shiftleft(1L, fold & 63) AS bit")
+    words = aggregate(
+        rows,
+        [*example, "word"],
+        "count(1) AS n_rows",
+        "bit_or(IF(held_out, bit, 0)) AS test_bits",
+        "bit_or(IF(held_out, 0, bit)) AS train_bits",
+    )
+    tests_before, ever_tested = "0", "test_bits <> 0"
+    # A second shuffle is needed only if an example can have several words.
+    if rows.filter("fold < 0 OR fold > 63").count():
+        tests_before = f"sum(bit_count(test_bits)) {over(example, 'word')} - bit_count(test_bits)"
+        ever_tested = f"bool_or(test_bits <> 0) {over(example)}"
+    return aggregate(
+        words.selectExpr("*", f"{tests_before} AS tests_before", f"{ever_tested} AS ever_tested"),
+        [*by, "word", "test_bits", "train_bits", "tests_before", "ever_tested"],
+        "count(1) AS n_examples",
+        "sum(n_rows) AS n_rows",
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
-from stratafold.functions.syntax import double, names, over
+from stratafold.functions.syntax import names, over
 from stratafold.operators.summaries import aggregate
 
 # The places of a step's lowest and highest row, and of the group's highest.
@@ -57,9 +57,9 @@ def approximate_reliability(
 
     A bin starts at a score within ``rank_error`` of its edge. What it holds is counted exactly.
     """
-    allowed = f"({double(rank_error)} * (n_positive + n_negative))"
-    overload = f"IF({_holds_edge(bins)}, (n_pos + n_neg) / {allowed}, 0)"
-    return _fill_bins(score_histogram(scores, by, overload, first_cells=8192).cells, by, bins)
+    load = f"IF({_holds_edge(bins)}, (n_pos + n_neg) / (n_positive + n_negative), 0)"
+    histogram = score_histogram(scores, by, load, max_load=rank_error, first_cells=8192)
+    return _fill_bins(histogram.cells, by, bins)
 
 
 def _bin_at(place: str, bins: int) -> str:

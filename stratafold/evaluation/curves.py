@@ -97,8 +97,8 @@ def estimated_areas(
         f"IF(low < high AND {BOTH_CLASSES}, "
         f"greatest({roc_room} / {double(roc_error)}, {pr_room} / {double(pr_error)}), 0)"
     )
-    overload = f"IF(sum({error}) {over(by)} > 1, {error} * count(1) {over(by)}, 0)"
-    return _integrate(score_histogram(scores, by, overload, first_cells=2048).cells, by)
+    load = f"IF(sum({error}) {over(by)} > 1, {error} * count(1) {over(by)}, 0)"
+    return _integrate(score_histogram(scores, by, load, max_load=1, first_cells=2048).cells, by)
 
 
 def _integrate(steps: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import MAX_HOT_ROWS, MIN_HOT_ROWS, broadcast_if_small, parallelism, pin
-from stratafold.functions.syntax import names, over
+from stratafold.cluster import broadcast_if_small, hot_size, pin
+from stratafold.functions.syntax import double, names, over
 from stratafold.operators.summaries import aggregate
 
 # A crowded cell is cut into eight times as many parts as it is too large. While few cells are
@@ -117,28 +117,30 @@ class ScoreHistogram:
 
 
 def score_histogram(
-    scores: DataFrame, by: Sequence[str], overload: str | None = None, first_cells: int = 512
+    scores: DataFrame,
+    by: Sequence[str],
+    load: str = "n_pos + n_neg",
+    max_load: float | None = None,
+    first_cells: int = 256,
 ) -> ScoreHistogram:
-    """Count usable scores in cells, cutting cells finer until none has an ``overload`` above 1.
+    """Count usable scores in cells, and cut those finer whose ``load`` exceeds ``max_load``.
 
-    ``overload`` is SQL over the columns of a cell, for how many times too large it is. By default
-    a cell must be small enough to be sorted by one task.
+    ``load`` is SQL over the columns of a cell. By default it is the number of rows, and a cell
+    must be small enough for one task to sort.
     """
-    if overload is None:
-        even_share = f"(n_positive + n_negative) DIV {parallelism(scores.sparkSession)}"
-        overload = f"(n_pos + n_neg) / least(greatest({even_share}, {MIN_HOT_ROWS}), {MAX_HOT_ROWS})"
     rows = scores.selectExpr(*names(by), "y", "p", f"floor(p * {first_cells}) AS _part_0")
     keys = (*by, "_part_0")
     while True:
-        cells = pin(
-            _count_cells(rows, by, keys).selectExpr("*", f"IF(low < high, {overload}, 0) AS overload")
-        )
-        n_cells, n_crowded = cells.selectExpr("count(1)", "count_if(overload > 1)").first()
-        if not n_crowded:
-            return ScoreHistogram(tuple(by), cells.drop("overload"), n_cells, rows, keys)
+        counted = _count_cells(rows, by, keys)
+        cells = pin(counted.selectExpr("*", f"IF(low < high, {load}, 0) AS load"))
+        totals = cells.selectExpr("count(1)", "sum(n_pos + n_neg)", "max(load)")
+        n_cells, n_rows, peak = totals.fillna(0).first()
+        limit = max_load or hot_size(scores.sparkSession, n_rows)
+        if peak <= limit:
+            return ScoreHistogram(tuple(by), cells.drop("load"), n_cells, rows, keys)
+        crowded = cells.selectExpr("*", f"load / {double(limit)} AS overload").filter("overload >= 1")
         part = f"_part_{len(keys) - len(by)}"
-        rows = _cut_finer(rows, keys, cells.filter("overload > 1"), n_crowded, part)
-        keys = (*keys, part)
+        rows, keys = _cut_finer(rows, keys, crowded, part), (*keys, part)
 
 
 def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -162,9 +164,8 @@ def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Dat
     )
 
 
-def _cut_finer(
-    rows: DataFrame, keys: Sequence[str], crowded: DataFrame, n_crowded: int, name: str
-) -> DataFrame:
+def _cut_finer(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, name: str) -> DataFrame:
+    n_crowded = crowded.count()
     wanted = f"greatest(ceil({_HEADROOM} * overload), {_SPARE_PARTS // n_crowded})"
     cuts = crowded.selectExpr(*names(keys), "low", "high", f"least({wanted}, {_MAX_PARTS}) AS parts")
     return rows.join(broadcast_if_small(cuts, n_crowded), list(keys), "left").selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 def is_finite(value: str) -> str:
     """False for NaN and the infinities. Spark sorts NaN above infinity."""
-    return f"({value} > double('-inf') AND {value} < double('inf'))"
+    return f"abs({value}) < double('inf')"
 
 
 def finite(value: str) -> str:

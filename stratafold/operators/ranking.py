@@ -17,15 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratafold.cluster import (
-    MAX_HOT_ROWS,
-    MIN_HOT_ROWS,
-    broadcast_if_small,
-    fresh_folder,
-    parallelism,
-    pin,
-    stage,
-)
+from stratafold.cluster import broadcast_if_small, fresh_folder, hot_size, pin, stage
 from stratafold.operators.summaries import count_rows
 
 # Rush hours and large groups make the fullest slices about this much larger than the mean.
@@ -92,9 +84,7 @@ def number_rows(
     rows if they are larger on average. Those that still exceed ``hot_rows``, such as a mass of
     copies, are split over tasks by the full sort order.
     """
-    if hot_rows is None:
-        even_share = index.n_rows // parallelism(index.rows.sparkSession)
-        hot_rows = min(max(even_share, MIN_HOT_ROWS), MAX_HOT_ROWS)
+    hot_rows = hot_rows or hot_size(index.rows.sparkSession, index.n_rows)
     index = _narrowed(index, slice_rows or math.ceil(hot_rows / _PEAK_TO_MEAN), wanted)
     if index.largest <= hot_rows:
         return _numbered(index, wanted)

@@ -1,4 +1,8 @@
-"""The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input tables of a data folder.
+
+A table is a Parquet file or folder named ``<table>.parquet``, or the result ``<table>`` of an
+earlier job. So one job's output folder can be the next one's data folder.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from stratafold.sources import filesystem, versions
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -68,16 +74,27 @@ SCHEMAS = {
     ),
 }
 
-# The main feed first, then the tables whose layouts drift from it.
-TRIP_TABLES = ("trips", "trips_int", "trips_legacy")
+# More trips, in layouts that differ from that of the main table.
+DRIFTING_TRIP_TABLES = ("trips_int", "trips_legacy")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table by its declared schema. One that has none is read as its files describe it."""
+    path = _locate(spark, data_dir, table)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} has no table {table!r}")
     reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    return reader.parquet(path)
 
 
 def read_trip_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every trip table by name, each in its own layout."""
-    return {table: read_input(spark, data_dir, table) for table in TRIP_TABLES}
+    """The main trip table and the drifting ones that exist, each in its own layout."""
+    drifting = (table for table in DRIFTING_TRIP_TABLES if _locate(spark, data_dir, table))
+    return {table: read_input(spark, data_dir, table) for table in ("trips", *drifting)}
+
+
+def _locate(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    plain = f"{data_dir}/{table}.parquet"
+    if filesystem.exists(spark, plain):
+        return plain
+    return versions.current_version(spark, f"{data_dir}/{table}")

@@ -22,12 +22,22 @@ _MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next write. It is newer than every earlier attempt, complete or not."""
+    return _version_path(path, max(_version_numbers(spark, path), default=0) + 1)
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a filled folder the current version."""
+    filesystem.write_text(spark, f"{version}/{_MARKER}", "")
+
+
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to fill. It becomes the current version if the block ends without an error."""
-    version = _version_path(path, max(_version_numbers(spark, path), default=0) + 1)
+    """A folder to fill, which is published if the block ends without an error."""
+    version = next_version(spark, path)
     yield version
-    filesystem.write_text(spark, f"{version}/{_MARKER}", "")
+    publish(spark, version)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
