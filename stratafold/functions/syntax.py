@@ -27,4 +27,5 @@ def double(value: float | None) -> str:
 
 def over(by: Sequence[str], order: str = "") -> str:
     """The window clause for each group of ``by``, optionally in an order."""
-    return f"OVER (PARTITION BY {', '.join(names(by))}{f' ORDER BY {order}' if order else ''})"
+    partition = f"PARTITION BY {', '.join(names(by))}" if by else ""
+    return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"

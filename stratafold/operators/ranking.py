@@ -14,11 +14,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.cluster import broadcast_if_small, fresh_folder, hot_size, pin, stage
-from stratafold.operators.summaries import count_rows
+from stratafold.functions.syntax import names, over
+from stratafold.operators.summaries import aggregate, count_rows
 
 # Rush hours and large groups make the fullest slices about this much larger than the mean.
 _PEAK_TO_MEAN = 16
@@ -66,8 +67,8 @@ class SliceIndex:
 def index_slices(rows: DataFrame, by: Sequence[str], order: RowOrder) -> SliceIndex:
     """Count the rows of every slice of every group, in one pass that shuffles only counts."""
     sliced = rows.withColumn("_slice", order.slice_of(order.slice_bits))
-    slices = _count_slices(sliced, by, "_slice").withColumn(
-        "group_size", F.sum("_size").over(Window.partitionBy(*by))
+    slices = _count_slices(sliced, by, "_slice", "count(1)").selectExpr(
+        "*", f"sum(_size) {over(by)} AS group_size"
     )
     return _pinned_index(sliced, order, ("_slice", *by), slices)
 
@@ -82,7 +83,7 @@ def number_rows(
 
     Identical rows get consecutive positions. Slices are first narrowed to about ``slice_rows``
     rows if they are larger on average. Those that still exceed ``hot_rows``, such as a mass of
-    copies, are split over tasks by the full sort order.
+    copies or of rows with one time stamp, are split over tasks by the full sort order.
     """
     hot_rows = hot_rows or hot_size(index.rows.sparkSession, index.n_rows)
     index = _narrowed(index, slice_rows or math.ceil(hot_rows / _PEAK_TO_MEAN), wanted)
@@ -98,14 +99,12 @@ def number_rows(
         slices=index.slices.filter(~is_hot),
     )
     hot = replace(index, rows=index.rows.join(hot_keys, list(index.keys), "left_semi"))
-    pieces = _split_by_range(hot, n_pieces=2 * n_hot, wanted=wanted)
-    return _numbered(calm, wanted).unionByName(_numbered(pieces, wanted))
+    return _numbered(calm, wanted).unionByName(_numbered_hot(hot, n_tasks=2 * n_hot, wanted=wanted))
 
 
-def _count_slices(rows: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
-    earlier = Window.partitionBy(*parent).orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
-    return count_rows(rows, [name, *parent], "_size").withColumn(
-        "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+def _count_slices(rows: DataFrame, parent: Sequence[str], name: str, size: str) -> DataFrame:
+    return aggregate(rows, [name, *parent], f"{size} AS _size").selectExpr(
+        "*", f"sum(_size) {over(parent, name)} - _size AS _first"
     )
 
 
@@ -117,11 +116,13 @@ def _pinned_index(
     return SliceIndex(rows, order, keys, pinned, n_slices, n_rows or 0, largest or 0)
 
 
-def _subdivided(index: SliceIndex, rows: DataFrame, name: str, wanted: Wanted) -> SliceIndex:
+def _subdivided(
+    index: SliceIndex, rows: DataFrame, name: str, wanted: Wanted, size: str = "count(1)"
+) -> SliceIndex:
     """Index ``rows`` by one more key, which must follow the order inside each present slice."""
     parents = index.slices.drop("_size").withColumnRenamed("_first", "_parent_first")
     slices = (
-        _count_slices(rows, index.keys, name)
+        _count_slices(rows, index.keys, name, size)
         .join(broadcast_if_small(parents, index.n_slices), list(index.keys))
         .withColumn("_first", F.expr("_parent_first + _first"))
         .drop("_parent_first")
@@ -139,28 +140,45 @@ def _narrowed(index: SliceIndex, slice_rows: int, wanted: Wanted) -> SliceIndex:
     return _subdivided(index, rows, "_narrow", wanted)
 
 
-def _split_by_range(index: SliceIndex, n_pieces: int, wanted: Wanted) -> SliceIndex:
-    """Cut slices at sampled rows, and store the pieces so that every later pass sees the same.
+def _numbered(index: SliceIndex, wanted: Wanted) -> DataFrame:
+    return _placed(index, wanted, "row_number() {} - 1").filter(wanted("pos", "pos + 1"))
+
 
-    Copies are told apart by the partition they come from, which a retried task reproduces.
+def _numbered_hot(index: SliceIndex, n_tasks: int, wanted: Wanted) -> DataFrame:
+    """Merge copies into one counted row, cut what remains at sampled rows, and number the pieces.
+
+    The pieces are stored, because sampling again after a failure would cut them elsewhere.
     """
-    sort_columns = dict.fromkeys([*index.keys, *index.order.columns, "_origin"])
     pieces = (
-        index.rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(n_pieces, *sort_columns)
+        count_rows(index.rows, index.rows.columns, "_copies")
+        .repartitionByRange(n_tasks, *dict.fromkeys([*index.keys, *index.order.columns]))
         .withColumn("_piece", F.spark_partition_id())
-        .drop("_origin")
     )
     stored = stage(pieces, fresh_folder(pieces.sparkSession, "hot-slices"))
-    return _subdivided(index, stored, "_piece", wanted)
+    index = _subdivided(index, stored, "_piece", wanted, size="sum(_copies)")
+    placed = _placed(index, wanted, "sum(_copies) {} - _copies")
+
+    # Copies are made again in two steps, with a shuffle between that spreads them over the tasks.
+    runs = (
+        placed.selectExpr("*", "pos + _copies AS _end", "ceil(sqrt(_copies)) AS _run")
+        .withColumn("pos", F.expr("explode(sequence(pos, _end - 1, _run))"))
+        .withColumn("_end", F.expr("least(pos + _run, _end)"))
+        .filter(wanted("pos", "_end"))
+    )
+    return (
+        runs.repartition(n_tasks, "pos")
+        .withColumn("pos", F.expr("explode(sequence(pos, _end - 1))"))
+        .filter(wanted("pos", "pos + 1"))
+        .drop("_copies", "_end", "_run")
+    )
 
 
-def _numbered(index: SliceIndex, wanted: Wanted) -> DataFrame:
+def _placed(index: SliceIndex, wanted: Wanted, rows_before: str) -> DataFrame:
+    """The rows of the wanted slices with ``pos``. ``rows_before`` has a gap for the window."""
     slices = index.slices.filter(wanted("_first", "_first + _size")).drop("_size")
-    within_slice = Window.partitionBy(*index.keys).orderBy(*index.order.columns)
+    in_order = f"{', '.join(names(index.order.columns))} ROWS UNBOUNDED PRECEDING"
     return (
         index.rows.join(broadcast_if_small(slices, index.n_slices), list(index.keys))
-        .withColumn("pos", F.col("_first") + F.row_number().over(within_slice) - 1)
-        .filter(wanted("pos", "pos + 1"))
+        .selectExpr("*", f"_first + {rows_before.format(over(index.keys, in_order))} AS pos")
         .drop("_slice", "_narrow", "_piece", "_first")
     )

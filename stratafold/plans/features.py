@@ -83,6 +83,8 @@ def class_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card trip's model input. Logs what each slot holds and how many trips are skipped."""
     trips = card_population(spark, data_dir).rows.select(PICKUP, "high_tip", *TIP_FEATURES.columns)
+    if trips.isEmpty():
+        return trips.selectExpr(PICKUP, "high_tip", "CAST(NULL AS ARRAY<DOUBLE>) AS features")
     encoder = Pipeline(stages=TIP_FEATURES.stages()).fit(trips)
     log.info("slots: %s", TIP_FEATURES.slot_names(encoder))
     log.info("rows skipped: %d", trips.filter(f"NOT ({TIP_FEATURES.is_complete})").count())

@@ -46,11 +46,12 @@ def test_positions_equal_a_plain_sort(spark, rows, limits):
     assert_same_rows(numbered.select(*rows.columns, "pos").toPandas(), _sorted(rows))
 
 
-def test_a_mass_of_copies_is_sorted_by_several_tasks(spark, rows, settings):
+def test_a_mass_of_copies_is_spread_over_many_tasks(spark, rows, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    numbered = number_rows(index_slices(_frame(spark, rows), ["stratum"], ORDER), hot_rows=200)
+    from_one_file = _frame(spark, rows).coalesce(1)
+    numbered = number_rows(index_slices(from_one_file, ["stratum"], ORDER), hot_rows=200)
     placed = numbered.withColumn("task", F.spark_partition_id()).toPandas()
-    assert placed[placed.detail == 0.5].task.value_counts().max() < 1000
+    assert placed[placed.detail == 0.5].task.value_counts().max() < 300
 
 
 @pytest.mark.parametrize("size", [40, 2500, 10_000])
