@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
 from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
 from stratafold.functions.numeric import ceil_div, ratio
 from stratafold.functions.syntax import double, names, over
-from stratafold.operators.summaries import aggregate
+from stratafold.operators.summaries import aggregate, top
 
 BOTH_CLASSES = "n_positive > 0 AND n_negative > 0"
 
@@ -121,6 +122,62 @@ def _integrate(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def roc_area_interval(histogram: ScoreHistogram, confidence: float = 0.95) -> DataFrame:
+    """The ROC area with its standard error and interval (DeLong and others, 1988).
+
+    The error follows from how much the rows of each class differ in the share of the other class
+    that they beat. Groups with fewer than two rows of a class are left out.
+    """
+    by = histogram.by
+    beaten_negatives = "(n_negative - fp + n_neg / 2) / n_negative"
+    higher_positives = "(tp - n_pos / 2) / n_positive"
+    moments = aggregate(
+        histogram.only_groups("n_positive > 1 AND n_negative > 1").steps("n_pos > 0 AND n_neg > 0"),
+        [*by, "n_positive", "n_negative"],
+        f"sum(n_pos * ({beaten_negatives})) / n_positive AS auc_roc",
+        f"sum(n_pos * pow({beaten_negatives}, 2)) / n_positive AS square_pos",
+        f"sum(n_neg * pow({higher_positives}, 2)) / n_negative AS square_neg",
+    )
+    z = double(NormalDist().inv_cdf((1 + confidence) / 2))
+    return moments.selectExpr(
+        *names(by),
+        "n_positive",
+        "n_negative",
+        "auc_roc",
+        """sqrt(greatest(square_pos - auc_roc * auc_roc, 0) / (n_positive - 1)
+              + greatest(square_neg - auc_roc * auc_roc, 0) / (n_negative - 1)) AS std_error""",
+    ).selectExpr(
+        "*",
+        f"greatest(0, auc_roc - {z} * std_error) AS ci_low",
+        f"least(1, auc_roc + {z} * std_error) AS ci_high",
+    )
+
+
+def widest_gap(histogram: ScoreHistogram) -> DataFrame:
+    """The Kolmogorov-Smirnov ``distance`` between the classes, and the highest score that has it.
+
+    ``tpr`` and ``fpr`` are the shares of the two classes at or above that ``threshold``. A cell is
+    opened only if some order of its rows could match the widest gap at the borders of the cells.
+    """
+
+    def gap(tp: str, fp: str) -> str:
+        return f"abs(({tp}) / greatest(n_positive, 1) - ({fp}) / greatest(n_negative, 1))"
+
+    by = histogram.by
+    bounded = histogram.only_groups(BOTH_CLASSES).annotate(
+        f"max({gap('tp', 'fp')}) {over(by)} AS attained"
+    )
+    promising = f"greatest({gap('tp', 'fp - n_neg')}, {gap('tp - n_pos', 'fp')}) >= attained"
+    gaps = bounded.steps(opened=promising).selectExpr(
+        *names(by),
+        f"{gap('tp', 'fp')} AS distance",
+        "low AS threshold",
+        "tp / n_positive AS tpr",
+        "fp / n_negative AS fpr",
+    )
+    return top(gaps, by, "distance DESC, threshold DESC").drop("place")
+
+
 def roc_band(folds: ScoreHistogram, by: Sequence[str], points: int = 200) -> DataFrame:
     """The mean of the folds' ROC curves on an even grid, give or take one standard deviation.
 

@@ -49,7 +49,7 @@ def write_report(
     test_areas = pin(curves.areas(folds))
     areas = both_sides(test_areas, train_areas)
     metrics = output.write(
-        "fold_metrics", variability.fold_metrics(test_areas, fold_counts, by_fold)
+        "fold_metrics", variability.join_metrics(test_areas, fold_counts, by_fold)
     )
     spreads = variability.spread(metrics, by)
 

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stratafold.evaluation.confusion import confusion_counts
+from stratafold.evaluation.curves import areas
+from stratafold.evaluation.histogram import score_histogram
 from stratafold.functions.rates import rates
 from stratafold.functions.student import t_critical
 from stratafold.functions.syntax import names, over, text
 from stratafold.operators.density import exact_density
-from stratafold.operators.summaries import aggregate
+from stratafold.operators.summaries import aggregate, summary_rows
 
 AREA_METRICS = ("auc_roc", "auc_pr")
 DECISION_METRICS = ("f1", "mcc", "balanced_acc", "precision", "recall", "accuracy")
@@ -19,13 +22,18 @@ METRICS = (*AREA_METRICS, *DECISION_METRICS)
 PROFILE_METRICS = METRICS[:5]
 
 
-def fold_metrics(areas: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the areas and the confusion counts of each fold, named by ``keys``, to its metrics."""
-    return counts.join(areas, list(keys)).selectExpr(
+def join_metrics(group_areas: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The eight metrics of each group, from its areas and its confusion counts."""
+    return counts.join(group_areas, list(keys)).selectExpr(
         *names(keys), "n_rows", *AREA_METRICS, *rates(DECISION_METRICS)
     )
 
 
+def quality_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The eight metrics of each group of usable scores, such as a fold."""
+    return join_metrics(areas(score_histogram(scores, keys)), confusion_counts(scores, keys), keys)
+
+
 def by_metric(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fold metrics in long form: a row per fold and metric, null values included."""
     entries = ", ".join(f"{text(name)}, {no}, {name}" for no, name in enumerate(METRICS, start=1))
@@ -101,20 +109,22 @@ def violin(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
 def profile(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Five mean metrics as the corners of a radar chart. The last corner repeats the first."""
     sides = len(PROFILE_METRICS)
-    corners = ", ".join(
-        f"struct({corner} AS corner, {text(name)} AS metric, "
-        f"2 * pi() * {corner % sides} / {sides} AS angle, avg({name}) AS mean)"
+    corners = (
+        {
+            "corner": f"{corner}",
+            "metric": text(name),
+            "angle": f"2 * pi() * {corner % sides} / {sides}",
+            "mean": f"avg({name})",
+        }
         for corner, name in enumerate([*PROFILE_METRICS, PROFILE_METRICS[0]])
     )
-    return aggregate(metrics, by, f"array({corners}) AS corners").selectExpr(
-        *names(by), "inline(corners)"
-    )
+    return summary_rows(metrics, corners, by)
 
 
-def area_scatter(areas: DataFrame, by: Sequence[str]) -> DataFrame:
+def area_scatter(fold_areas: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both areas as a ``point`` for each fold that has them, and one called ``mean``."""
     return aggregate(
-        areas.filter("auc_roc IS NOT NULL").selectExpr(
+        fold_areas.filter("auc_roc IS NOT NULL").selectExpr(
             "*", "explode(array(string(fold), 'mean')) AS point"
         ),
         [*by, "point"],

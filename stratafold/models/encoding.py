@@ -9,6 +9,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
 from stratafold.functions.syntax import names, quoted
+from stratafold.operators.summaries import summary_rows
 
 
 @dataclass(frozen=True)
@@ -56,16 +57,17 @@ class Features:
 
 def skipped_by_class(rows: DataFrame, features: Features, label: str) -> DataFrame:
     """Per class, even an empty one, the rows that lack a number and the shift in its share."""
-    entries = ", ".join(
-        f"struct({value} AS {quoted(label)}, count_if(y = {value}) AS n_rows, "
-        f"count_if(y = {value} AND NOT kept) AS n_skipped, "
-        f"count_if(y = {value} AND kept) AS n_kept, "
-        f"try_divide(count_if(y = {value}), count(1)) AS share_before, "
-        f"try_divide(count_if(y = {value} AND kept), count_if(kept)) AS share_after)"
-        for value in (0, 1)
-    )
-    return (
-        rows.selectExpr(f"{quoted(label)} AS y", f"{features.is_complete} AS kept")
-        .selectExpr(f"array({entries}) AS entries")
-        .selectExpr("inline(entries)")
+    return summary_rows(
+        rows.selectExpr(f"{quoted(label)} AS y", f"{features.is_complete} AS kept"),
+        (
+            {
+                label: f"{value}",
+                "n_rows": f"count_if(y = {value})",
+                "n_skipped": f"count_if(y = {value} AND NOT kept)",
+                "n_kept": f"count_if(y = {value} AND kept)",
+                "share_before": f"try_divide(count_if(y = {value}), count(1))",
+                "share_after": f"try_divide(count_if(y = {value} AND kept), count_if(kept))",
+            }
+            for value in (0, 1)
+        ),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stratafold.functions.numeric import rounded_ratio
 from stratafold.functions.syntax import names, quoted
 from stratafold.operators.ranking import RowOrder, index_slices, number_rows
-from stratafold.operators.summaries import aggregate, count_rows
+from stratafold.operators.summaries import aggregate, count_rows, summary_rows
 
 # The top byte of the hash gives the first slices.
 _HASH_SLICE_BITS = 56
@@ -133,21 +133,18 @@ def training_codes(fold_sizes: DataFrame, features: Sequence[str], k: int) -> Da
 
 def class_balance(folded: DataFrame, label: str, k: int) -> DataFrame:
     """Per fold, even an empty one: test and training size, class counts and prevalence."""
-    positive = f"{quoted(label)} = 1"
-    entries = ", ".join(
-        f"struct({fold} AS fold, count_if(fold = {fold}) AS n_test, "
-        f"count_if(fold <> {fold}) AS n_train, count_if(fold = {fold} AND {positive}) AS n_high)"
+    counts = (
+        {
+            "fold": f"{fold}",
+            "n_test": f"count_if(fold = {fold})",
+            "n_train": f"count_if(fold <> {fold})",
+            "n_high": f"count_if(fold = {fold} AND {quoted(label)} = 1)",
+            "n_low": f"count_if(fold = {fold} AND {quoted(label)} = 0)",
+        }
         for fold in range(k)
     )
-    return (
-        folded.selectExpr(f"array({entries}) AS entries")
-        .selectExpr("inline(entries)")
-        .selectExpr(
-            "*",
-            "n_test - n_high AS n_low",
-            f"{rounded_ratio('n_high', 'n_test', digits=4)} AS prevalence",
-        )
-    )
+    prevalence = rounded_ratio("n_high", "n_test", digits=4)
+    return summary_rows(folded, counts).selectExpr("*", f"{prevalence} AS prevalence")
 
 
 def composition(folded: DataFrame, stratum: str, k: int) -> DataFrame:
@@ -162,6 +159,22 @@ def composition(folded: DataFrame, stratum: str, k: int) -> DataFrame:
     )
 
 
+def copies_across_folds(folded: DataFrame, design: FoldDesign) -> DataFrame:
+    """Per fold, its rows that have a twin of the same identity among the fold's training rows."""
+    per_fold = (f"count_if(fold = {fold}) AS n_{fold}" for fold in range(design.k))
+    return summary_rows(
+        aggregate(folded, design.identity, "count(1) AS n_copies", *per_fold),
+        (
+            {
+                "fold": f"{fold}",
+                "n_rows": f"coalesce(sum(n_{fold}), 0)",
+                "n_with_twin": f"coalesce(sum(n_{fold}) FILTER (WHERE n_{fold} < n_copies), 0)",
+            }
+            for fold in range(design.k)
+        ),
+    ).selectExpr("*", "try_divide(100 * n_with_twin, n_rows) AS pct_with_twin")
+
+
 def fold_count_tradeoff(rows: DataFrame, stratum: str, choices: Sequence[int]) -> DataFrame:
     """Per number of folds: what training costs, and what a fold keeps of the smallest stratum."""
     smallest = count_rows(rows, [stratum]).orderBy("n_rows", stratum).limit(1)

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from stratafold.functions.numeric import finite
 from stratafold.functions.syntax import quoted, text
+from stratafold.operators.summaries import summary_rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -51,17 +52,19 @@ def drift_report(tables: Mapping[str, DataFrame], schema: StructType) -> DataFra
 def _table_drift(source: str, rows: DataFrame, schema: StructType) -> DataFrame:
     found, wanted = _fields_by_name(rows.schema), _fields_by_name(schema)
 
-    def entry(name: str) -> str:
+    def entry(name: str) -> dict[str, str]:
         have, want = found.get(name), wanted.get(name)
-        missing = f"count(1) - count({_value(have)})" if have else "count(1)"
-        return (
-            f"struct({text(source)} AS source, {text(name)} AS column_name, "
-            f"'{_status(have, want)}' AS status, {_type_name(have)} AS source_type, "
-            f"{_type_name(want)} AS target_type, count(1) AS n_rows, {missing} AS n_missing)"
-        )
-
-    entries = ", ".join(map(entry, wanted | found))
-    return rows.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+        return {
+            "source": text(source),
+            "column_name": text(name),
+            "status": text(_status(have, want)),
+            "source_type": _type_name(have),
+            "target_type": _type_name(want),
+            "n_rows": "count(1)",
+            "n_missing": f"count(1) - count({_value(have)})" if have else "count(1)",
+        }
+
+    return summary_rows(rows, map(entry, wanted | found))
 
 
 def _status(have: StructField | None, want: StructField | None) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratafold.cluster import parallelism
 from stratafold.functions.numeric import ceil_div, is_finite
 from stratafold.functions.syntax import double, quoted, text
-from stratafold.operators.summaries import aggregate
+from stratafold.operators.summaries import aggregate, summary_rows
 
 # Histogram cells per step of the search. On the first, logarithmic scale this many cells span a
 # factor of e, which gives each cent of an amount up to 80 a cell of its own.
@@ -68,12 +68,18 @@ def approximate_caps(
         for error in rank_errors.values()
     )
     caps = values.coalesce(parallelism(rows.sparkSession)).agg(*sketches).first()
-    entries = ", ".join(
-        f"struct({text(level)} AS accuracy_level, count(1) AS n_values, {double(cap)} AS cap, "
-        f"count_if(value > {double(cap)}) AS n_above)"
-        for level, cap in zip(rank_errors, caps)
+    return summary_rows(
+        values,
+        (
+            {
+                "accuracy_level": text(level),
+                "n_values": "count(1)",
+                "cap": double(cap),
+                "n_above": f"count_if(value > {double(cap)})",
+            }
+            for level, cap in zip(rank_errors, caps)
+        ),
     )
-    return values.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
 
 
 def _finite_values(rows: DataFrame, column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stratafold.functions.syntax import text
+from stratafold.operators.summaries import summary_rows
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,16 @@ def audit(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per rule, how many rows break it at all and how many break it first, in one pass."""
     numbered = list(enumerate(rules, start=1))
     first = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in numbered)
-    entries = ", ".join(
-        f"struct({number} AS rule_no, {text(rule.name)} AS rule_name, "
-        f"count_if({rule.broken}) AS n_failing, count_if(_first_rule = {number}) AS n_first, "
-        f"try_divide(100 * count_if(_first_rule = {number}), count(1)) AS pct_first)"
-        for number, rule in numbered
-    )
-    return (
-        rows.selectExpr("*", f"CASE {first} END AS _first_rule")
-        .selectExpr(f"array({entries}) AS entries")
-        .selectExpr("inline(entries)")
+    return summary_rows(
+        rows.selectExpr("*", f"CASE {first} END AS _first_rule"),
+        (
+            {
+                "rule_no": f"{number}",
+                "rule_name": text(rule.name),
+                "n_failing": f"count_if({rule.broken})",
+                "n_first": f"count_if(_first_rule = {number})",
+                "pct_first": f"try_divide(100 * count_if(_first_rule = {number}), count(1))",
+            }
+            for number, rule in numbered
+        ),
     )

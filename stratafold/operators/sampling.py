@@ -132,6 +132,42 @@ def with_quotas(sizes: DataFrame, design: SampleDesign) -> DataFrame:
     )
 
 
+def neyman_quotas(rows: DataFrame, measure: str, design: SampleDesign) -> DataFrame:
+    """Proportional quotas beside Neyman's, which favour the strata in which ``measure`` varies.
+
+    Every row also has the standard error of the overall mean under each of the two plans.
+    """
+    strata = aggregate(
+        rows,
+        ["stratum"],
+        "count(1) AS n_population",
+        f"coalesce(stddev_samp({quoted(measure)}), 0) AS std",
+    ).selectExpr(
+        "*",
+        "sum(n_population) OVER () AS n_total",
+        "try_divide(n_population * std, sum(n_population * std) OVER ()) AS need",
+    )
+    part = "coalesce(ceil(target * need), quota)"
+
+    def standard_error(quota: str) -> str:
+        variance = f"pow(n_population / n_total * std, 2) * (1 / {quota} - 1 / n_population)"
+        return f"sqrt(sum({variance}) OVER ())"
+
+    return (
+        with_quotas(strata, design)
+        .selectExpr("*", f"least(n_population, greatest({design.floor}, {part}, 1)) AS neyman")
+        .selectExpr(
+            "stratum",
+            "n_population",
+            "std",
+            "quota AS proportional_quota",
+            "neyman AS neyman_quota",
+            f"{standard_error('quota')} AS proportional_error",
+            f"{standard_error('neyman')} AS neyman_error",
+        )
+    )
+
+
 def draw(rows: DataFrame, order: RowOrder, design: SampleDesign = SampleDesign()) -> Sample:
     """Fill each ``stratum``'s quota with evenly spaced rows of its ``order``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,19 @@ def count_rows(rows: DataFrame, by: Sequence[str], name: str = "n_rows") -> Data
     return aggregate(rows, by, f"count(1) AS {name}")
 
 
+def summary_rows(
+    rows: DataFrame, entries: Iterable[Mapping[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Several rows of figures from one pass. Each entry maps column names to SQL aggregates.
+
+    Without ``by`` the rows appear even if the input is empty.
+    """
+    structs = (", ".join(f"{sql} AS {quoted(name)}" for name, sql in e.items()) for e in entries)
+    listed = ", ".join(f"struct({fields})" for fields in structs)
+    summaries = aggregate(rows, by, f"array({listed}) AS _entries")
+    return summaries.selectExpr(*names(by), "inline(_entries)")
+
+
 def top(rows: DataFrame, by: Sequence[str], order: str, n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place``.
 
@@ -29,15 +42,17 @@ def top(rows: DataFrame, by: Sequence[str], order: str, n: int = 1) -> DataFrame
     return ranked.filter(f"place <= {n}")
 
 
-def survival(layers: DataFrame) -> DataFrame:
-    """Turn one row with a count per layer into a row per layer with the percent it lost.
-
-    The layers are the columns of ``layers``, in order.
-    """
-    before = ["CAST(NULL AS BIGINT)", *names(layers.columns)]
-    entries = ", ".join(
-        f"struct({text(name)} AS layer, {quoted(name)} AS n_rows, "
-        f"try_divide(100 * ({previous} - {quoted(name)}), {previous}) AS pct_dropped)"
-        for name, previous in zip(layers.columns, before)
+def survival(rows: DataFrame, layers: Mapping[str, str]) -> DataFrame:
+    """A row per layer with the percent that it lost. ``layers`` gives their counts as SQL."""
+    before = ["bigint(NULL)", *layers.values()]
+    return summary_rows(
+        rows,
+        (
+            {
+                "layer": text(layer),
+                "n_rows": count,
+                "pct_dropped": f"try_divide(100 * ({previous} - {count}), {previous})",
+            }
+            for (layer, count), previous in zip(layers.items(), before)
+        ),
     )
-    return layers.selectExpr(f"inline(array({entries}))")

@@ -56,3 +56,10 @@ def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both areas of each fold from a histogram: AUC-ROC within 0.002 and AUC-PR within 0.01."""
     areas = curves.estimated_areas(held_out_scores(spark, data_dir), FOLD)
     return areas.drop("average_precision")
+
+
+def auc_confidence(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """How uncertain each fold's ROC area is, and whether it is significantly above guessing."""
+    histogram = score_histogram(held_out_scores(spark, data_dir), FOLD)
+    intervals = curves.roc_area_interval(histogram, confidence)
+    return intervals.selectExpr("*", "ci_low > 0.5D AS beats_guessing")

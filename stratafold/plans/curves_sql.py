@@ -54,3 +54,17 @@ PR_AREAS = f"""
 {_WITH_FOLDS}
 SELECT run_id, fold, n_positive + n_negative AS n_rows, auc_pr, average_precision FROM areas
 """
+
+AUC_CONFIDENCE = f"""
+{_WITH_FOLDS},
+placed AS (
+    SELECT *, IF(y = 1, (n_negative - fp + n_neg / 2) / n_negative, (tp - n_pos / 2) / n_positive)
+                  AS placement
+    FROM used JOIN curves USING (run_id, fold, p) WHERE n_positive > 1 AND n_negative > 1)
+SELECT run_id, fold, n_positive, n_negative, avg(placement) FILTER (y = 1) AS auc_roc,
+       sqrt(var_samp(placement) FILTER (y = 1) / n_positive
+            + var_samp(placement) FILTER (y = 0) / n_negative) AS std_error,
+       greatest(0, auc_roc - 1.959963984540054 * std_error) AS ci_low,
+       least(1, auc_roc + 1.959963984540054 * std_error) AS ci_high, ci_low > 0.5 AS beats_guessing
+FROM placed GROUP BY run_id, fold, n_positive, n_negative
+"""

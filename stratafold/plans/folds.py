@@ -63,6 +63,14 @@ def fold_composition(
     return folds.composition(dealt.rows, "stratum", design.k)
 
 
+def fold_copy_leakage(
+    spark: SparkSession, data_dir: str, design: FoldDesign = TIP_FOLDS
+) -> DataFrame:
+    """How many held-out trips a model has already seen, because they were delivered twice."""
+    dealt = _deal(spark, data_dir, design, keep=design.identity)
+    return folds.copies_across_folds(dealt.rows, design)
+
+
 def category_index(spark: SparkSession, data_dir: str, design: FoldDesign = TIP_FOLDS) -> DataFrame:
     """The codes that each fold's model learns for the categories, from its training rows only."""
     # The stratum fixes both categories, so naming them as well leaves the cells as they are.

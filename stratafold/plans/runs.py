@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.evaluation import audits, curves, generalisation, variability
-from stratafold.evaluation.confusion import confusion_counts
 from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
 from stratafold.evaluation.importances import leading_features
 from stratafold.evaluation.report import write_report
@@ -28,9 +27,7 @@ def evaluation_report(
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight quality metrics of every fold of every run."""
-    scores = held_out_scores(spark, data_dir)
-    areas = curves.areas(score_histogram(scores, FOLD))
-    return variability.fold_metrics(areas, confusion_counts(scores, FOLD), FOLD)
+    return variability.quality_metrics(held_out_scores(spark, data_dir), FOLD)
 
 
 def metric_variability(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:

@@ -6,6 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafold.cluster import pin
+from stratafold.evaluation.curves import widest_gap
+from stratafold.evaluation.histogram import score_histogram
 from stratafold.operators import sampling
 from stratafold.operators.ranking import index_slices, number_rows
 from stratafold.operators.sampling import Precision, SampleDesign, draw
@@ -65,6 +68,16 @@ def quota_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neyman_quota_plan(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = "fare_amount",
+    design: SampleDesign = MINIMUM_SAMPLE,
+) -> DataFrame:
+    """How much more precise the mean fare gets if quotas follow each stratum's variability."""
+    return sampling.neyman_quotas(stratified_trips(spark, data_dir), measure, design)
+
+
 def stratum_time_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clean trips, numbered from 1 in time order within their stratum."""
     index = index_slices(_trips_to_order(spark, data_dir), ["stratum"], time_order())
@@ -134,20 +147,39 @@ def sample_estimate_error(
     return sampling.estimate_error(population, sample.rows, ["fare_amount", "trip_distance"])
 
 
+def sample_distribution_gap(
+    spark: SparkSession, data_dir: str, design: SampleDesign = MINIMUM_SAMPLE
+) -> DataFrame:
+    """How far the sample's fares, distances and days are spread unlike the population's.
+
+    Equal stratum shares do not rule this out. ``distance`` is the largest difference between the
+    shares of sample and population at or above any value, and ``at_value`` is where it occurs.
+    """
+    measures = f"""
+        stack(3, 'fare_amount', fare_amount, 'trip_distance', trip_distance,
+                 'day_of_year', double(dayofyear({PICKUP}))) AS (measure, p)
+    """
+    sample = draw(_trips_to_order(spark, data_dir), time_order(), design)
+    sampled = pin(sample.rows.selectExpr("1 AS y", measures))
+    both = sampled.union(clean_trips(spark, data_dir).selectExpr("0 AS y", measures))
+    return widest_gap(score_histogram(both, ["measure"], first_cells=4)).withColumnsRenamed(
+        {"threshold": "at_value", "tpr": "share_sample", "fpr": "share_population"}
+    )
+
+
 def layer_counts(
     spark: SparkSession, data_dir: str, design: SampleDesign = WORKING_SAMPLE
 ) -> DataFrame:
     """The rows that survive each layer, from the raw trips to the sampled card trips."""
     sample = draw(_trips_to_order(spark, data_dir), time_order(), design)
-    return survival(
-        sample.rows.selectExpr(
-            f"{read_input(spark, data_dir, 'trips').count()}L AS raw",
-            f"{sample.n_population}L AS silver",
-            "count(1) AS sample",
-            f"count_if({HAS_PLAUSIBLE_DURATION}) AS timed",
-            f"count_if({HAS_PLAUSIBLE_DURATION} AND {PAID_BY_CARD}) AS card",
-        )
-    )
+    layers = {
+        "raw": f"{read_input(spark, data_dir, 'trips').count()}L",
+        "silver": f"{sample.n_population}L",
+        "sample": "count(1)",
+        "timed": f"count_if({HAS_PLAUSIBLE_DURATION})",
+        "card": f"count_if({HAS_PLAUSIBLE_DURATION} AND {PAID_BY_CARD})",
+    }
+    return survival(sample.rows, layers)
 
 
 def _trips_to_order(spark: SparkSession, data_dir: str) -> DataFrame:

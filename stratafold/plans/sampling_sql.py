@@ -105,3 +105,32 @@ SELECT layer, n_rows,
        100 * (1 - n_rows / nullif(lag(n_rows) OVER (ORDER BY place), 0)) AS pct_dropped
 FROM layers
 """
+
+NEYMAN_QUOTA_PLAN = f"""
+{_WITH_SAMPLES},
+spreads AS (
+    SELECT stratum, coalesce(stddev_samp(fare_amount), 0) AS std FROM stratified GROUP BY ALL),
+quotas AS (
+    SELECT *, least(n, greatest(200, ceil(target * n * std / sum(n * std) OVER ())))::BIGINT AS best
+    FROM plans JOIN spreads USING (stratum) WHERE kind = 'minimum')
+SELECT stratum, n AS n_population, std, quota AS proportional_quota, best AS neyman_quota,
+       sqrt(sum(n * (n - quota) * std * std / quota) OVER ()) / total AS proportional_error,
+       sqrt(sum(n * (n - best) * std * std / best) OVER ()) / total AS neyman_error
+FROM quotas
+"""
+
+SAMPLE_DISTRIBUTION_GAP = f"""
+{_WITH_SAMPLES},
+marked AS (
+    SELECT placed.fare_amount, placed.trip_distance, weight,
+           dayofyear(placed.tpep_pickup_datetime)::DOUBLE AS day_of_year
+    FROM placed LEFT JOIN minimum_sample USING (stratum, pos)),
+shares AS (
+    SELECT DISTINCT measure, at_value,
+           count(weight) OVER downwards / count(weight) OVER whole AS share_sample,
+           count(*) OVER downwards / count(*) OVER whole AS share_population
+    FROM marked UNPIVOT (at_value FOR measure IN (fare_amount, trip_distance, day_of_year))
+    WINDOW whole AS (PARTITION BY measure), downwards AS (whole ORDER BY at_value DESC))
+SELECT measure, abs(share_sample - share_population) AS distance, * EXCLUDE (measure) FROM shares
+QUALIFY row_number() OVER (PARTITION BY measure ORDER BY distance DESC, at_value DESC) = 1
+"""

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stratafold.functions.clock import minutes_between
-from stratafold.functions.syntax import double, names
-from stratafold.operators.summaries import aggregate
+from stratafold.functions.syntax import double, text
+from stratafold.operators.summaries import summary_rows
 from stratafold.trips.columns import DROPOFF, PICKUP
 
 MAX_MINUTES = 180
@@ -39,12 +39,15 @@ def with_features(clean_trips: DataFrame) -> DataFrame:
 
 def imputation_effect(clean_trips: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and imputed column, how many values are filled and how that moves the mean."""
-    entries = ", ".join(
-        f"struct('{name}' AS column_name, {double(fill)} AS fill_value, count(1) AS n_rows, "
-        f"count(1) - count({name}) AS n_filled, avg({name}) AS mean_before, "
-        f"avg(coalesce({name}, {double(fill)})) AS mean_after)"
+    effects = (
+        {
+            "column_name": text(name),
+            "fill_value": double(fill),
+            "n_rows": "count(1)",
+            "n_filled": f"count(1) - count({name})",
+            "mean_before": f"avg({name})",
+            "mean_after": f"avg(coalesce({name}, {double(fill)}))",
+        }
         for name, fill in FILL_VALUES.items()
     )
-    return aggregate(clean_trips, by, f"array({entries}) AS entries").selectExpr(
-        *names(by), "inline(entries)"
-    )
+    return summary_rows(clean_trips, effects, by)

@@ -7,7 +7,7 @@ import pytest
 
 from stratafold.operators.folds import FoldDesign, FoldError, assign_folds, inner_fold, verify_folds
 from stratafold.plans import runs, runs_sql
-from stratafold.plans.folds import learning_subsets, stratified_folds
+from stratafold.plans.folds import fold_copy_leakage, learning_subsets, stratified_folds
 from stratafold.plans.inputs import card_population
 from stratafold.sources import versions
 from stratafold.trips.columns import PICKUP, TRIP_IDENTITY
@@ -74,6 +74,14 @@ def test_learning_subsets_are_random_parts_of_the_other_folds(spark, small_dir):
                 assert abs((rows.from_pct <= 100 * share).sum() - len(rows) * share) <= 5 * deviation
 
 
+def test_copies_in_other_folds_are_counted(spark, awkward_dir):
+    rows = stratified_folds(spark, awkward_dir).toPandas()
+    twins = rows.groupby(list(TRIP_IDENTITY), dropna=False).fold.transform("nunique") > 1
+    expected = twins.groupby(rows.fold).agg(n_rows="size", n_with_twin="sum", pct_with_twin="mean")
+    expected.pct_with_twin *= 100
+    assert_same_rows(fold_copy_leakage(spark, awkward_dir).toPandas(), expected.reset_index())
+
+
 def test_audits_handle_any_fold_numbers(spark, tmp_path):
     numbers = [-(2**31), -1, 0, 1, 63, 64, 500, 2**31 - 1]
 

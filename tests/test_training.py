@@ -74,6 +74,14 @@ def test_importances_keep_their_names(spark, awkward_dir):
     assert by_feature.mean().idxmax() in ("fare_amount", "trip_distance")
 
 
+def test_every_stratum_is_judged_on_its_own_rows(spark, awkward_dir, awkward_trips):
+    strata = training.stratum_model_quality(spark, awkward_dir, forest=QUICK_FOREST).toPandas()
+    names = awkward_trips.day_type + "|" + awkward_trips.zone_class + "|Tarjeta"
+    sizes = awkward_trips.tolls_amount.groupby(names).count()
+    assert dict(zip(strata.stratum, strata.n_rows)) == sizes.to_dict()
+    assert strata.auc_roc.mean() > 0.65
+
+
 def test_best_model_is_saved_and_scores_every_trip(spark, awkward_dir, awkward_trips, tmp_path):
     scores = training.best_model_scoring(spark, awkward_dir, str(tmp_path), QUICK_FOREST).toPandas()
     assert set(scores.model_fold) == {read_report(spark, str(tmp_path))["best_fold"]}
