@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from stratafold.models.forest import FittedForest
 from stratafold.plans import catalog
 from stratafold.plans.ingest import ingest_monthly_files
 from stratafold.plans.inputs import all_raw_trips
@@ -90,7 +91,7 @@ def _stream(args: argparse.Namespace) -> None:
     if "data" in args:
         needs["zones"] = read_input(spark, args.data, "zones")
     if "model" in args:
-        needs["model_path"] = args.model
+        needs["model"] = FittedForest.load(spark, args.model)
     feed = Feed(args.inbox, args.checkpoint, args.files_per_batch, args.interval)
     args.start(spark, feed, args.table, **needs).awaitTermination()
 

@@ -138,9 +138,8 @@ def score_histogram(
         limit = max_load or hot_size(scores.sparkSession, n_rows)
         if peak <= limit:
             return ScoreHistogram(tuple(by), cells.drop("load"), n_cells, rows, keys)
-        crowded = cells.selectExpr("*", f"load / {double(limit)} AS overload").filter("overload >= 1")
         part = f"_part_{len(keys) - len(by)}"
-        rows, keys = _cut_finer(rows, keys, crowded, part), (*keys, part)
+        rows, keys = _cut_finer(rows, keys, cells, limit, part), (*keys, part)
 
 
 def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -164,10 +163,15 @@ def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Dat
     )
 
 
-def _cut_finer(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, name: str) -> DataFrame:
+def _cut_finer(
+    rows: DataFrame, keys: Sequence[str], cells: DataFrame, max_load: float, name: str
+) -> DataFrame:
+    """Add the column ``name``, which numbers the parts of crowded cells and is 0 in all others."""
+    crowded = cells.filter(f"load > {double(max_load)}")
     n_crowded = crowded.count()
-    wanted = f"greatest(ceil({_HEADROOM} * overload), {_SPARE_PARTS // n_crowded})"
-    cuts = crowded.selectExpr(*names(keys), "low", "high", f"least({wanted}, {_MAX_PARTS}) AS parts")
+    needed = f"ceil({_HEADROOM} * load / {double(max_load)})"
+    parts = f"least(greatest({needed}, {_SPARE_PARTS // n_crowded}), {_MAX_PARTS})"
+    cuts = crowded.selectExpr(*names(keys), "low", "high", f"{parts} AS parts")
     return rows.join(broadcast_if_small(cuts, n_crowded), list(keys), "left").selectExpr(
         *names(rows.columns), f"coalesce({_PART}, 0) AS {name}"
     )

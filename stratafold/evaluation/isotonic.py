@@ -27,8 +27,9 @@ def fit_steps(histogram: ScoreHistogram, fan_in: int = 16_384) -> DataFrame:
     cells, by = histogram.cells, histogram.by
     counts = ("n_pos + n_neg AS n_rows", "n_pos")
     scores = histogram.distinct_scores(cells.filter("low < high"))
-    blocks = _pooled(scores.selectExpr("cell AS part", "p AS low", "p AS high", *counts))
-    blocks = blocks.unionByName(cells.filter("low = high").selectExpr("cell", "low", "high", *counts))
+    mixed = _pooled(scores.selectExpr("cell AS part", "p AS low", "p AS high", *counts))
+    tied = cells.filter("low = high").selectExpr("cell", "low", "high", *counts)
+    blocks = mixed.unionByName(tied)
 
     # A stretch goes by the number of one of its cells, which leads to the next longer stretch.
     length = 1
@@ -38,7 +39,7 @@ def fit_steps(histogram: ScoreHistogram, fan_in: int = 16_384) -> DataFrame:
             "cell", f"min(cell) {over([*by, 'stretch'])} AS part"
         )
         placed = blocks.join(broadcast_if_small(stretches, histogram.n_cells), "cell")
-        blocks = _pooled(placed.select("part", "low", "high", "n_rows", "n_pos").repartition("part"))
+        blocks = _pooled(placed.repartition("part"))
 
     groups = broadcast_if_small(cells.select("cell", *by), histogram.n_cells)
     return blocks.join(groups, "cell").selectExpr(
@@ -55,7 +56,8 @@ def fit_steps(histogram: ScoreHistogram, fan_in: int = 16_384) -> DataFrame:
 def _pooled(blocks: DataFrame) -> DataFrame:
     """Pool blocks that lie with each ``part`` in one task."""
     return (
-        blocks.sortWithinPartitions("part", "low")
+        blocks.select("part", "low", "high", "n_rows", "n_pos")
+        .sortWithinPartitions("part", "low")
         .mapInPandas(pooling.pool_parts, pooling.BLOCK_SCHEMA)
         .withColumnRenamed("part", "cell")
     )

@@ -1,20 +1,28 @@
-"""From named columns to the vector that a model reads."""
+"""From named columns to the vector that a model reads.
+
+The vector equals that of Spark ML's ``StringIndexer``, ``OneHotEncoder`` and ``VectorAssembler``.
+It is built by one generated expression and not by their five calls per row, since a forest reads
+its input three times.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from stratafold.functions.syntax import names, quoted
-from stratafold.operators.summaries import summary_rows
+from stratafold.functions.numeric import is_finite
+from stratafold.functions.syntax import names, quoted, text
+from stratafold.operators.summaries import count_rows, summary_rows
+
+# Each label takes a slot in every vector, so columns with more than this need another encoding.
+MAX_LABELS = 1000
 
 
 @dataclass(frozen=True)
 class Features:
-    """A model's input columns. The vector has the numbers, then a 0/1 slot per known label."""
+    """A model's input columns: numbers, and text columns with a few labels each."""
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
@@ -26,33 +34,44 @@ class Features:
     @property
     def is_complete(self) -> str:
         """SQL for whether a row has all numbers. Other rows never reach the model."""
-        return " AND ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in names(self.numeric))
-
-    def stages(self) -> list[Estimator | Transformer]:
-        """Pipeline stages that learn the labels, most frequent first, and add ``features``.
-
-        A label that they have not seen leaves all slots of its column at 0.
-        """
-        codes = [f"_{name}_code" for name in self.categorical]
-        slots = [f"_{name}_slots" for name in self.categorical]
-        assembler = VectorAssembler(
-            inputCols=[*self.numeric, *slots], outputCol="features", handleInvalid="skip"
-        )
-        if not self.categorical:
-            return [assembler]
-        return [
-            StringIndexer(inputCols=list(self.categorical), outputCols=codes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=codes, outputCols=slots),
-            assembler,
-        ]
-
-    def slot_names(self, model: PipelineModel) -> list[str]:
-        """What each slot of a fitted pipeline's vector holds: a column, or ``column=label``."""
-        known = model.stages[0].labelsArray if self.categorical else []
-        one_hot = (
-            f"{name}={label}" for name, labels in zip(self.categorical, known) for label in labels
-        )
-        return [*self.numeric, *one_hot]
+        return _all_finite(self.numeric)
+
+    def learn(self, rows: DataFrame) -> Encoding:
+        """Give a slot to each label in ``rows``: most frequent first, then alphabetically."""
+        found = []
+        if self.categorical:
+            labels = rows.unpivot([], list(self.categorical), "feature", "label").dropna()
+            counts = count_rows(labels, ["feature", "label"])
+            found = counts.orderBy(counts["n_rows"].desc(), "label").take(MAX_LABELS + 1)
+        if len(found) > MAX_LABELS:
+            raise ValueError(f"{self.categorical} hold more than {MAX_LABELS} labels")
+        known = {name: [r.label for r in found if r.feature == name] for name in self.categorical}
+        return Encoding(self.numeric, known)
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """The layout of a vector: the numbers, then a 0/1 slot for each known label of each column.
+
+    An unknown label leaves all slots of its column at 0.
+    """
+
+    numeric: Sequence[str]
+    labels: Mapping[str, Sequence[str]]
+
+    @property
+    def slots(self) -> dict[str, str]:
+        """The SQL for each slot, under the name of its column or as ``column=label``."""
+        return {name: f"double({quoted(name)})" for name in self.numeric} | {
+            f"{name}={label}": f"double({quoted(name)} <=> {text(label)})"
+            for name, labels in self.labels.items()
+            for label in labels
+        }
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows that have all numbers, with their slots in the array ``features``."""
+        complete = rows.filter(_all_finite(self.numeric))
+        return complete.selectExpr("*", f"array({', '.join(self.slots.values())}) AS features")
 
 
 def skipped_by_class(rows: DataFrame, features: Features, label: str) -> DataFrame:
@@ -71,3 +90,7 @@ def skipped_by_class(rows: DataFrame, features: Features, label: str) -> DataFra
             for value in (0, 1)
         ),
     )
+
+
+def _all_finite(columns: Sequence[str]) -> str:
+    return f"({' AND '.join(['true', *map(is_finite, names(columns))])}) IS TRUE"

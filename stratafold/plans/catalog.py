@@ -23,7 +23,9 @@ from stratafold.plans import (
 
 Query = Callable[..., DataFrame]
 
-TOPICS = (ingest, quality, sampling, features, folds, training, decisions, curves, calibration, runs)
+_ABOUT_TRIPS = (ingest, quality, sampling, features, folds, training)
+_ABOUT_LOGGED_RUNS = (decisions, curves, calibration, runs)
+TOPICS = (*_ABOUT_TRIPS, *_ABOUT_LOGGED_RUNS)
 
 
 def queries_of(topic: ModuleType) -> dict[str, Query]:

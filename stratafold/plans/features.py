@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.models.encoding import skipped_by_class
@@ -82,15 +80,11 @@ def class_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card trip's model input. Logs what each slot holds and how many trips are skipped."""
-    trips = card_population(spark, data_dir).rows.select(PICKUP, "high_tip", *TIP_FEATURES.columns)
-    if trips.isEmpty():
-        return trips.selectExpr(PICKUP, "high_tip", "CAST(NULL AS ARRAY<DOUBLE>) AS features")
-    encoder = Pipeline(stages=TIP_FEATURES.stages()).fit(trips)
-    log.info("slots: %s", TIP_FEATURES.slot_names(encoder))
+    trips = card_population(spark, data_dir).rows
+    encoding = TIP_FEATURES.learn(trips)
+    log.info("slots: %s", list(encoding.slots))
     log.info("rows skipped: %d", trips.filter(f"NOT ({TIP_FEATURES.is_complete})").count())
-    return encoder.transform(trips).select(
-        PICKUP, "high_tip", vector_to_array("features").alias("features")
-    )
+    return encoding.apply(trips).select(PICKUP, "high_tip", "features")
 
 
 def assembly_skips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ from stratafold.trips.strata import PAID_BY_CARD, with_strata
 from stratafold.trips.tip_model import TIP_FEATURES, TIP_FOLDS
 
 
-def k_tradeoff(spark: SparkSession, data_dir: str, choices: Sequence[int] = (3, 5, 10)) -> DataFrame:
+def k_tradeoff(
+    spark: SparkSession, data_dir: str, choices: Sequence[int] = (3, 5, 10)
+) -> DataFrame:
     """Numbers of folds compared by training cost and by what they leave of the smallest stratum."""
     card_trips = timed_trips(spark, data_dir).filter(PAID_BY_CARD)
     stratified = with_strata(card_trips, read_input(spark, data_dir, "zones"))

@@ -46,6 +46,7 @@ training AS (
            day_type, zone_class
     FROM dealt)
 SELECT fold, feature, label, count(*) AS n_rows,
-       (row_number() OVER (PARTITION BY fold, feature ORDER BY count(*) DESC, label) - 1)::INT AS idx
+       (row_number() OVER (PARTITION BY fold, feature ORDER BY count(*) DESC, label) - 1)::INT
+           AS idx
 FROM training UNPIVOT (label FOR feature IN (day_type, zone_class)) GROUP BY fold, feature, label
 """

@@ -11,7 +11,8 @@ def _columns_of(table: str) -> str:
     return f"""
     SELECT '{table}' AS source, lower(column_name) AS column_name,
            CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
-                            WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS kind,
+                            WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                            ELSE lower(column_type) END AS kind,
            count(*) FILTER (content IS NOT NULL AND (
                column_type <> 'DOUBLE' OR isfinite(try_cast(content AS DOUBLE)))) AS n_present
     FROM (DESCRIBE {table})

@@ -60,7 +60,8 @@ grids AS (
     SELECT run_id, metric, i, min_value + (max_value - min_value) * i / 99 AS x,
            std * pow(n_folds, -0.2) AS h
     FROM (SELECT *, unnest(range(100))::INT AS i FROM spreads WHERE max_value - min_value > 1e-9))
-SELECT run_id, metric, i, x, avg(exp(-pow((x - value) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
+SELECT run_id, metric, i, x,
+       avg(exp(-pow((x - value) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
 FROM grids JOIN known USING (run_id, metric) GROUP BY ALL
 """
 

@@ -34,6 +34,16 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that this run made."""
     system, location = _resolve(spark, folder)

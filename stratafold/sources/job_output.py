@@ -70,4 +70,4 @@ def job_output(spark: SparkSession, job: str, folder: str | None = None) -> Iter
 def read_report(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The figures of the last job that succeeded in an output folder."""
     version = versions.require_version(spark, f"{folder}/report")
-    return json.loads(spark.read.text(f"{version}/report.json", wholetext=True).first().value)
+    return json.loads(filesystem.read_text(spark, f"{version}/report.json"))

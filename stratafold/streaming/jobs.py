@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from stratafold.evaluation.confusion import confusion_counts, with_rates
 from stratafold.evaluation.scores import usable
-from stratafold.models.forest import load_model, predict
+from stratafold.models.forest import FittedForest
 from stratafold.operators.summaries import count_rows
 from stratafold.sources.tables import SCORE_SCHEMA, TRIP_SCHEMA
 from stratafold.streaming.feed import Feed
@@ -50,13 +50,13 @@ def start_trip_scoring(
     feed: Feed,
     table: str,
     zones: DataFrame,
-    model_path: str,
+    model: FittedForest,
     year: int = STUDY_YEAR,
 ) -> StreamingQuery:
-    """Score arriving card trips with a saved forest, without reading their tip or total."""
+    """Score arriving card trips with a trained forest, without reading their tip or total."""
     before_payment = StructType(
         [field for field in TRIP_SCHEMA if field.name not in ("tip_amount", "total_amount")]
     )
     trips = with_features(clean(feed.read(spark, before_payment), year)).filter(PAID_BY_CARD)
-    scored = predict(load_model(spark, model_path), with_strata(trips, zones))
+    scored = model.predict(with_strata(trips, zones))
     return feed.append(scored.select(*TRIP_IDENTITY, "p", "yhat"), table)

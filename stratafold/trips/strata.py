@@ -45,7 +45,7 @@ def with_strata(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def time_order(ties: Sequence[str] = TRIP_COLUMNS) -> RowOrder:
-    """By pickup, then by ``ties``. With all columns only copies tie, so positions are repeatable."""
+    """By pickup, then by ``ties``. With all columns only copies tie, so positions repeat."""
     columns = list(dict.fromkeys([PICKUP, *ties]))
     return RowOrder(columns, key=wall_seconds(PICKUP), slice_bits=_TIME_SLICE_BITS)
 

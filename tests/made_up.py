@@ -80,7 +80,8 @@ def awkward_trips() -> list[dict]:
     rows += [trip(store_and_fwd_flag=flag) for flag in ("", " n", "Ñ", "￮", "😀", "x" * 3000)]
     rows += [trip(seconds=seconds) for seconds in (-60, 0, 0.4, 10_799.9, 10_800, 86_000)]
     rows += [trip(trip_distance=miles) for miles in (199.99, 200.0)]
-    rows += [trip(ratecodeid=99.0), trip(tip_amount=3.0), trip(tip_amount=900.0), trip(file_month=8)]
+    rows += [trip(ratecodeid=99.0), trip(file_month=8)]
+    rows += [trip(tip_amount=3.0), trip(tip_amount=900.0)]
     rows += [
         trip(pickup)
         for pickup in (

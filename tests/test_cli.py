@@ -19,7 +19,7 @@ def test_list_describes_every_query(capsys):
 
 
 def test_run_applies_settings_and_stores_the_result(spark, tiny_dir, tmp_path, capsys):
-    main(["run", "trip_preview", "--data", tiny_dir, "--output", str(tmp_path), "--set", "n_rows=2"])
+    main(["run", "trip_preview", "--data", tiny_dir, f"--output={tmp_path}", "--set", "n_rows=2"])
     assert "row_no" in capsys.readouterr().out
     assert read_table(spark, f"{tmp_path}/trip_preview").count() == 2
 

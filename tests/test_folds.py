@@ -49,7 +49,8 @@ def test_too_few_rows_fail_and_publish_nothing(spark, tmp_path):
 
 
 def test_a_lost_row_fails_the_verification(spark):
-    folds = assign_folds(spark.range(40).selectExpr("id", "id % 2 AS y"), FoldDesign(("y",), ("id",)))
+    rows = spark.range(40).selectExpr("id", "id % 2 AS y")
+    folds = assign_folds(rows, FoldDesign(balance=("y",), identity=("id",)))
     assert verify_folds(folds) == dict.fromkeys(range(5), 8)
     with pytest.raises(FoldError, match="39 of 40"):
         verify_folds(replace(folds, rows=folds.rows.filter("id <> 7")))
@@ -70,8 +71,8 @@ def test_learning_subsets_are_random_parts_of_the_other_folds(spark, small_dir):
     for trait in (subsets.high_tip, subsets.fare_amount > 15, subsets[PICKUP].dt.quarter):
         for _, rows in subsets.groupby(trait):
             for share in (0.2, 0.4, 0.6, 0.8, 1.0):
-                deviation = math.sqrt(len(rows) * share * (1 - share))
-                assert abs((rows.from_pct <= 100 * share).sum() - len(rows) * share) <= 5 * deviation
+                off_by = (rows.from_pct <= 100 * share).sum() - len(rows) * share
+                assert abs(off_by) <= 5 * math.sqrt(len(rows) * share * (1 - share))
 
 
 def test_copies_in_other_folds_are_counted(spark, awkward_dir):

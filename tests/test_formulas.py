@@ -13,7 +13,8 @@ def _value(spark, formula):
 
 
 @pytest.mark.parametrize(
-    ("counts", "mcc"), [((4, 4, 0, 0), 1), ((0, 0, 3, 5), -1), ((3, 3, 1, 1), 0.5), ((7, 0, 2, 0), 0)]
+    ("counts", "mcc"),
+    [((4, 4, 0, 0), 1), ((0, 0, 3, 5), -1), ((3, 3, 1, 1), 0.5), ((7, 0, 2, 0), 0)],
 )
 def test_mcc_of_trillions_of_rows(spark, counts, mcc):
     cells = (f"{n * 10**12}L AS {name}" for name, n in zip(("tp", "tn", "fp", "fn"), counts))

@@ -14,8 +14,8 @@ def _statements() -> dict[str, str]:
     for topic in catalog.TOPICS:
         if importlib.util.find_spec(f"{topic.__name__}_sql"):
             stated = vars(importlib.import_module(f"{topic.__name__}_sql"))
-            found |= {q: stated[q.upper()] for q in catalog.queries_of(topic) if q.upper() in stated}
-    return found
+            found |= {name: stated.get(name.upper()) for name in catalog.queries_of(topic)}
+    return {name: statement for name, statement in found.items() if statement}
 
 
 STATEMENTS = _statements()

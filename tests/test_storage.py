@@ -45,7 +45,7 @@ def test_ingest_reads_each_delivery_by_its_own_schema(spark, folders, tmp_path):
 
 
 def test_ingest_of_chosen_months(spark, folders):
-    assert [row.file_month for row in ingest_monthly_files(spark, folders, months=[2]).collect()] == [2]
+    assert ingest_monthly_files(spark, folders, months=[2]).select("file_month").collect() == [(2,)]
     with pytest.raises(FileNotFoundError, match="no trip files"):
         ingest_monthly_files(spark, folders, months=[9])
 
@@ -91,7 +91,7 @@ def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark, tmp_path
 
 
 def test_a_rerun_gives_the_same_rows_and_removes_nothing(spark, tmp_path):
-    rows = [made_up.trip(), made_up.trip(), made_up.trip(datetime(2023, 5, 1)), made_up.trip(seconds=0)]
+    rows = [made_up.trip()] * 2 + [made_up.trip(datetime(2023, 5, 1)), made_up.trip(seconds=0)]
     data_dir = made_up.write_tables(tmp_path, {"trips": made_up.table("trips", rows)})
     silver_layer(spark, data_dir, data_dir)
     files = set(Path(data_dir).rglob("*"))

@@ -8,7 +8,7 @@ from shutil import copytree
 import pyarrow.parquet as pq
 import pytest
 
-from stratafold.models.forest import load_model, predict
+from stratafold.models.forest import FittedForest
 from stratafold.plans.decisions import fold_confusion
 from stratafold.plans.inputs import card_population, clean_trips, stratified_trips
 from stratafold.plans.training import train_tip_model
@@ -74,7 +74,8 @@ def test_fold_confusion(spark, awkward_dir, replay):
 def test_trip_scoring(spark, awkward_dir, replay, tmp_path):
     model_path, zones = str(tmp_path / "model"), read_input(spark, awkward_dir, "zones")
     train_tip_model(spark, awkward_dir, model_path, replace(TIP_FOREST, trees=5))
-    start = partial(jobs.start_trip_scoring, spark, zones=zones, model_path=model_path)
-    expected = predict(load_model(spark, model_path), card_population(spark, awkward_dir).rows)
+    model = FittedForest.load(spark, model_path)
+    start = partial(jobs.start_trip_scoring, spark, zones=zones, model=model)
+    expected = model.predict(card_population(spark, awkward_dir).rows)
     stored = spark.read.parquet(replay("trips", start))
     assert_same_rows(stored.toPandas(), expected.select(*TRIP_IDENTITY, "p", "yhat").toPandas())

@@ -2,11 +2,16 @@
 
 import math
 from dataclasses import replace
+from itertools import product
 
+import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 
 from stratafold.models.encoding import Features
-from stratafold.models.forest import Forest, load_model, predict, save_model
+from stratafold.models.forest import FittedForest, Forest
 from stratafold.models.validation import best_generalising
 from stratafold.plans import runs, training
 from stratafold.plans.features import supervised_population
@@ -54,7 +59,8 @@ def test_cross_validation_beats_ranking_by_fare(spark, small_dir, tmp_path):
 
 def test_predictions_cover_each_complete_trip_once_and_repeat(spark, awkward_dir, awkward_trips):
     first, second = (
-        training.cv_predictions(spark, awkward_dir, forest=QUICK_FOREST).toPandas() for _ in range(2)
+        training.cv_predictions(spark, awkward_dir, forest=QUICK_FOREST).toPandas()
+        for _ in range(2)
     )
     complete = awkward_trips.dropna(subset="tolls_amount").rename(columns={"high_tip": "y"})
     assert_same_rows(first[[*TRIP_IDENTITY, "y"]], complete[[*TRIP_IDENTITY, "y"]])
@@ -86,7 +92,8 @@ def test_best_model_is_saved_and_scores_every_trip(spark, awkward_dir, awkward_t
     scores = training.best_model_scoring(spark, awkward_dir, str(tmp_path), QUICK_FOREST).toPandas()
     assert set(scores.model_fold) == {read_report(spark, str(tmp_path))["best_fold"]}
     assert len(scores) == awkward_trips.tolls_amount.count()
-    again = predict(load_model(spark, f"{tmp_path}/model"), supervised_population(spark, awkward_dir))
+    model = FittedForest.load(spark, f"{tmp_path}/model")
+    again = model.predict(supervised_population(spark, awkward_dir))
     columns = [*TRIP_IDENTITY, "high_tip", "p", "yhat"]
     assert_same_rows(scores[columns], again.select(*columns).toPandas())
 
@@ -104,7 +111,7 @@ def test_learning_curve_grows_to_the_whole_pool(spark, awkward_dir, awkward_fold
 
 def test_repeats_deal_different_folds_of_the_same_sizes(spark, awkward_dir, awkward_fold_sizes):
     rows = training.repeated_cross_validation(spark, awkward_dir, forest=QUICK_FOREST).toPandas()
-    assert sorted(zip(rows.fold_seed, rows.fold)) == [(s, f) for s in (42, 43, 44) for f in range(5)]
+    assert sorted(zip(rows.fold_seed, rows.fold)) == list(product((42, 43, 44), range(5)))
     assert list(rows.n_rows) == list(rows.fold.map(awkward_fold_sizes))
     assert rows.repeat_mean.nunique() == 3
     assert rows.overall_mean[0] == pytest.approx(rows.auc_roc.mean()) and rows.auc_roc.min() > 0.7
@@ -127,14 +134,14 @@ def test_study_logs_a_run_that_passes_the_leak_audit(spark, awkward_dir, tmp_pat
     summary = training.tip_model_study(spark, awkward_dir, str(tmp_path), QUICK_FOREST).toPandas()
     auc = summary.set_index("metric").loc["auc_roc"]
     scores = read_table(spark, f"{tmp_path}/test_scores").toPandas()
-    areas = scores.groupby("fold")[["y", "p"]].apply(lambda rows: brute_force.roc_area(rows.y, rows.p))
+    areas = pd.Series(brute_force.roc_area(rows.y, rows.p) for _, rows in scores.groupby("fold"))
 
     assert len(summary) == 8
     assert (auc.n_scored, auc.prevalence) == pytest.approx((len(scores), scores.y.mean()))
     assert (auc["mean"], auc["std"]) == pytest.approx((areas.mean(), areas.std()))
     assert auc.ci_high == pytest.approx(areas.mean() + 2.776445 * areas.std() / math.sqrt(5))
     assert auc.vs_baseline == pytest.approx(areas.mean() - 0.5)
-    assert [fold.is_clean for fold in runs.fold_leak_audit(spark, str(tmp_path)).collect()] == [True] * 5
+    assert runs.fold_leak_audit(spark, str(tmp_path)).filter("is_clean").count() == 5
     report = read_report(spark, str(tmp_path))
     assert report["n_raw"] > report["n_clean"] >= report["n_sample"] > report["n_card"]
     for name in ["learning_curve", "importances", *report["chart_tables"]]:
@@ -144,9 +151,30 @@ def test_study_logs_a_run_that_passes_the_leak_audit(spark, awkward_dir, tmp_pat
 def test_unseen_labels_and_a_single_class_are_scored(spark, tmp_path):
     forest = Forest(Features(("x",), ("colour",)), label="y", trees=2)
     rows = spark.range(20).selectExpr("double(id) AS x", "'red' AS colour", "0 AS y")
-    save_model(spark, forest.fit(rows), str(tmp_path))
+    forest.fit(rows).save(spark, str(tmp_path))
     unseen = spark.range(2).selectExpr("IF(id = 0, 1D, NULL) AS x", "'green' AS colour")
-    assert predict(load_model(spark, str(tmp_path)), unseen).collect() == [(1.0, "green", 0.0, 0.0)]
+    scored = FittedForest.load(spark, str(tmp_path)).predict(unseen)
+    assert scored.collect() == [(1.0, "green", 0.0, 0.0)]
+
+
+def test_encoding_equals_that_of_spark_ml(spark, awkward_dir):
+    trips = supervised_population(spark, awkward_dir)
+    columns, codes, slots = TIP_FEATURES.categorical, ["code_1", "code_2"], ["slots_1", "slots_2"]
+    inputs = [*TIP_FEATURES.numeric, *slots]
+    stages = [
+        StringIndexer(inputCols=list(columns), outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=slots),
+        VectorAssembler(inputCols=inputs, outputCol="vector", handleInvalid="skip"),
+    ]
+    assembled = Pipeline(stages=stages).fit(trips).transform(trips)
+    expected = assembled.select(vector_to_array("vector").alias("features"))
+    encoded = TIP_FEATURES.learn(trips).apply(trips).select("features")
+    assert_same_rows(encoded.toArrow().to_pandas(), expected.toArrow().to_pandas())
+
+
+def test_a_column_with_too_many_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="more than 1000 labels"):
+        Features((), ("name",)).learn(spark.range(1001).selectExpr("string(id) AS name"))
 
 
 def test_the_label_cannot_be_a_feature():
