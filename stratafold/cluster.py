@@ -23,22 +23,26 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Lookup tables also hold text, so fewer of their rows are allowed.
 MAX_DIMENSION_ROWS = 100_000
 
-# One task may always sort the smaller number of rows that belong together, and never the larger.
+# One task may always take this many rows that belong together.
 _MIN_HOT_ROWS = 50_000
-_MAX_HOT_ROWS = 4_000_000
+
+# Ordered work is cut into a few dozen slices per share. With no more shares than this, the table
+# of slices can be broadcast however many rows there are.
+_MAX_SHARES = 16_384
 
 T = TypeVar("T")
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that the session is set up to spread a shuffle over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """The number of even shares that the session is set up to cut a shuffle into."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions, spark.sparkContext.defaultParallelism), _MAX_SHARES)
 
 
 def hot_size(spark: SparkSession, n_rows: int) -> int:
     """The size from which a group would hold up a shuffle of ``n_rows`` rows: an even share."""
-    return min(max(n_rows // parallelism(spark), _MIN_HOT_ROWS), _MAX_HOT_ROWS)
+    return max(n_rows // parallelism(spark), _MIN_HOT_ROWS)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,47 +14,47 @@ from stratafold.operators.summaries import aggregate, top
 
 BOTH_CLASSES = "n_positive > 0 AND n_negative > 0"
 
-_PRECISION = "tp / (tp + fp)"
+_PRECISION = "try_divide(tp, tp + fp)"
 
 # The precision-recall curve starts level, at the precision of its first point.
 _PRECISION_BEFORE = f"coalesce(try_divide(tp - n_pos, tp + fp - n_pos - n_neg), {_PRECISION})"
 
 
-def roc_points(histogram: ScoreHistogram) -> DataFrame:
-    """Each group's whole ROC curve, from the origin as point 0."""
-    by = names(histogram.by)
-    origins = histogram.cells.filter("cell_no = 0").selectExpr(
-        *by, "0L AS point", "0L AS tp", "0L AS fp", "0D AS fpr", "0D AS tpr"
+def curve_points(histogram: ScoreHistogram, pooled_by: Sequence[str]) -> DataFrame:
+    """Every point of each group's ROC and precision-recall curves, from the origin as point 0.
+
+    ``prevalence`` is the share of positives within ``pooled_by``. The points keep the counts of
+    their steps, so areas and bands can be read from a stored copy without sorting again.
+    """
+    pool = over(pooled_by)
+    pooled = histogram.annotate(f"sum(n_pos) {pool} / sum(n_pos + n_neg) {pool} AS prevalence")
+    of_group = [*names(histogram.by), "n_positive", "n_negative", "prevalence"]
+    counts = ("point", "n_pos", "n_neg", "tp", "fp")
+    origins = pooled.cells.filter("cell_no = 0").selectExpr(
+        *of_group, *(f"0L AS {name}" for name in counts), "double(NULL) AS threshold"
     )
-    points = histogram.points().selectExpr(
-        *by,
-        "point",
-        "low AS threshold",
-        "tp",
-        "fp",
-        f"{ratio('fp', 'n_negative')} AS fpr",
-        f"{ratio('tp', 'n_positive')} AS tpr",
+    points = pooled.points().selectExpr(*of_group, *counts, "low AS threshold")
+    return points.union(origins).selectExpr(
+        "*", f"{ratio('fp', 'n_negative')} AS fpr", f"{ratio('tp', 'n_positive')} AS tpr"
     )
-    return points.unionByName(origins, allowMissingColumns=True)
 
 
-def pr_points(histogram: ScoreHistogram, pooled_by: Sequence[str]) -> DataFrame:
-    """Each group's whole precision-recall curve, beside the prevalence within ``pooled_by``."""
-    pool = over(pooled_by)
-    prevalence = f"sum(n_pos) {pool} / sum(n_pos + n_neg) {pool} AS prevalence"
-    return (
-        histogram.annotate(prevalence)
-        .points()
-        .selectExpr(
-            *names(histogram.by),
-            "point",
-            "low AS threshold",
-            "tp",
-            "fp",
-            f"{ratio('tp', 'n_positive')} AS recall",
-            f"{_PRECISION} AS precision",
-            "prevalence",
-        )
+def roc_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ROC columns of :func:`curve_points`."""
+    return points.select(*by, "point", "threshold", "tp", "fp", "fpr", "tpr")
+
+
+def pr_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The precision-recall columns of :func:`curve_points`. This curve has no origin."""
+    return points.filter("point > 0").selectExpr(
+        *names(by),
+        "point",
+        "threshold",
+        "tp",
+        "fp",
+        "tpr AS recall",
+        f"{_PRECISION} AS precision",
+        "prevalence",
     )
 
 
@@ -80,7 +80,7 @@ def areas(histogram: ScoreHistogram) -> DataFrame:
 
     All three are null if a class is absent.
     """
-    return _integrate(histogram.steps(opened="n_pos > 0 AND n_negative > 0"), histogram.by)
+    return integrate(histogram.steps(opened="n_pos > 0 AND n_negative > 0"), histogram.by)
 
 
 def estimated_areas(
@@ -99,10 +99,11 @@ def estimated_areas(
         f"greatest({roc_room} / {double(roc_error)}, {pr_room} / {double(pr_error)}), 0)"
     )
     load = f"IF(sum({error}) {over(by)} > 1, {error} * count(1) {over(by)}, 0)"
-    return _integrate(score_histogram(scores, by, load, max_load=1, first_cells=2048).cells, by)
+    return integrate(score_histogram(scores, by, load, max_load=1, first_cells=2048).cells, by)
 
 
-def _integrate(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+def integrate(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The three areas under the curves that ``steps`` trace."""
     sums = aggregate(
         steps,
         by,
@@ -181,18 +182,18 @@ def widest_gap(histogram: ScoreHistogram) -> DataFrame:
 def roc_band(folds: ScoreHistogram, by: Sequence[str], points: int = 200) -> DataFrame:
     """The mean of the folds' ROC curves on an even grid, give or take one standard deviation.
 
-    A step covers the grid points from its left end up to, but not at, its right end. That reads a
-    vertical stretch at its top. Only the cells that cover a grid point are opened.
+    Only the cells that cover a grid point are opened.
     """
+    return band_of_steps(folds.steps(opened=_covers_grid(points)), by, points)
+
+
+def band_of_steps(steps: DataFrame, by: Sequence[str], points: int = 200) -> DataFrame:
+    """The :func:`roc_band` of curves whose steps are at hand."""
     last = points - 1
-    negatives = "greatest(n_negative, 1)"
-    first_covered = ceil_div(f"{last} * (fp - n_neg)", negatives)
-    last_covered = f"IF(fp = n_negative, {last}, {ceil_div(f'{last} * fp', negatives)} - 1)"
-    covers = f"n_neg > 0 AND n_positive > 0 AND {first_covered} <= {last_covered}"
+    first_covered, last_covered = _covered_grid(points)
     along = f"(i * n_negative - {last} * (fp - n_neg)) / ({last} * n_neg)"
     readings = (
-        folds.steps(opened=covers)
-        .filter(covers)
+        steps.filter(_covers_grid(points))
         .selectExpr("*", f"explode(sequence(int({first_covered}), int({last_covered}))) AS i")
         .selectExpr(
             *names(by),
@@ -213,3 +214,20 @@ def roc_band(folds: ScoreHistogram, by: Sequence[str], points: int = 200) -> Dat
         "greatest(0D, mean_tpr - std_tpr) AS band_low",
         "least(1D, mean_tpr + std_tpr) AS band_high",
     )
+
+
+def _covered_grid(points: int) -> tuple[str, str]:
+    """The first and last grid point from a step's left end up to, but not at, its right end.
+
+    That reads a vertical stretch of the curve at its top, where the next step starts.
+    """
+    last, negatives = points - 1, "greatest(n_negative, 1)"
+    return (
+        ceil_div(f"{last} * (fp - n_neg)", negatives),
+        f"IF(fp = n_negative, {last}, {ceil_div(f'{last} * fp', negatives)} - 1)",
+    )
+
+
+def _covers_grid(points: int) -> str:
+    first_covered, last_covered = _covered_grid(points)
+    return f"n_neg > 0 AND n_positive > 0 AND {first_covered} <= {last_covered}"

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import broadcast_if_small, hot_size, pin
+from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin
 from stratafold.functions.syntax import double, names, over
 from stratafold.operators.summaries import aggregate
 
@@ -121,13 +121,15 @@ def score_histogram(
     by: Sequence[str],
     load: str = "n_pos + n_neg",
     max_load: float | None = None,
-    first_cells: int = 256,
+    first_cells: int | None = None,
 ) -> ScoreHistogram:
     """Count usable scores in cells, and cut those finer whose ``load`` exceeds ``max_load``.
 
     ``load`` is SQL over the columns of a cell. By default it is the number of rows, and a cell
-    must be small enough for one task to sort.
+    must be small enough for one task to sort. ``first_cells`` is the number of cells from 0 to 1
+    to begin with. Scores may go on above 1, but must not be negative.
     """
+    first_cells = first_cells or min(max(2 * parallelism(scores.sparkSession), 256), _MAX_PARTS)
     rows = scores.selectExpr(*names(by), "y", "p", f"floor(p * {first_cells}) AS _part_0")
     keys = (*by, "_part_0")
     while True:

@@ -58,6 +58,6 @@ def _pooled(blocks: DataFrame) -> DataFrame:
     return (
         blocks.select("part", "low", "high", "n_rows", "n_pos")
         .sortWithinPartitions("part", "low")
-        .mapInPandas(pooling.pool_parts, pooling.BLOCK_SCHEMA)
+        .mapInArrow(pooling.pool_parts, pooling.BLOCK_SCHEMA)
         .withColumnRenamed("part", "cell")
     )

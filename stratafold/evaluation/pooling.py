@@ -5,33 +5,33 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 BLOCK_SCHEMA = "part long, low double, high double, n_rows long, n_pos long"
 
 
-def pool_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def pool_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pool blocks that arrive sorted by ``part`` and score, holding back only the current part."""
-    unfinished = None
+    unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        blocks = pool(pd.concat([unfinished, batch], ignore_index=True))
-        goes_on = blocks["part"] == blocks["part"].iloc[-1]
-        unfinished = blocks[goes_on]
-        yield blocks[~goes_on]
-    if unfinished is not None:
-        yield unfinished
+        blocks = pool(pa.concat_batches([*unfinished, batch]))
+        parts = blocks["part"].to_numpy()
+        last_part = np.searchsorted(parts, parts[-1])
+        unfinished = [blocks[last_part:]]
+        yield blocks[:last_part]
+    yield from unfinished
 
 
-def pool(blocks: pd.DataFrame) -> pd.DataFrame:
+def pool(blocks: pa.RecordBatch) -> pa.RecordBatch:
     """Merge neighbours of the same ``part`` until their share of positives rises strictly."""
-    part, low, high, n_rows, n_pos = (blocks[name].to_numpy() for name in blocks)
+    part, low, high, n_rows, n_pos = (column.to_numpy() for column in blocks.columns)
     # Shares are compared by cross-multiplying, in Python's integers where 64 bits may not do.
     exact = np.int64 if n_rows.sum() < 2**31 else object
     while True:
         rows, positives = n_rows.astype(exact, copy=False), n_pos.astype(exact, copy=False)
         apart = (part[:-1] != part[1:]) | (positives[:-1] * rows[1:] < positives[1:] * rows[:-1])
         if apart.all():
-            return pd.DataFrame(dict(zip(blocks, (part, low, high, n_rows, n_pos))))
+            return pa.record_batch([part, low, high, n_rows, n_pos], schema=blocks.schema)
         starts, ends = np.flatnonzero(np.r_[True, apart]), np.r_[apart, True]
         part, low, high = part[starts], low[starts], high[ends]
         n_rows, n_pos = np.add.reduceat(n_rows, starts), np.add.reduceat(n_pos, starts)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,53 +30,73 @@ def write_report(
     by: Sequence[str],
 ) -> DataFrame:
     """Store the chart tables of each run, and return the stored summary against the baseline."""
-    spark, by_fold = output.spark, [*by, "fold"]
     scores = usable(test_scores)
+    summary, *_ = run_together(
+        output.spark,
+        [
+            lambda: _write_fold_tables(output, test_scores, usable(train_scores), by),
+            lambda: _write_pooled_curves(output, scores, by),
+            lambda: _write_decisions(output, scores, by),
+            lambda: output.write("score_density", binned_density(scores, [*by, "y"], "p")),
+            lambda: output.write("importance_stability", leading_features(importances, by)),
+        ],
+    )
+    return summary
+
+
+def _write_fold_tables(
+    output: JobOutput, logged: DataFrame, train_scores: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Sort each fold's scores once, and derive all that compares the folds from those points."""
+    scores, by_fold = usable(logged), [*by, "fold"]
 
-    folds, pooled, train_areas, fold_counts, counts, swept, baselines = run_together(
-        spark,
+    def write_curves() -> DataFrame:
+        folds = score_histogram(scores, by_fold)
+        points = output.write("roc_points", curves.curve_points(folds, by))
+        steps = points.filter("point > 0")
+        return output.write_all(
+            pr_points=curves.pr_curve(points, by_fold),
+            roc_band=curves.band_of_steps(steps, by),
+            areas=curves.integrate(steps, by_fold),
+        )["areas"]
+
+    test_areas, train_areas, counts, baselines = run_together(
+        output.spark,
         [
-            lambda: score_histogram(scores, by_fold),
-            lambda: score_histogram(scores, by),
-            lambda: pin(curves.areas(score_histogram(usable(train_scores), by_fold))),
+            write_curves,
+            lambda: pin(curves.areas(score_histogram(train_scores, by_fold))),
             lambda: pin(confusion.confusion_counts(scores, by_fold)),
-            lambda: pin(confusion.confusion_counts(scores, by)),
-            lambda: output.write("threshold_sweep", thresholds.sweep(scores, by)),
-            lambda: output.write("baselines", confusion.baselines(test_scores, by)),
+            lambda: output.write("baselines", confusion.baselines(logged, by)),
         ],
     )
-    test_areas = pin(curves.areas(folds))
     areas = both_sides(test_areas, train_areas)
-    metrics = output.write(
-        "fold_metrics", variability.join_metrics(test_areas, fold_counts, by_fold)
-    )
+    metrics = output.write("fold_metrics", variability.join_metrics(test_areas, counts, by_fold))
     spreads = variability.spread(metrics, by)
+    return output.write_all(
+        summary=variability.against_baseline(spreads, baselines, by),
+        metric_variability=spreads,
+        metric_box_summary=variability.box_summary(metrics, by),
+        metric_violin=variability.violin(metrics, by),
+        metric_profile=variability.profile(metrics, by),
+        metric_fold_heatmap=variability.by_metric(metrics, by),
+        auc_scatter=variability.area_scatter(metrics, by),
+        overfit_gap=generalisation.train_test_gaps(areas, by),
+        best_fold=generalisation.best_fold(areas, by),
+    )["summary"]
 
-    tables: dict[str, Callable[[], DataFrame]] = {
-        "roc_points": lambda: curves.roc_points(folds),
-        "pr_points": lambda: curves.pr_points(folds, by),
-        "gain_curve": lambda: curves.gain_curve(pooled),
-        "roc_band": lambda: curves.roc_band(folds, by),
-        "score_density": lambda: binned_density(scores, [*by, "y"], "p"),
-        "calibration_bins": lambda: calibration.reliability(pooled),
-        "confusion_matrix": lambda: confusion.confusion_matrix(counts, by),
-        "per_class_metrics": lambda: confusion.per_class_metrics(counts, by),
-        "best_threshold": lambda: thresholds.best_f1(swept, by),
-        "metric_variability": lambda: spreads,
-        "metric_box_summary": lambda: variability.box_summary(metrics, by),
-        "metric_violin": lambda: variability.violin(metrics, by),
-        "metric_profile": lambda: variability.profile(metrics, by),
-        "metric_fold_heatmap": lambda: variability.by_metric(metrics, by),
-        "auc_scatter": lambda: variability.area_scatter(metrics, by),
-        "overfit_gap": lambda: generalisation.train_test_gaps(areas, by),
-        "best_fold": lambda: generalisation.best_fold(areas, by),
-        "importance_stability": lambda: leading_features(importances, by),
-        "summary": lambda: variability.against_baseline(spreads, baselines, by),
-    }
 
-    def write(name: str) -> DataFrame:
-        return output.write(name, tables[name]())
+def _write_pooled_curves(output: JobOutput, scores: DataFrame, by: Sequence[str]) -> None:
+    pooled = score_histogram(scores, by)
+    output.write_all(
+        gain_curve=curves.gain_curve(pooled), calibration_bins=calibration.reliability(pooled)
+    )
 
-    stored = dict(zip(tables, run_together(spark, [partial(write, name) for name in tables])))
-    output.report(chart_tables=sorted(["threshold_sweep", "baselines", "fold_metrics", *stored]))
-    return stored["summary"]
+
+def _write_decisions(output: JobOutput, scores: DataFrame, by: Sequence[str]) -> None:
+    counts = pin(confusion.confusion_counts(scores, by))
+    swept = output.write("threshold_sweep", thresholds.sweep(scores, by))
+    output.write_all(
+        confusion_matrix=confusion.confusion_matrix(counts, by),
+        per_class_metrics=confusion.per_class_metrics(counts, by),
+        best_threshold=thresholds.best_f1(swept, by),
+    )

@@ -13,9 +13,6 @@ from stratafold.functions.syntax import names, quoted
 from stratafold.operators.ranking import RowOrder, index_slices, number_rows
 from stratafold.operators.summaries import aggregate, count_rows, summary_rows
 
-# The top byte of the hash gives the first slices.
-_HASH_SLICE_BITS = 56
-
 
 class FoldError(ValueError):
     """The folds are not a partition of the population into the planned parts."""
@@ -66,7 +63,7 @@ def assign_folds(rows: DataFrame, design: FoldDesign, keep: Sequence[str] | None
     hashed = rows.selectExpr(
         *names([*design.balance, *ties]), f"{design.hash_of(design.identity)} AS _hash"
     )
-    order = RowOrder(["_hash", *ties], key="_hash", slice_bits=_HASH_SLICE_BITS)
+    order = RowOrder(["_hash", *ties], key="_hash", key_bits=64)
     index = index_slices(hashed, design.balance, order)
     dealt = number_rows(index).selectExpr(
         *names(kept),

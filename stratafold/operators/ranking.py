@@ -14,13 +14,15 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafold.cluster import broadcast_if_small, fresh_folder, hot_size, pin, stage
+from stratafold.cluster import broadcast_if_small, fresh_folder, hot_size, parallelism, pin, stage
 from stratafold.functions.syntax import names, over
 from stratafold.operators.summaries import aggregate, count_rows
 
+_MIN_SLICES = 128
+
 # Rush hours and large groups make the fullest slices about this much larger than the mean.
 _PEAK_TO_MEAN = 16
 
@@ -36,13 +38,17 @@ def every_position(_start: str, _end: str) -> str:
 class RowOrder:
     """A sort order, ascending with nulls first, and a way to slice it.
 
-    ``key`` is SQL for a whole number that never falls along ``columns``. Rows start out in the
-    same slice if their keys differ only in the lowest ``slice_bits`` bits.
+    ``key`` is SQL for a whole number that never falls along ``columns``. Its values are expected
+    to spread over a range of ``key_bits`` bits. That only guides the first cut into slices.
     """
 
     columns: Sequence[str]
     key: str
-    slice_bits: int
+    key_bits: int
+
+    def first_cut(self, spark: SparkSession) -> int:
+        """The low bits of the key that a slice spans, for two to four slices per group and task."""
+        return max(self.key_bits - max(2 * parallelism(spark), _MIN_SLICES).bit_length(), 0)
 
     def slice_of(self, bits: int) -> Column:
         return F.expr(f"coalesce(shiftright({self.key}, {bits}), {-(2**63)}L)")
@@ -66,7 +72,7 @@ class SliceIndex:
 
 def index_slices(rows: DataFrame, by: Sequence[str], order: RowOrder) -> SliceIndex:
     """Count the rows of every slice of every group, in one pass that shuffles only counts."""
-    sliced = rows.withColumn("_slice", order.slice_of(order.slice_bits))
+    sliced = rows.withColumn("_slice", order.slice_of(order.first_cut(rows.sparkSession)))
     slices = _count_slices(sliced, by, "_slice", "count(1)").selectExpr(
         "*", f"sum(_size) {over(by)} AS group_size"
     )
@@ -132,7 +138,7 @@ def _subdivided(
 
 
 def _narrowed(index: SliceIndex, slice_rows: int, wanted: Wanted) -> SliceIndex:
-    bits = index.order.slice_bits
+    bits = index.order.first_cut(index.rows.sparkSession)
     if bits == 0 or index.n_rows <= index.n_slices * slice_rows:
         return index
     halvings = math.ceil(math.log2(index.n_rows / (index.n_slices * slice_rows)))

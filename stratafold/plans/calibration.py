@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.evaluation import calibration, isotonic, platt
-from stratafold.evaluation.histogram import score_histogram
 from stratafold.operators.density import binned_density
-from stratafold.plans.inputs import RUN, held_out_scores
+from stratafold.plans.inputs import RUN, held_out_scores, run_histogram
 
 
 def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Each run's predicted probability beside the observed rate, in exact quantile bins."""
-    return calibration.reliability(score_histogram(held_out_scores(spark, data_dir), RUN), bins)
+    return calibration.reliability(run_histogram(spark, data_dir), bins)
 
 
 def calibration_bins_approx(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
@@ -32,4 +31,4 @@ def platt_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rising step function that best maps each run's scores to observed positive rates."""
-    return isotonic.fit_steps(score_histogram(held_out_scores(spark, data_dir), RUN))
+    return isotonic.fit_steps(run_histogram(spark, data_dir))

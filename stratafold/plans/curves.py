@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafold.evaluation import curves
 from stratafold.evaluation.histogram import score_histogram
 from stratafold.functions.syntax import over
-from stratafold.plans.inputs import FOLD, RUN, held_out_scores
+from stratafold.plans.inputs import FOLD, RUN, fold_histogram, held_out_scores, run_histogram
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ROC curve of every fold of every run."""
-    return curves.roc_points(score_histogram(held_out_scores(spark, data_dir), FOLD))
+    return curves.roc_curve(curves.curve_points(fold_histogram(spark, data_dir), RUN), FOLD)
 
 
 def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole precision-recall curve of every fold of every run, with the run's prevalence."""
-    return curves.pr_points(score_histogram(held_out_scores(spark, data_dir), FOLD), RUN)
+    return curves.pr_curve(curves.curve_points(fold_histogram(spark, data_dir), RUN), FOLD)
 
 
 def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positives captured, and the lift, when contacting a run's rows by falling score."""
-    return curves.gain_curve(score_histogram(held_out_scores(spark, data_dir), RUN))
+    return curves.gain_curve(run_histogram(spark, data_dir))
 
 
 def roc_band(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Each run's mean ROC curve, with a band of one standard deviation across its folds."""
-    return curves.roc_band(score_histogram(held_out_scores(spark, data_dir), FOLD), RUN, points)
+    return curves.roc_band(fold_histogram(spark, data_dir), RUN, points)
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's trapezoid area under the precision-recall curve, and its average precision."""
-    areas = curves.areas(score_histogram(held_out_scores(spark, data_dir), FOLD))
+    areas = curves.areas(fold_histogram(spark, data_dir))
     return areas.selectExpr(
         *FOLD, "n_positive + n_negative AS n_rows", "auc_pr", "average_precision"
     )
@@ -60,6 +60,5 @@ def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_confidence(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """How uncertain each fold's ROC area is, and whether it is significantly above guessing."""
-    histogram = score_histogram(held_out_scores(spark, data_dir), FOLD)
-    intervals = curves.roc_area_interval(histogram, confidence)
+    intervals = curves.roc_area_interval(fold_histogram(spark, data_dir), confidence)
     return intervals.selectExpr("*", "ci_low > 0.5D AS beats_guessing")

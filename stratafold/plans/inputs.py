@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
 from stratafold.evaluation.scores import usable
 from stratafold.sources.tables import read_input, read_trip_tables
 from stratafold.trips.features import with_features
@@ -45,3 +46,13 @@ def card_population(spark: SparkSession, data_dir: str) -> LabelledTrips:
 def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable held-out predictions of all logged runs."""
     return usable(read_input(spark, data_dir, "test_scores"))
+
+
+def fold_histogram(spark: SparkSession, data_dir: str) -> ScoreHistogram:
+    """The histogram of those predictions for each fold."""
+    return score_histogram(held_out_scores(spark, data_dir), FOLD)
+
+
+def run_histogram(spark: SparkSession, data_dir: str) -> ScoreHistogram:
+    """The histogram of those predictions for each run, with its folds pooled."""
+    return score_histogram(held_out_scores(spark, data_dir), RUN)

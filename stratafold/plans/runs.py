@@ -10,7 +10,7 @@ from stratafold.evaluation.importances import leading_features
 from stratafold.evaluation.report import write_report
 from stratafold.evaluation.scores import both_sides, usable
 from stratafold.functions.syntax import over
-from stratafold.plans.inputs import FOLD, RUN, held_out_scores
+from stratafold.plans.inputs import FOLD, RUN, fold_histogram, held_out_scores
 from stratafold.sources.job_output import job_output
 from stratafold.sources.tables import read_input
 
@@ -57,8 +57,7 @@ def metric_fold_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's two areas as a point, and each run's mean point, for a scatter plot."""
-    areas = curves.areas(score_histogram(held_out_scores(spark, data_dir), FOLD))
-    return variability.area_scatter(areas, RUN)
+    return variability.area_scatter(curves.areas(fold_histogram(spark, data_dir)), RUN)
 
 
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:

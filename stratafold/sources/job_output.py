@@ -6,11 +6,12 @@ import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafold.cluster import fresh_folder, stage
+from stratafold.cluster import fresh_folder, run_together, stage
 from stratafold.sources import filesystem, versions
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,11 @@ class JobOutput:
         """Store a table and return the stored rows."""
         return versions.write_table(rows, self.path(name))
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Store several tables side by side and return their stored rows by name."""
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, writes)))
+
     @contextmanager
     def publishing(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Store a table for the block to check. Readers see it only if the block raises nothing."""

@@ -25,8 +25,7 @@ _ZONE_CLASS = (
     f"ELSE '{ELSEWHERE}' END"
 )
 
-# Slices of 2^17 seconds, a day and a half.
-_TIME_SLICE_BITS = 17
+_SECONDS_PER_YEAR = 366 * 24 * 3600
 
 
 def with_strata(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def with_strata(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def time_order(ties: Sequence[str] = TRIP_COLUMNS) -> RowOrder:
     """By pickup, then by ``ties``. With all columns only copies tie, so positions repeat."""
     columns = list(dict.fromkeys([PICKUP, *ties]))
-    return RowOrder(columns, key=wall_seconds(PICKUP), slice_bits=_TIME_SLICE_BITS)
+    return RowOrder(columns, key=wall_seconds(PICKUP), key_bits=_SECONDS_PER_YEAR.bit_length())
 
 
 def zone_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:

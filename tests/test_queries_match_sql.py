@@ -6,7 +6,9 @@ import importlib.util
 import pytest
 
 from stratafold.plans import catalog
-from tests.compare import assert_matches_sql
+from stratafold.plans.runs import evaluation_report
+from stratafold.sources.versions import read_table
+from tests.compare import assert_matches_sql, run_sql
 
 
 def _statements() -> dict[str, str]:
@@ -40,3 +42,13 @@ def test_query_matches_its_statement(spark, request, capsys, name, folder):
 )
 def test_working_sample_of_a_population_larger_than_itself(spark, medium_dir, name):
     assert_matches_sql(catalog.all_queries()[name](spark, medium_dir), medium_dir, STATEMENTS[name])
+
+
+def test_report_stores_what_the_single_queries_return(spark, awkward_dir, tmp_path):
+    evaluation_report(spark, awkward_dir, str(tmp_path))
+    stated = {folder.name for folder in tmp_path.iterdir()} & STATEMENTS.keys()
+    assert len(stated) == 19
+    for name in stated:
+        columns = run_sql(awkward_dir, STATEMENTS[name]).column_names
+        stored = read_table(spark, f"{tmp_path}/{name}").select(*columns)
+        assert_matches_sql(stored, awkward_dir, STATEMENTS[name])

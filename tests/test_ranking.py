@@ -13,7 +13,7 @@ from stratafold.operators.ranking import RowOrder, index_slices, number_rows
 from stratafold.operators.sampling import Precision, SampleDesign, draw
 from tests.compare import assert_same_rows
 
-ORDER = RowOrder(["moment", "detail"], key="moment", slice_bits=12)
+ORDER = RowOrder(["moment", "detail"], key="moment", key_bits=20)
 
 
 @pytest.fixture(scope="module")

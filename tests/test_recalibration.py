@@ -1,7 +1,7 @@
 """Platt scaling and isotonic regression against single-machine fits."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 
 from stratafold.evaluation import isotonic, platt, pooling
@@ -57,7 +57,7 @@ def test_steps_merged_over_several_levels_and_small_batches(hard_runs, settings)
 
 def test_pooling_tells_apart_shares_that_are_equal_as_doubles():
     big = 10**17
-    blocks = pd.DataFrame(
+    blocks = pa.record_batch(
         {
             "part": [0, 0, 0],
             "low": [0.1, 0.2, 0.3],
@@ -66,4 +66,4 @@ def test_pooling_tells_apart_shares_that_are_equal_as_doubles():
             "n_pos": [big, big + 1, 2 * big + 2],
         }
     )
-    assert list(pooling.pool(blocks).n_rows) == [2 * big, 6 * big]
+    assert pooling.pool(blocks)["n_rows"].to_pylist() == [2 * big, 6 * big]
