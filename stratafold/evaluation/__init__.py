@@ -1,4 +1,4 @@
-"""Judging a binary classifier by its predictions, however many there are.
+"""Evaluating a binary classifier by its predictions, however many there are.
 
 A table of scores has the true class ``y`` (0 or 1), the probability ``p`` of class 1 and the
 predicted class ``yhat``. Functions evaluate each group of the columns ``by`` on its own. There

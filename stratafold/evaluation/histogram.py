@@ -21,7 +21,7 @@ from stratafold.functions.syntax import double, names, over
 from stratafold.operators.summaries import aggregate
 
 # A crowded cell is cut into eight times as many parts as it is too large. While few cells are
-# crowded they share a budget of further parts, which parts a mass of ties from its neighbours.
+# crowded they share a budget of further parts, to separate a mass of ties from its neighbours.
 _HEADROOM = 8
 _SPARE_PARTS = 65_536
 _MAX_PARTS = 4096
@@ -32,6 +32,8 @@ _PART = """
     + IF(high > 4 * low, floor(parts * ln(p + 1E-323) / (ln(high + 1E-323) - ln(low + 1E-323))), 0)
 """
 
+_N_INVALID = "count_if((low >= 0 AND high < double('inf')) IS NOT TRUE)"
+
 _STEP_COLUMNS = ("low", "high", "n_pos", "n_neg", "p_sum", "tp", "fp")
 
 
@@ -42,7 +44,8 @@ class ScoreHistogram:
     A cell holds the scores from ``low`` to ``high``: ``n_pos`` positives and ``n_neg`` negatives,
     whose scores add up to ``p_sum``. ``tp`` and ``fp`` count the group's positives and negatives
     from the top down to ``low``, ``n_positive`` and ``n_negative`` all of them. ``cell`` is a
-    unique number, and ``cell_no`` counts a group's cells from the top, from 0.
+    unique number, and ``cell_no`` counts a group's cells from the top, from 0. The columns
+    ``keys`` join the ``rows`` to their cells.
     """
 
     by: tuple[str, ...]
@@ -106,6 +109,7 @@ class ScoreHistogram:
     def points(self) -> DataFrame:
         """A step for every distinct score, with ``point`` counting them from the top, from 1."""
         mixed = self.distinct_scores(self.cells.filter("low < high"))
+        # Counting by the classes keeps ``y`` in the shuffle, so Spark reuses it for the steps.
         sizes = aggregate(mixed, ["cell"], "count_if(n_pos + n_neg > 0) AS n_scores")
         earlier = f"sum(coalesce(n_scores, 1)) {over(self.by, 'cell_no')} - coalesce(n_scores, 1)"
         offsets = self.cells.join(sizes, "cell", "left").selectExpr("cell", f"{earlier} AS earlier")
@@ -133,10 +137,13 @@ def score_histogram(
     rows = scores.selectExpr(*names(by), "y", "p", f"floor(p * {first_cells}) AS _part_0")
     keys = (*by, "_part_0")
     while True:
-        counted = _count_cells(rows, by, keys)
-        cells = pin(counted.selectExpr("*", f"IF(low < high, {load}, 0) AS load"))
-        totals = cells.selectExpr("count(1)", "sum(n_pos + n_neg)", "max(load)")
-        n_cells, n_rows, peak = totals.fillna(0).first()
+        counted = _count_cells(rows, by, keys).selectExpr("*", f"IF(low < high, {load}, 0) AS load")
+        # Numbered after the last shuffle and stored at once, so a retried task repeats no number.
+        cells = pin(counted.selectExpr("*", "monotonically_increasing_id() AS cell"))
+        totals = cells.selectExpr("count(1)", "sum(n_pos + n_neg)", "max(load)", _N_INVALID)
+        n_cells, n_rows, peak, n_invalid = totals.fillna(0).first()
+        if n_invalid:
+            raise ValueError("scores must be finite and not negative; filter them with usable()")
         limit = max_load or hot_size(scores.sparkSession, n_rows)
         if peak <= limit:
             return ScoreHistogram(tuple(by), cells.drop("load"), n_cells, rows, keys)
@@ -156,7 +163,6 @@ def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Dat
         "sum(p) AS p_sum",
     ).selectExpr(
         "*",
-        "monotonically_increasing_id() AS cell",
         f"row_number() {downwards} - 1 AS cell_no",
         f"sum(n_pos) {downwards} AS tp",
         f"sum(n_neg) {downwards} AS fp",

@@ -21,6 +21,7 @@ from stratafold.cluster import broadcast_if_small, fresh_folder, hot_size, paral
 from stratafold.functions.syntax import names, over
 from stratafold.operators.summaries import aggregate, count_rows
 
+# The first cut aims at more slices per group than this, even on a small cluster.
 _MIN_SLICES = 128
 
 # Rush hours and large groups make the fullest slices about this much larger than the mean.
@@ -31,6 +32,7 @@ Wanted = Callable[[str, str], str]
 
 
 def every_position(_start: str, _end: str) -> str:
+    """The :data:`Wanted` that leaves no row out."""
     return "true"
 
 
@@ -51,6 +53,7 @@ class RowOrder:
         return max(self.key_bits - max(2 * parallelism(spark), _MIN_SLICES).bit_length(), 0)
 
     def slice_of(self, bits: int) -> Column:
+        """A row's slice, if slices span ``bits`` low bits. Rows without a key come first."""
         return F.expr(f"coalesce(shiftright({self.key}, {bits}), {-(2**63)}L)")
 
 
@@ -138,6 +141,7 @@ def _subdivided(
 
 
 def _narrowed(index: SliceIndex, slice_rows: int, wanted: Wanted) -> SliceIndex:
+    """Count again with narrower slices, if the present ones average over ``slice_rows`` rows."""
     bits = index.order.first_cut(index.rows.sparkSession)
     if bits == 0 or index.n_rows <= index.n_slices * slice_rows:
         return index
@@ -155,9 +159,10 @@ def _numbered_hot(index: SliceIndex, n_tasks: int, wanted: Wanted) -> DataFrame:
 
     The pieces are stored, because sampling again after a failure would cut them elsewhere.
     """
+    full_order = dict.fromkeys([*index.keys, *index.order.columns, *index.rows.columns])
     pieces = (
         count_rows(index.rows, index.rows.columns, "_copies")
-        .repartitionByRange(n_tasks, *dict.fromkeys([*index.keys, *index.order.columns]))
+        .repartitionByRange(n_tasks, *full_order)
         .withColumn("_piece", F.spark_partition_id())
     )
     stored = stage(pieces, fresh_folder(pieces.sparkSession, "hot-slices"))

@@ -1,4 +1,4 @@
-"""Stratifying clean trips, drawing systematic samples of them and judging those samples."""
+"""Stratifying clean trips, drawing systematic samples of them and assessing those samples."""
 
 from __future__ import annotations
 

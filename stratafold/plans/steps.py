@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stratafold.evaluation.report import write_report
 from stratafold.models.validation import CrossValidation, best_generalising
 from stratafold.operators.sampling import Precision, SampleDesign, draw, representativeness
-from stratafold.plans.inputs import all_raw_trips
+from stratafold.plans.inputs import RUN, all_raw_trips
 from stratafold.sources.job_output import JobOutput
 from stratafold.sources.tables import read_input
+from stratafold.sources.versions import read_table
 from stratafold.trips.features import with_features
 from stratafold.trips.labels import LabelledTrips, label_card_trips
 from stratafold.trips.quality import clean
@@ -60,8 +63,20 @@ def store_fold_metrics(output: JobOutput, validation: CrossValidation) -> tuple[
     selection_scores = dict(sorted(stored.select("fold", "score").collect()))
     best = best_generalising(selection_scores)
     output.report(
-        seconds_per_fold=[round(seconds, 1) for seconds in validation.seconds],
-        selection_scores=selection_scores,
-        best_fold=best,
+        seconds_per_fold=validation.seconds, selection_scores=selection_scores, best_fold=best
     )
     return stored, best
+
+
+def log_and_evaluate(output: JobOutput, validation: CrossValidation, run_id: int) -> DataFrame:
+    """Store a cross-validation as a logged run, write its chart tables and return its summary."""
+    run = F.lit(run_id).cast("long").alias("run_id")
+    logged = output.write_all(
+        test_scores=validation.predictions().select(run, "*"),
+        train_scores=validation.training_scores().select(run, "*"),
+        importances=validation.importances().select(run, "*"),
+    )
+    summary = write_report(output, **logged, by=RUN)
+    best = read_table(output.spark, output.path("best_fold")).first()
+    output.report(seconds_per_fold=validation.seconds, best_fold=best.fold if best else None)
+    return summary

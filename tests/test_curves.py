@@ -32,6 +32,13 @@ def test_no_cell_with_several_scores_stays_crowded(fine):
     assert not (cells.high >= cells.groupby("run_id").low.shift()).any()
 
 
+@pytest.mark.parametrize("score", ["-0.5D", "double('nan')", "double(NULL)"])
+def test_scores_that_cannot_be_ordered_into_cells_are_refused(spark, score):
+    rows = spark.range(3).selectExpr("1 AS run_id", "1 AS y", f"IF(id = 0, {score}, id / 4) AS p")
+    with pytest.raises(ValueError, match="finite and not negative"):
+        score_histogram(rows, RUN)
+
+
 def test_points_hold_the_running_counts_of_every_score(fine, hard_runs):
     expected = pd.concat(
         brute_force.running_counts(rows).assign(run_id=run, point=lambda curve: curve.index + 1)

@@ -1,4 +1,4 @@
-"""The forest jobs, judged by held-out accuracy and by recomputing their figures."""
+"""The forest jobs, checked by held-out accuracy and by recomputing their figures."""
 
 import math
 from dataclasses import replace
@@ -80,7 +80,7 @@ def test_importances_keep_their_names(spark, awkward_dir):
     assert by_feature.mean().idxmax() in ("fare_amount", "trip_distance")
 
 
-def test_every_stratum_is_judged_on_its_own_rows(spark, awkward_dir, awkward_trips):
+def test_every_stratum_is_evaluated_on_its_own_rows(spark, awkward_dir, awkward_trips):
     strata = training.stratum_model_quality(spark, awkward_dir, forest=QUICK_FOREST).toPandas()
     names = awkward_trips.day_type + "|" + awkward_trips.zone_class + "|Tarjeta"
     sizes = awkward_trips.tolls_amount.groupby(names).count()
