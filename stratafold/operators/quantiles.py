@@ -1,37 +1,69 @@
-"""Quantiles of columns with any number of distinct values."""
+"""Quantiles of columns with any number of distinct values.
+
+Spark's exact ``percentile`` gathers every distinct value in one task, and ``percentile_approx``
+merges the sketches of all tasks in one. The search here shuffles only a histogram, and looks
+closer at the cell with the wanted rank for as long as needed. Amounts of money take one pass.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stratafold.cluster import parallelism
 from stratafold.functions.numeric import ceil_div, is_finite
-from stratafold.functions.syntax import double, quoted, text
-from stratafold.operators.summaries import aggregate, summary_rows
+from stratafold.functions.syntax import double, quoted
+from stratafold.operators.summaries import aggregate, small_table
 
 # Histogram cells per step of the search. On the first, logarithmic scale this many cells span a
 # factor of e, which gives each cent of an amount up to 80 a cell of its own.
 _CELLS = 8192
 
 
+@dataclass(frozen=True)
+class _Cell:
+    """The ``n`` values from ``low`` to ``high``, among which the wanted one lies."""
+
+    low: float | None = None
+    high: float | None = None
+    n: int = 0
+    n_above: int = 0
+    n_total: int = 0
+
+    def is_within(self, rank_error: float) -> bool:
+        return self.low == self.high or self.n <= rank_error * self.n_total
+
+
 def nearest_rank_quantile(rows: DataFrame, column: str, share: Fraction) -> float | None:
-    """The smallest value that has at least ``share`` of the finite values at or below it.
-
-    Spark's exact ``percentile`` gathers every distinct value in one task. This search shuffles
-    only a histogram, and looks closer at the cell with the wanted rank until that holds a single
-    value. Amounts of money take one pass.
-    """
-    values = _finite_values(rows, column)
-    cell = f"signum(value) * floor(log1p(abs(value)) * {_CELLS})"
+    """The smallest value that has at least ``share`` of the finite values at or below it."""
+    return next(cell.high for cell in _close_in(rows, column, share) if cell.is_within(0))
+
+
+def approximate_caps(
+    rows: DataFrame, column: str, share: Fraction, rank_errors: Mapping[str, float]
+) -> DataFrame:
+    """One quantile at several accuracies, each with the exact number of values above it."""
+    search = _close_in(rows, column, share)
+    cell, entries = next(search), []
+    for level in sorted(rank_errors, key=rank_errors.get, reverse=True):
+        while not cell.is_within(rank_errors[level]):
+            cell = next(search)
+        entries.append((level, cell.n_total, cell.high, cell.n_above))
+    schema = "accuracy_level string, n_values long, cap double, n_above long"
+    return small_table(rows.sparkSession, entries, schema)
+
+
+def _close_in(rows: DataFrame, column: str, share: Fraction) -> Iterator[_Cell]:
+    """Ever narrower cells around a quantile, at the cost of one pass each."""
+    values = rows.selectExpr(f"double({quoted(column)}) AS value").filter(is_finite("value"))
+    number = f"signum(value) * floor(log1p(abs(value)) * {_CELLS})"
     rank = f"greatest({ceil_div(f'{share.numerator} * total', str(share.denominator))}, 1)"
+    cell = _Cell()
     while True:
         histogram = aggregate(
-            values.selectExpr("value", f"{cell} AS cell"),
+            values.selectExpr("value", f"{number} AS cell"),
             ["cell"],
             "count(1) AS n",
             "min(value) AS low",
@@ -41,46 +73,15 @@ def nearest_rank_quantile(rows: DataFrame, column: str, share: Fraction) -> floa
             histogram.selectExpr(
                 "*", "sum(n) OVER (ORDER BY cell) - n AS below", "sum(n) OVER () AS total"
             )
-            .selectExpr("n", "low", "high", f"{rank} - below AS rank_in_cell")
+            .selectExpr("*", f"{rank} - below AS rank_in_cell", "total - below - n AS above")
             .filter("rank_in_cell BETWEEN 1 AND n")
             .first()
         )
-        if found is None:
-            return None
-        if found.low == found.high:
-            return found.low
-        low, high = double(found.low), double(found.high)
+        if found:
+            n_total = cell.n_total or found.total
+            cell = _Cell(found.low, found.high, found.n, cell.n_above + found.above, n_total)
+        yield cell
+        low, high = double(cell.low), double(cell.high)
         values = values.filter(f"value BETWEEN {low} AND {high}")
-        cell = f"floor((value - {low}) / ({high} - {low}) * {_CELLS})"
+        number = f"floor((value - {low}) / ({high} - {low}) * {_CELLS})"
         rank = f"{found.rank_in_cell}L"
-
-
-def approximate_caps(
-    rows: DataFrame, column: str, share: Fraction, rank_errors: Mapping[str, float]
-) -> DataFrame:
-    """Sketch one quantile at several accuracies and count exactly the values above each result.
-
-    One task merges the sketches of all others, so their number is held to the cluster's size.
-    """
-    values = _finite_values(rows, column)
-    sketches = (
-        F.percentile_approx("value", float(share), math.ceil(2 / error))
-        for error in rank_errors.values()
-    )
-    caps = values.coalesce(parallelism(rows.sparkSession)).agg(*sketches).first()
-    return summary_rows(
-        values,
-        (
-            {
-                "accuracy_level": text(level),
-                "n_values": "count(1)",
-                "cap": double(cap),
-                "n_above": f"count_if(value > {double(cap)})",
-            }
-            for level, cap in zip(rank_errors, caps)
-        ),
-    )
-
-
-def _finite_values(rows: DataFrame, column: str) -> DataFrame:
-    return rows.selectExpr(f"CAST({quoted(column)} AS DOUBLE) AS value").filter(is_finite("value"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratafold.functions.syntax import names, over, quoted, text
 
@@ -33,6 +35,12 @@ def summary_rows(
     return summaries.selectExpr(*names(by), "inline(_entries)")
 
 
+def small_table(spark: SparkSession, entries: Sequence[tuple], schema: str) -> DataFrame:
+    """A few computed figures as a table. Passing them as Arrow spares the executors Python."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*entries)), fields.names), fields)
+
+
 def top(rows: DataFrame, by: Sequence[str], order: str, n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place``.
 

@@ -67,7 +67,7 @@ def winsorize_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_cap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tip cap from a coarse and from a fine sketch, with the exact number of tips above."""
+    """The tip cap within a coarse and a fine rank error, with the exact number of tips above."""
     trips = timed_trips(spark, data_dir)
     caps = approximate_caps(trips, "tip_amount", labels.TIP_CAP_QUANTILE, _RANK_ERRORS)
     return caps.withColumnRenamed("n_values", "n_tips")

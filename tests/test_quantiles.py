@@ -1,4 +1,4 @@
-"""Exact and sketched quantiles."""
+"""Exact and approximate quantiles."""
 
 import math
 from fractions import Fraction
@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stratafold.operators.quantiles import nearest_rank_quantile
+from stratafold.operators.quantiles import approximate_caps, nearest_rank_quantile
 from stratafold.plans.features import tip_cap_approx
 from stratafold.plans.inputs import timed_trips
 
@@ -31,7 +31,7 @@ def test_nearest_rank_quantile(spark, kind, share):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_sketched_tip_caps_keep_their_rank_errors(spark, request, folder):
+def test_approximate_tip_caps_keep_their_rank_errors(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     tips = timed_trips(spark, data_dir).select("tip_amount").toPandas().tip_amount.dropna()
     caps = {row.accuracy_level: row for row in tip_cap_approx(spark, data_dir).collect()}
@@ -43,6 +43,13 @@ def test_sketched_tip_caps_keep_their_rank_errors(spark, request, folder):
         assert (tips < cap).sum() <= (0.99 + error) * n_tips + 1
 
 
+def test_a_finer_cap_searches_on_where_the_coarse_one_stopped(spark):
+    values = np.r_[np.arange(900.0), 1000 + np.arange(60) * 1e-9, 2000 + np.arange(40)]
+    rows = spark.createDataFrame(pa.table({"amount": values}))
+    caps = approximate_caps(rows, "amount", Fraction(93, 100), {"fine": 0.001, "coarse": 0.1})
+    assert caps.collect() == [("coarse", 1000, values[959], 40), ("fine", 1000, values[929], 70)]
+
+
 def test_no_tips_have_no_cap(spark, empty_dir):
     caps = sorted(tip_cap_approx(spark, empty_dir).collect())
     assert caps == [("coarse", 0, None, 0), ("fine", 0, None, 0)]

@@ -2,9 +2,11 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
+from stratafold.cluster import run_together
 from stratafold.plans import catalog
 from stratafold.plans.runs import evaluation_report
 from stratafold.sources.versions import read_table
@@ -26,15 +28,16 @@ STATEMENTS = _statements()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, capsys, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = catalog.all_queries()[name](spark, data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, capsys, name):
+    def check(data_dir):
+        result = catalog.all_queries()[name](spark, data_dir)
+        result.explain()
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+    run_together(spark, [partial(check, folder) for folder in (small_dir, awkward_dir, empty_dir)])
+    plans = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE if operator in plans]
 
 
 @pytest.mark.parametrize(

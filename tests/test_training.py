@@ -144,8 +144,9 @@ def test_study_logs_a_run_that_passes_the_leak_audit(spark, awkward_dir, tmp_pat
     assert runs.fold_leak_audit(spark, str(tmp_path)).filter("is_clean").count() == 5
     report = read_report(spark, str(tmp_path))
     assert report["n_raw"] > report["n_clean"] >= report["n_sample"] > report["n_card"]
+    assert report["best_fold"] == runs.best_fold(spark, str(tmp_path)).first().fold
     tables = {folder.name for folder in tmp_path.iterdir()} - {"report"}
-    assert {"learning_curve", "importances", "fold_results", "roc_band", "summary"} < tables
+    assert {"learning_curve", "importances", "fold_metrics", "overfit_gap", "roc_band"} < tables
     for name in tables:
         assert not read_table(spark, f"{tmp_path}/{name}").isEmpty()
 
