@@ -82,6 +82,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`pin`, with a unique number for each row, as a short key to shuffle and sort by.
+
+    Numbers are given after the last shuffle and stored at once, so a retried task repeats none.
+    """
+    return pin(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def stage(rows: DataFrame, path: str) -> DataFrame:
     """Write a large intermediate to an unused ``path``, so later steps read only their columns."""
     rows.write.parquet(path)

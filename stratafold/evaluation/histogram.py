@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin
+from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin_numbered
 from stratafold.functions.syntax import double, names, over
 from stratafold.operators.summaries import aggregate
 
@@ -138,8 +138,7 @@ def score_histogram(
     keys = (*by, "_part_0")
     while True:
         counted = _count_cells(rows, by, keys).selectExpr("*", f"IF(low < high, {load}, 0) AS load")
-        # Numbered after the last shuffle and stored at once, so a retried task repeats no number.
-        cells = pin(counted.selectExpr("*", "monotonically_increasing_id() AS cell"))
+        cells = pin_numbered(counted, "cell")
         totals = cells.selectExpr("count(1)", "sum(n_pos + n_neg)", "max(load)", _N_INVALID)
         n_cells, n_rows, peak, n_invalid = totals.fillna(0).first()
         if n_invalid:

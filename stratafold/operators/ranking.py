@@ -17,7 +17,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafold.cluster import broadcast_if_small, fresh_folder, hot_size, parallelism, pin, stage
+from stratafold.cluster import (
+    broadcast_if_small,
+    fresh_folder,
+    hot_size,
+    parallelism,
+    pin_numbered,
+    stage,
+)
 from stratafold.functions.syntax import names, over
 from stratafold.operators.summaries import aggregate, count_rows
 
@@ -120,7 +127,7 @@ def _count_slices(rows: DataFrame, parent: Sequence[str], name: str, size: str)
 def _pinned_index(
     rows: DataFrame, order: RowOrder, keys: tuple[str, ...], slices: DataFrame
 ) -> SliceIndex:
-    pinned = pin(slices)
+    pinned = pin_numbered(slices, "_slice_id")
     n_slices, n_rows, largest = pinned.selectExpr("count(1)", "sum(_size)", "max(_size)").first()
     return SliceIndex(rows, order, keys, pinned, n_slices, n_rows or 0, largest or 0)
 
@@ -129,7 +136,7 @@ def _subdivided(
     index: SliceIndex, rows: DataFrame, name: str, wanted: Wanted, size: str = "count(1)"
 ) -> SliceIndex:
     """Index ``rows`` by one more key, which must follow the order inside each present slice."""
-    parents = index.slices.drop("_size").withColumnRenamed("_first", "_parent_first")
+    parents = index.slices.drop("_size", "_slice_id").withColumnRenamed("_first", "_parent_first")
     slices = (
         _count_slices(rows, index.keys, name, size)
         .join(broadcast_if_small(parents, index.n_slices), list(index.keys))
@@ -188,8 +195,9 @@ def _placed(index: SliceIndex, wanted: Wanted, rows_before: str) -> DataFrame:
     """The rows of the wanted slices with ``pos``. ``rows_before`` has a gap for the window."""
     slices = index.slices.filter(wanted("_first", "_first + _size")).drop("_size")
     in_order = f"{', '.join(names(index.order.columns))} ROWS UNBOUNDED PRECEDING"
+    window = over(["_slice_id"], in_order)
     return (
         index.rows.join(broadcast_if_small(slices, index.n_slices), list(index.keys))
-        .selectExpr("*", f"_first + {rows_before.format(over(index.keys, in_order))} AS pos")
-        .drop("_slice", "_narrow", "_piece", "_first")
+        .selectExpr("*", f"_first + {rows_before.format(window)} AS pos")
+        .drop("_slice", "_narrow", "_piece", "_slice_id", "_first")
     )
