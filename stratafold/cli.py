@@ -54,10 +54,11 @@ def parse_settings(query: catalog.Query, settings: Sequence[str]) -> dict[str, A
 
 
 def _list(_args: argparse.Namespace) -> None:
+    lines = []
     for topic in catalog.TOPICS:
-        print(f"\n{_headline(topic)}")
-        for name, query in catalog.queries_of(topic).items():
-            print(f"  {name:27}{_headline(query)}")
+        queries = catalog.queries_of(topic)
+        lines += [_headline(topic), *(f"  {name:27}{_headline(queries[name])}" for name in queries)]
+    print("\n".join(lines))
 
 
 def _run(args: argparse.Namespace) -> None:

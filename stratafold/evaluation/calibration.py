@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
+from stratafold.evaluation.histogram import FINE_CELLS, ScoreHistogram, score_histogram
 from stratafold.functions.syntax import names, over
 from stratafold.operators.summaries import aggregate
 
@@ -58,7 +58,7 @@ def approximate_reliability(
     A bin starts at a score within ``rank_error`` of its edge. What it holds is counted exactly.
     """
     load = f"IF({_holds_edge(bins)}, (n_pos + n_neg) / (n_positive + n_negative), 0)"
-    histogram = score_histogram(scores, by, load, max_load=rank_error, first_cells=8192)
+    histogram = score_histogram(scores, by, load, max_load=rank_error, first_cells=FINE_CELLS)
     return _fill_bins(histogram.cells, by, bins)
 
 

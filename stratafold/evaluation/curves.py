@@ -7,7 +7,7 @@ from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
-from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
+from stratafold.evaluation.histogram import FINE_CELLS, ScoreHistogram, score_histogram
 from stratafold.functions.numeric import ceil_div, ratio
 from stratafold.functions.syntax import double, names, over
 from stratafold.operators.summaries import aggregate, top
@@ -99,7 +99,8 @@ def estimated_areas(
         f"greatest({roc_room} / {double(roc_error)}, {pr_room} / {double(pr_error)}), 0)"
     )
     load = f"IF(sum({error}) {over(by)} > 1, {error} * count(1) {over(by)}, 0)"
-    return integrate(score_histogram(scores, by, load, max_load=1, first_cells=2048).cells, by)
+    histogram = score_histogram(scores, by, load, max_load=1, first_cells=FINE_CELLS)
+    return integrate(histogram.cells, by)
 
 
 def integrate(steps: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -20,6 +20,9 @@ from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin_nu
 from stratafold.functions.syntax import double, names, over
 from stratafold.operators.summaries import aggregate
 
+# A coarse start keeps the table of cells small. A fine one pays where few cells are opened.
+COARSE_CELLS, FINE_CELLS = 256, 4096
+
 # A crowded cell is cut into eight times as many parts as it is too large. While few cells are
 # crowded they share a budget of further parts, to separate a mass of ties from its neighbours.
 _HEADROOM = 8
@@ -133,7 +136,8 @@ def score_histogram(
     must be small enough for one task to sort. ``first_cells`` is the number of cells from 0 to 1
     to begin with. Scores may go on above 1, but must not be negative.
     """
-    first_cells = first_cells or min(max(2 * parallelism(scores.sparkSession), 256), _MAX_PARTS)
+    spark = scores.sparkSession
+    first_cells = first_cells or min(max(2 * parallelism(spark), COARSE_CELLS), FINE_CELLS)
     rows = scores.selectExpr(*names(by), "y", "p", f"floor(p * {first_cells}) AS _part_0")
     keys = (*by, "_part_0")
     while True:
@@ -143,7 +147,7 @@ def score_histogram(
         n_cells, n_rows, peak, n_invalid = totals.fillna(0).first()
         if n_invalid:
             raise ValueError("scores must be finite and not negative; filter them with usable()")
-        limit = max_load or hot_size(scores.sparkSession, n_rows)
+        limit = max_load or hot_size(spark, n_rows)
         if peak <= limit:
             return ScoreHistogram(tuple(by), cells.drop("load"), n_cells, rows, keys)
         part = f"_part_{len(keys) - len(by)}"

@@ -15,7 +15,7 @@ from stratafold.evaluation import (
     thresholds,
     variability,
 )
-from stratafold.evaluation.histogram import score_histogram
+from stratafold.evaluation.histogram import FINE_CELLS, score_histogram
 from stratafold.evaluation.importances import leading_features
 from stratafold.evaluation.scores import both_sides, usable
 from stratafold.operators.density import binned_density
@@ -86,7 +86,7 @@ def _write_fold_tables(
 
 
 def _write_pooled_curves(output: JobOutput, scores: DataFrame, by: Sequence[str]) -> None:
-    pooled = score_histogram(scores, by)
+    pooled = score_histogram(scores, by, first_cells=FINE_CELLS)
     output.write_all(
         gain_curve=curves.gain_curve(pooled), calibration_bins=calibration.reliability(pooled)
     )

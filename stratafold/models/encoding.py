@@ -22,7 +22,7 @@ MAX_LABELS = 1000
 
 @dataclass(frozen=True)
 class Features:
-    """A model's input columns: numbers, and text columns with a few labels each."""
+    """A model's input columns: numbers, and categories with a few labels each."""
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
@@ -40,7 +40,8 @@ class Features:
         """Give a slot to each label in ``rows``: most frequent first, then alphabetically."""
         found = []
         if self.categorical:
-            labels = rows.unpivot([], list(self.categorical), "feature", "label").dropna()
+            as_text = rows.selectExpr(*(f"string({n}) AS {n}" for n in names(self.categorical)))
+            labels = as_text.unpivot([], list(self.categorical), "feature", "label").dropna()
             counts = count_rows(labels, ["feature", "label"])
             found = counts.orderBy(counts["n_rows"].desc(), "label").take(MAX_LABELS + 1)
         if len(found) > MAX_LABELS:
@@ -63,7 +64,7 @@ class Encoding:
     def slots(self) -> dict[str, str]:
         """The SQL for each slot, under the name of its column or as ``column=label``."""
         return {name: f"double({quoted(name)})" for name in self.numeric} | {
-            f"{name}={label}": f"double({quoted(name)} <=> {text(label)})"
+            f"{name}={label}": f"double(string({quoted(name)}) <=> {text(label)})"
             for name, labels in self.labels.items()
             for label in labels
         }

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.evaluation import calibration, isotonic, platt
+from stratafold.evaluation.histogram import FINE_CELLS
 from stratafold.operators.density import binned_density
 from stratafold.plans.inputs import RUN, held_out_scores, run_histogram
 
 
 def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Each run's predicted probability beside the observed rate, in exact quantile bins."""
-    return calibration.reliability(run_histogram(spark, data_dir), bins)
+    return calibration.reliability(run_histogram(spark, data_dir, FINE_CELLS), bins)
 
 
 def calibration_bins_approx(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:

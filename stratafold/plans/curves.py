@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.evaluation import curves
-from stratafold.evaluation.histogram import score_histogram
+from stratafold.evaluation.histogram import FINE_CELLS, score_histogram
 from stratafold.functions.syntax import over
 from stratafold.plans.inputs import FOLD, RUN, fold_histogram, held_out_scores, run_histogram
 
@@ -27,7 +27,7 @@ def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_band(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Each run's mean ROC curve, with a band of one standard deviation across its folds."""
-    return curves.roc_band(fold_histogram(spark, data_dir), RUN, points)
+    return curves.roc_band(fold_histogram(spark, data_dir, FINE_CELLS), RUN, points)
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.evaluation import confusion, thresholds
 from stratafold.evaluation.confusion import confusion_counts
+from stratafold.evaluation.histogram import FINE_CELLS
 from stratafold.plans.inputs import FOLD, RUN, held_out_scores, run_histogram
 from stratafold.sources.tables import read_input
 
@@ -53,4 +54,4 @@ def min_recall_threshold(
     spark: SparkSession, data_dir: str, min_recall_pcts: Sequence[int] = (50, 80, 95)
 ) -> DataFrame:
     """Each run's most precise cut that still reaches a required recall."""
-    return thresholds.most_precise(run_histogram(spark, data_dir), min_recall_pcts)
+    return thresholds.most_precise(run_histogram(spark, data_dir, FINE_CELLS), min_recall_pcts)

@@ -48,11 +48,11 @@ def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_input(spark, data_dir, "test_scores"))
 
 
-def fold_histogram(spark: SparkSession, data_dir: str) -> ScoreHistogram:
+def fold_histogram(spark: SparkSession, data_dir: str, cells: int | None = None) -> ScoreHistogram:
     """The histogram of those predictions for each fold."""
-    return score_histogram(held_out_scores(spark, data_dir), FOLD)
+    return score_histogram(held_out_scores(spark, data_dir), FOLD, first_cells=cells)
 
 
-def run_histogram(spark: SparkSession, data_dir: str) -> ScoreHistogram:
+def run_histogram(spark: SparkSession, data_dir: str, cells: int | None = None) -> ScoreHistogram:
     """The histogram of those predictions for each run, with its folds pooled."""
-    return score_histogram(held_out_scores(spark, data_dir), RUN)
+    return score_histogram(held_out_scores(spark, data_dir), RUN, first_cells=cells)

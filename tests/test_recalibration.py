@@ -1,8 +1,12 @@
 """Platt scaling and isotonic regression against single-machine fits."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as search_settings
+from hypothesis import strategies as st
 
 from stratafold.evaluation import isotonic, platt, pooling
 from stratafold.evaluation.histogram import score_histogram
@@ -55,6 +59,16 @@ def test_steps_merged_over_several_levels_and_small_batches(hard_runs, settings)
     _assert_steps(isotonic.fit_steps(histogram, fan_in=8), hard_runs[1])
 
 
+@search_settings(deadline=None, database=None, derandomize=True)
+@given(classes=st.lists(st.integers(0, 1), min_size=1, max_size=60), batch_size=st.integers(1, 20))
+def test_pooling_in_batches_equals_the_stack_algorithm(classes, batch_size):
+    rows = pd.DataFrame({"y": classes, "p": np.linspace(0, 1, len(classes))})
+    blocks = pd.DataFrame({"part": 0, "low": rows.p, "high": rows.p, "n_rows": 1, "n_pos": rows.y})
+    pooled = pa.Table.from_batches(pooling.pool_parts(pa.table(blocks).to_batches(batch_size)))
+    found = pooled.to_pandas().drop(columns="part").itertuples(index=False)
+    assert list(found) == brute_force.isotonic_blocks(rows)
+
+
 def test_pooling_tells_apart_shares_that_are_equal_as_doubles():
     big = 10**17
     blocks = pa.record_batch(

@@ -177,7 +177,7 @@ def test_encoding_equals_that_of_spark_ml(spark, awkward_dir):
 
 def test_a_column_with_too_many_labels_is_refused(spark):
     with pytest.raises(ValueError, match="more than 1000 labels"):
-        Features((), ("name",)).learn(spark.range(1001).selectExpr("string(id) AS name"))
+        Features((), ("name",)).learn(spark.range(1001).toDF("name"))
 
 
 def test_the_label_cannot_be_a_feature():
