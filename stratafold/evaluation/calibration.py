@@ -6,14 +6,18 @@ Of a group's ``n`` scores in rising order, counted from 0, edge ``j`` lies at th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stratafold.evaluation.histogram import FINE_CELLS, ScoreHistogram, score_histogram
+from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
 from stratafold.functions.syntax import names, over
 from stratafold.operators.summaries import aggregate
 
+# How many times denser than an even spread the scores of a usual model get.
+_PEAK_DENSITY = 12
+
 # The places of a step's lowest and highest row, and of the group's highest.
 _FIRST_PLACE = "(n_positive + n_negative - tp - fp)"
 _LAST_PLACE = f"({_FIRST_PLACE} + n_pos + n_neg - 1)"
@@ -55,10 +59,13 @@ def approximate_reliability(
 ) -> DataFrame:
     """Bins made of whole histogram cells, so that no row is shuffled.
 
-    A bin starts at a score within ``rank_error`` of its edge. What it holds is counted exactly.
+    A bin starts within ``rank_error`` of the rows, plus one row, of its edge. What it holds is
+    counted exactly. Unless scores cluster narrowly, this takes a single pass.
     """
-    load = f"IF({_holds_edge(bins)}, (n_pos + n_neg) / (n_positive + n_negative), 0)"
-    histogram = score_histogram(scores, by, load, max_load=rank_error, first_cells=FINE_CELLS)
+    highest_edge = f"{_bin_at(_LAST_PLACE, bins)} * {_TOP_PLACE} / {bins}"
+    load = f"({highest_edge} - {_FIRST_PLACE} - 1) / (n_positive + n_negative)"
+    first_cells = math.ceil(_PEAK_DENSITY / rank_error)
+    histogram = score_histogram(scores, by, load, max_load=rank_error, first_cells=first_cells)
     return _fill_bins(histogram.cells, by, bins)
 
 

@@ -75,12 +75,13 @@ def gain_curve(histogram: ScoreHistogram) -> DataFrame:
     )
 
 
-def areas(histogram: ScoreHistogram) -> DataFrame:
+def areas(histogram: ScoreHistogram, keep: Sequence[str] = ()) -> DataFrame:
     """Per group the exact ``auc_roc``, trapezoid ``auc_pr`` and step-wise ``average_precision``.
 
-    All three are null if a class is absent.
+    All three are null if a class is absent. ``keep`` names totals of the group to pass on.
     """
-    return integrate(histogram.steps(opened="n_pos > 0 AND n_negative > 0"), histogram.by)
+    steps = histogram.steps(opened="n_pos > 0 AND n_negative > 0")
+    return integrate(steps, [*histogram.by, *keep])
 
 
 def estimated_areas(

@@ -129,20 +129,23 @@ def score_histogram(
     load: str = "n_pos + n_neg",
     max_load: float | None = None,
     first_cells: int | None = None,
+    flags: Sequence[str] = (),
 ) -> ScoreHistogram:
     """Count usable scores in cells, and cut those finer whose ``load`` exceeds ``max_load``.
 
     ``load`` is SQL over the columns of a cell. By default it is the number of rows, and a cell
     must be small enough for one task to sort. ``first_cells`` is the number of cells from 0 to 1
     to begin with. Scores may go on above 1, but must not be negative.
+
+    For each boolean column in ``flags``, cells also get ``n_<flag>``, its count in their group.
     """
     spark = scores.sparkSession
     first_cells = first_cells or min(max(2 * parallelism(spark), COARSE_CELLS), FINE_CELLS)
-    rows = scores.selectExpr(*names(by), "y", "p", f"floor(p * {first_cells}) AS _part_0")
+    rows = scores.selectExpr(*names(by), *flags, "y", "p", f"floor(p * {first_cells}) AS _part_0")
     keys = (*by, "_part_0")
     while True:
-        counted = _count_cells(rows, by, keys).selectExpr("*", f"IF(low < high, {load}, 0) AS load")
-        cells = pin_numbered(counted, "cell")
+        counted = _count_cells(rows, by, keys, flags)
+        cells = pin_numbered(counted.selectExpr("*", f"IF(low < high, {load}, 0) AS load"), "cell")
         totals = cells.selectExpr("count(1)", "sum(n_pos + n_neg)", "max(load)", _N_INVALID)
         n_cells, n_rows, peak, n_invalid = totals.fillna(0).first()
         if n_invalid:
@@ -154,7 +157,9 @@ def score_histogram(
         rows, keys = _cut_finer(rows, keys, cells, limit, part), (*keys, part)
 
 
-def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _count_cells(
+    rows: DataFrame, by: Sequence[str], keys: Sequence[str], flags: Sequence[str]
+) -> DataFrame:
     group, downwards = over(by), over(by, "high DESC ROWS UNBOUNDED PRECEDING")
     return aggregate(
         rows,
@@ -164,6 +169,7 @@ def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Dat
         "sum(y) AS n_pos",
         "sum(1 - y) AS n_neg",
         "sum(p) AS p_sum",
+        *(f"count_if({flag}) AS {flag}" for flag in flags),
     ).selectExpr(
         "*",
         f"row_number() {downwards} - 1 AS cell_no",
@@ -171,6 +177,7 @@ def _count_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Dat
         f"sum(n_neg) {downwards} AS fp",
         f"sum(n_pos) {group} AS n_positive",
         f"sum(n_neg) {group} AS n_negative",
+        *(f"sum({flag}) {group} AS n_{flag}" for flag in flags),
     )
 
 

@@ -51,8 +51,8 @@ def _write_fold_tables(
     scores, by_fold = usable(logged), [*by, "fold"]
 
     def write_curves() -> DataFrame:
-        folds = score_histogram(scores, by_fold)
-        points = output.write("roc_points", curves.curve_points(folds, by))
+        histogram = score_histogram(scores, by_fold)
+        points = output.write("roc_points", curves.curve_points(histogram, by))
         steps = points.filter("point > 0")
         return output.write_all(
             pr_points=curves.pr_curve(points, by_fold),
@@ -70,7 +70,8 @@ def _write_fold_tables(
         ],
     )
     areas = both_sides(test_areas, train_areas)
-    metrics = output.write("fold_metrics", variability.join_metrics(test_areas, counts, by_fold))
+    folds = test_areas.join(counts, by_fold)
+    metrics = output.write("fold_metrics", variability.select_metrics(folds, by_fold))
     spreads = variability.spread(metrics, by)
     return output.write_all(
         summary=variability.against_baseline(spreads, baselines, by),

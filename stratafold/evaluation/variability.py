@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stratafold.evaluation.confusion import confusion_counts
 from stratafold.evaluation.curves import areas
 from stratafold.evaluation.histogram import score_histogram
 from stratafold.functions.rates import rates
@@ -22,16 +21,25 @@ METRICS = (*AREA_METRICS, *DECISION_METRICS)
 PROFILE_METRICS = METRICS[:5]
 
 
-def join_metrics(group_areas: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The eight metrics of each group, from its areas and its confusion counts."""
-    return counts.join(group_areas, list(keys)).selectExpr(
-        *names(keys), "n_rows", *AREA_METRICS, *rates(DECISION_METRICS)
+def quality_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The eight metrics of each group of usable scores, such as a fold, in two passes."""
+    decided = scores.selectExpr("*", "yhat = 1 AND y = 1 AS hit", "yhat = 1 AND y = 0 AS alarm")
+    histogram = score_histogram(decided, keys, flags=["hit", "alarm"])
+    groups = areas(histogram, keep=["n_hit", "n_alarm"]).selectExpr(
+        "*",
+        "n_hit AS tp",
+        "n_alarm AS fp",
+        "n_positive - n_hit AS fn",
+        "n_negative - n_alarm AS tn",
     )
+    return select_metrics(groups, keys)
 
 
-def quality_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The eight metrics of each group of usable scores, such as a fold."""
-    return join_metrics(areas(score_histogram(scores, keys)), confusion_counts(scores, keys), keys)
+def select_metrics(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The eight metrics of groups whose areas and confusion counts are known."""
+    return groups.selectExpr(
+        *names(keys), "tp + tn + fp + fn AS n_rows", *AREA_METRICS, *rates(DECISION_METRICS)
+    )
 
 
 def by_metric(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
