@@ -1,30 +1,38 @@
 """Platt scaling: a sigmoid that turns scores into calibrated probabilities.
 
-All groups are fitted together by Newton's method with step halving (Lin, Lin and Weng, 2007).
-Each step is one pass that shuffles a few sums per group, and groups leave as they converge.
+A fit to each group's histogram comes very close. Newton's method with step halving (Lin, Lin and
+Weng, 2007) then finishes on the rows themselves, for all groups together. Each step is one pass
+that shuffles a few sums per group, and one or two are usually enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import broadcast_if_small, pin
-from stratafold.functions.syntax import names
+from stratafold.cluster import broadcast_if_small, fresh_folder, pin, stage
+from stratafold.evaluation import sigmoid
+from stratafold.evaluation.histogram import FINE_CELLS, score_histogram
+from stratafold.functions.syntax import names, over
 from stratafold.operators.layout import union_all
 from stratafold.operators.summaries import aggregate
 
+# Executors receive the helper with the task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sigmoid)
+
 _MAX_PASSES = 100
 
 # Newton's error squares with each step, so one this small leaves about 10^-12.
 _LAST_STEP = 1e-6
 
-# What stays the same for a group. The logit is a * x + b, where x = (p - centre) / span.
-_FACTS = ("n_rows", "centre", "span", "target_0", "target_1", "brier_before")
+# A group's fit is a row with these facts, the last accepted point (a, b) with its loss, and the
+# step to try next. The logit is a * x + b, where x = (p - centre) / span.
+_FACTS = ("n_rows", "centre", "span", "target_0", "target_1")
 
-# The last accepted point with its loss, and the step that the next pass tries from there.
-_SEARCH = ("a", "b", "loss", "step_a", "step_b")
+# Keeps the Hessian invertible where all scores are equal, and is too small to matter elsewhere.
+_RIDGE = 1e-100
 
 
 def fit_sigmoids(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,44 +41,54 @@ def fit_sigmoids(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     The fit is against Platt's smoothed targets, so it exists even where classes separate.
     """
     scores = scores.select(*by, "y", "p")
-    fits = pin(_first_guess(scores, by))
-    finished = []
-    for _ in range(_MAX_PASSES):
+    folder = fresh_folder(scores.sparkSession, "platt")
+    searching, finished = pin(_fit_histograms(scores, by)), []
+    n_searching = searching.count()
+    for number in range(_MAX_PASSES):
+        stepped = _newton_pass(scores, broadcast_if_small(searching, n_searching), by)
+        # A checkpoint would keep Spark's size estimate, whose digits double with every pass.
+        fits = stage(stepped, f"{folder}/pass-{number}")
         finished.append(fits.filter("converged"))
-        searching = fits.filter("NOT converged")
+        searching = fits.filter("NOT converged").select(*searching.columns)
         n_searching = searching.count()
         if not n_searching:
             return _in_score_units(union_all(finished), by)
-        fits = pin(_newton_pass(scores, broadcast_if_small(searching, n_searching), by))
     raise ArithmeticError(f"Platt scaling did not converge within {_MAX_PASSES} passes")
 
 
-def _first_guess(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The best flat fit, and the Newton step from there, which a linear regression gives."""
-    moments = aggregate(
-        scores,
-        by,
-        "count(1) AS n_rows",
-        "avg(p) AS centre",
-        "IF(min(p) < max(p), max(p) - min(p), double('inf')) AS span",
-        "1 / (sum(1 - y) + 2) AS target_0",
-        "(sum(y) + 1) / (sum(y) + 2) AS target_1",
-        "avg((p - y) * (p - y)) AS brier_before",
-        "avg(y) AS prevalence",
-        "IF(min(p) < max(p), regr_slope(y, p) * (max(p) - min(p)), 0) AS rise",
+def _fit_histograms(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    group = over(by)
+    cells = (
+        score_histogram(scores, by, first_cells=FINE_CELLS)
+        .cells.selectExpr(
+            "*",
+            "n_positive + n_negative AS n_rows",
+            f"sum(p_sum) {group} / (n_positive + n_negative) AS centre",
+            f"coalesce(nullif(max(high) {group} - min(low) {group}, 0), double('inf')) AS span",
+            "1 / (n_negative + 2) AS target_0",
+            "(n_positive + 1) / (n_positive + 2) AS target_1",
+        )
+        .selectExpr(
+            *names(by),
+            *_FACTS,
+            "(p_sum / (n_pos + n_neg) - centre) / span AS x",
+            "n_pos + n_neg AS n",
+            "n_pos * target_1 + n_neg * target_0 AS targets",
+        )
     )
-    return moments.selectExpr(
-        "*", "target_0 + (target_1 - target_0) * prevalence AS flat"
-    ).selectExpr(
-        *names(by),
-        *_FACTS,
-        "0D AS a",
-        "ln(flat / (1 - flat)) AS b",
-        "-flat * ln(flat) - (1 - flat) * ln(1 - flat) AS loss",
-        "coalesce(rise, 0) * (target_1 - target_0) / (flat * (1 - flat)) AS step_a",
-        "0D AS step_b",
-        "double(NULL) AS brier_after",
-        "false AS converged",
+    schema = cells.selectExpr("*", "0D AS a", "0D AS b").schema
+    return (
+        cells.groupBy(*by)
+        .applyInArrow(sigmoid.fit_cells, schema)
+        .selectExpr(
+            *names(by),
+            *_FACTS,
+            "a",
+            "b",
+            "double('inf') AS loss",
+            "0D AS step_a",
+            "0D AS step_b",
+        )
     )
 
 
@@ -91,10 +109,11 @@ def _newton_pass(scores: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataF
         "avg(log1p(odds) + IF(z > 0, 1 - target, -target) * z) AS new_loss",
         "sum((q - target) * x) AS grad_a",
         "sum(q - target) AS grad_b",
-        "sum(w * x * x) + 1E-100 AS hess_aa",
+        f"sum(w * x * x) + {_RIDGE} AS hess_aa",
         "sum(w * x) AS hess_ab",
-        "sum(w) + 1E-100 AS hess_bb",
-        "avg((q - y) * (q - y)) AS new_brier",
+        f"sum(w) + {_RIDGE} AS hess_bb",
+        "avg((p - y) * (p - y)) AS brier_before",
+        "avg((q - y) * (q - y)) AS brier_after",
     ).selectExpr("*", "hess_aa * hess_bb - hess_ab * hess_ab AS det")
     return (
         sums.join(fits, list(by))
@@ -107,7 +126,8 @@ def _newton_pass(scores: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataF
             "IF(accepted, new_loss, loss) AS loss",
             "IF(accepted, (hess_ab * grad_b - hess_bb * grad_a) / det, step_a / 2) AS step_a",
             "IF(accepted, (hess_ab * grad_a - hess_aa * grad_b) / det, step_b / 2) AS step_b",
-            "new_brier AS brier_after",
+            "brier_before",
+            "brier_after",
         )
         .selectExpr(
             "*", f"abs(step_a) + abs(step_b) < {_LAST_STEP} * (1 + abs(a) + abs(b)) AS converged"

@@ -29,6 +29,7 @@ class Features:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """All input columns."""
         return (*self.categorical, *self.numeric)
 
     @property

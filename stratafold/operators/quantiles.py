@@ -33,6 +33,7 @@ class _Cell:
     n_total: int = 0
 
     def is_within(self, rank_error: float) -> bool:
+        """Whether ``high`` is at most this share of all values away from the wanted rank."""
         return self.low == self.high or self.n <= rank_error * self.n_total
 
 

@@ -20,6 +20,7 @@ class Rule:
 
     @property
     def broken(self) -> str:
+        """SQL for whether a row fails the rule; never null."""
         return f"({self.condition}) IS NOT TRUE"
 
 

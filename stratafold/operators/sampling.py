@@ -65,6 +65,7 @@ class SampleDesign:
 
     @property
     def nominal_size(self) -> int:
+        """The size of the sample from a very large population, before any floors."""
         return math.ceil(self.size.n0) if isinstance(self.size, Precision) else self.size
 
     def target(self, population: str) -> str:

@@ -53,6 +53,13 @@ def test_sigmoids_of_clustered_separable_and_one_class_runs(hard_runs):
     _assert_sigmoids(platt.fit_sigmoids(hard_runs[0], RUN), hard_runs[1])
 
 
+def test_sigmoid_too_steep_for_the_histogram(spark):
+    """The classes separate inside one cell, so Newton's method needs over a dozen passes."""
+    p = 0.3 + np.linspace(0, 1e-5, 20_000)
+    rows = pd.DataFrame({"run_id": 1, "y": (p > p[7000]).astype(int), "p": p})
+    _assert_sigmoids(platt.fit_sigmoids(spark.createDataFrame(pa.table(rows)), RUN), {1: rows})
+
+
 def test_steps_merged_over_several_levels_and_small_batches(hard_runs, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "333"})
     histogram = score_histogram(hard_runs[0], RUN, first_cells=64)
