@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from stratafold.functions.numeric import is_finite
 from stratafold.functions.syntax import names, quoted, text
-from stratafold.operators.summaries import count_rows, summary_rows
+from stratafold.operators.summaries import aggregate, summary_rows
 
 # Each label takes a slot in every vector, so columns with more than this need another encoding.
 MAX_LABELS = 1000
@@ -37,13 +37,18 @@ class Features:
         """SQL for whether a row has all numbers. Other rows never reach the model."""
         return _all_finite(self.numeric)
 
-    def learn(self, rows: DataFrame) -> Encoding:
-        """Give a slot to each label in ``rows``: most frequent first, then alphabetically."""
+    def learn(self, rows: DataFrame, weight: str = "1") -> Encoding:
+        """Give a slot to each label in ``rows``: most frequent first, then alphabetically.
+
+        ``weight`` is SQL for how many rows a row stands for.
+        """
         found = []
         if self.categorical:
-            as_text = rows.selectExpr(*(f"string({n}) AS {n}" for n in names(self.categorical)))
-            labels = as_text.unpivot([], list(self.categorical), "feature", "label").dropna()
-            counts = count_rows(labels, ["feature", "label"])
+            as_text = (f"string({name}) AS {name}" for name in names(self.categorical))
+            labels = rows.selectExpr(*as_text, f"{weight} AS _weight").unpivot(
+                "_weight", list(self.categorical), "feature", "label"
+            )
+            counts = aggregate(labels.dropna(), ["feature", "label"], "sum(_weight) AS n_rows")
             found = counts.orderBy(counts["n_rows"].desc(), "label").take(MAX_LABELS + 1)
         if len(found) > MAX_LABELS:
             raise ValueError(f"{self.categorical} hold more than {MAX_LABELS} labels")

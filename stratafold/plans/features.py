@@ -6,9 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafold.cluster import pin
 from stratafold.models.encoding import skipped_by_class
 from stratafold.operators.quantiles import approximate_caps
 from stratafold.operators.sampling import SampleDesign
+from stratafold.operators.summaries import aggregate
 from stratafold.plans.inputs import card_population, timed_trips
 from stratafold.plans.steps import prepare_labelled_sample, store_modelling_table
 from stratafold.sources.job_output import job_output
@@ -81,9 +83,11 @@ def class_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card trip's model input. Logs what each slot holds and how many trips are skipped."""
     trips = card_population(spark, data_dir).rows
-    encoding = TIP_FEATURES.learn(trips)
+    skipped = f"count_if(NOT ({TIP_FEATURES.is_complete})) AS n_skipped"
+    counts = pin(aggregate(trips, TIP_FEATURES.categorical, "count(1) AS n_rows", skipped))
+    encoding = TIP_FEATURES.learn(counts, weight="n_rows")
     log.info("slots: %s", list(encoding.slots))
-    log.info("rows skipped: %d", trips.filter(f"NOT ({TIP_FEATURES.is_complete})").count())
+    log.info("rows skipped: %d", counts.selectExpr("sum(n_skipped)").first()[0] or 0)
     return encoding.apply(trips).select(PICKUP, "high_tip", "features")
 
 
