@@ -22,6 +22,7 @@ from stratafold.sources.month_store import MonthStore
 from stratafold.sources.tables import read_input
 from stratafold.streaming import jobs
 from stratafold.streaming.feed import Feed
+from stratafold.trips import inventory
 from stratafold.trips.quality import STUDY_YEAR
 
 
@@ -74,12 +75,14 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    ingest_monthly_files(_session(), args.folders, args.output, args.year, args.months)
+    stored = ingest_monthly_files(_session(), args.folders, args.output, args.year, args.months)
+    inventory.by_delivery(stored).orderBy("source", "file_month").show(100)
 
 
 def _load(args: argparse.Namespace) -> None:
-    spark = _session()
-    MonthStore(spark, args.store).load(all_raw_trips(spark, args.data), args.months, args.load_id)
+    store = MonthStore(_session(), args.store)
+    store.load(all_raw_trips(store.spark, args.data), args.months, args.load_id)
+    inventory.by_load(store.read()).orderBy("file_month").show()
 
 
 def _train(args: argparse.Namespace) -> None:

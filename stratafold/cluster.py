@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,17 +62,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/stratafold/{purpose}-{uuid.uuid4().hex}"
+    return filesystem.unused_path(shared_folder(spark), f"stratafold-{purpose}")
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A fresh folder for intermediate tables, removed again when the block ends."""
-    folder = fresh_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        filesystem.remove(spark, folder)
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new shared folder for intermediate tables, removed again when the block ends."""
+    return filesystem.temporary_folder(spark, shared_folder(spark), f"stratafold-{purpose}")
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -70,6 +70,7 @@ def approximate_reliability(
 
 
 def _bin_at(place: str, bins: int) -> str:
+    """The bin of the row at ``place``. A group's only row is in the last: ``least`` skips null."""
     return f"int(least({bins} * {place} DIV nullif({_TOP_PLACE}, 0), {bins - 1}))"
 
 

@@ -1,4 +1,5 @@
 """DataFrame operators that know nothing about taxis.
 
-Operators name their grouping columns in ``by``. Those columns must not hold nulls.
+Operators name their grouping columns in ``by``. Those columns must not hold nulls. Names that start
+with an underscore are theirs to use, as are those of the columns that they add.
 """

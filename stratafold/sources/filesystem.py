@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -44,7 +48,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this run made."""
+def unused_path(parent: str, prefix: str) -> str:
+    """A path inside ``parent`` that nothing else has."""
+    return f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` and remove it when the block ends.
+
+    This is the only place where the library removes anything.
+    """
+    folder = unused_path(parent, prefix)
     system, location = _resolve(spark, folder)
-    system.delete(location, True)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

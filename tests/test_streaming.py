@@ -16,6 +16,7 @@ from stratafold.sources.tables import read_input
 from stratafold.sources.versions import read_table
 from stratafold.streaming import jobs
 from stratafold.streaming.feed import Feed
+from stratafold.trips import inventory
 from stratafold.trips.columns import PICKUP, TRIP_IDENTITY
 from stratafold.trips.tip_model import TIP_FOREST
 from tests.compare import assert_same_rows
@@ -55,6 +56,8 @@ def replay(awkward_dir, tmp_path):
 def test_silver_ingest(spark, awkward_dir, replay):
     stored = spark.read.parquet(replay("trips", partial(jobs.start_silver_ingest, spark)))
     assert_same_rows(stored.toPandas(), clean_trips(spark, awkward_dir).toPandas())
+    late = inventory.by_arrival(stored).filter("pickup_month < file_month")
+    assert late.collect() == [(8, 5, 1, 15.0, 2.5)]
 
 
 def test_daily_strata(spark, awkward_dir, replay):
