@@ -5,6 +5,7 @@ Both store each row exactly once, whenever a job stops and starts again.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from stratafold.sources import versions
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Feed:
         needs few partitions however large the cluster is.
         """
         writer = self._writer(totals).outputMode("update")
-        with _shuffle_partitions(totals.sparkSession, state_partitions):
+        with _ONE_START_AT_A_TIME, _shuffle_partitions(totals.sparkSession, state_partitions):
             return writer.foreachBatch(lambda changed, _: upsert(changed, keys, table)).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:

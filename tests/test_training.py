@@ -20,7 +20,7 @@ from stratafold.sources.job_output import read_report
 from stratafold.sources.versions import read_table
 from stratafold.trips.columns import TRIP_IDENTITY
 from stratafold.trips.tip_model import TIP_FEATURES, TIP_FOREST
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.compare import assert_same_rows
 
 # For the jobs whose bookkeeping is under test, and not the forest.
@@ -130,6 +130,21 @@ def test_nested_validation_tests_the_depth_that_won_inside(spark, awkward_dir):
     assert_same_rows(outer[["fold", "n_rows", "auc_roc"]], plain[["fold", "n_rows", "auc_roc"]])
 
 
+def test_forward_validation_sees_a_change_in_tipping(spark, tmp_path):
+    trips = made_up.ordinary_trips(1200, seed=5)
+    for trip in trips:
+        if trip["file_month"] >= 10:
+            trip["tip_amount"] = 0.35 * trip["fare_amount"] - trip["tip_amount"]
+    tables = made_up.awkward_tables() | {"trips": made_up.table("trips", trips)}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    periods = sorted(training.forward_validation(spark, data_dir, forest=QUICK_FOREST).collect())
+
+    months = pd.Series(trip["file_month"] for trip in trips if trip["payment_type"] == 1)
+    sizes = [(m, months.between(m, m + 2).sum(), (months < m).sum()) for m in (4, 7, 10)]
+    assert [(row.test_from, row.n_test, row.n_train) for row in periods] == sizes
+    assert periods[1].auc_roc > 0.7 and periods[2].auc_roc < 0.3
+
+
 def test_study_logs_a_run_that_passes_the_leak_audit(spark, awkward_dir, tmp_path):
     summary = training.tip_model_study(spark, awkward_dir, str(tmp_path), QUICK_FOREST).toPandas()
     auc = summary.set_index("metric").loc["auc_roc"]
