@@ -101,7 +101,8 @@ card AS (
 
 CARD_TRIPS = f"{STRATIFIED_TRIPS}, {labelled('stratified')}"
 
-IS_USABLE = "y IN (0, 1) AND yhat IN (0, 1) AND p BETWEEN 0 AND 1"
+# DuckDB skips a range test that Parquet's statistics seem to settle, and those overlook NaN.
+IS_USABLE = "y IN (0, 1) AND yhat IN (0, 1) AND isfinite(p) AND p BETWEEN 0 AND 1"
 
 USED = f"used AS (SELECT * FROM test_scores WHERE {IS_USABLE})"
 

@@ -28,14 +28,19 @@ STATEMENTS = _statements()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def folders(tiny_dir, small_dir, awkward_dir, empty_dir):
+    return [tiny_dir, small_dir, awkward_dir, empty_dir]
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, capsys, name):
+def test_query_matches_its_statement(spark, folders, capsys, name):
     def check(data_dir):
         result = catalog.all_queries()[name](spark, data_dir)
         result.explain()
         assert_matches_sql(result, data_dir, STATEMENTS[name])
 
-    run_together(spark, [partial(check, folder) for folder in (small_dir, awkward_dir, empty_dir)])
+    run_together(spark, [partial(check, folder) for folder in folders])
     plans = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE if operator in plans]
 
