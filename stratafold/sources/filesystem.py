@@ -28,16 +28,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Create a small text file. Fails if the path is taken."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme spelled out, so that it means the same outside Spark."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if the path is taken."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small text file. Fails if the path is taken."""
+    write_bytes(spark, path, content.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)
