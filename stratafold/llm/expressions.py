@@ -17,6 +17,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def before(values: Column, index: Column) -> Column:
+    """The integer before an index of an array, or 0 before the first."""
+    return F.coalesce(F.get(values, index - 1), F.lit(0))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A to Z in lower case and all other characters unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.llm.expressions import doubles, let
+from stratafold.llm.expressions import before, doubles, let
 from stratafold.llm.frames import bounded_sample
 
 # The characters of keys and identifiers. State 0 is the start, and any other character.
@@ -114,8 +114,5 @@ def _steps(token: Column) -> Column:
     """Each character of a string as one number for its own state and the state before it."""
     states = F.transform(F.split(token, ""), lambda char: F.position(char, F.lit(ALPHABET)))
     return let(
-        states,
-        lambda known: F.transform(
-            known, lambda state, i: F.coalesce(F.get(known, i - 1), F.lit(0)) * _STATES + state
-        ),
+        states, lambda known: F.transform(known, lambda own, i: before(known, i) * _STATES + own)
     )

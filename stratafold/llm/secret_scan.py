@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.llm.expressions import let, running
+from stratafold.llm.expressions import before, let, running
 from stratafold.llm.frames import Carried, with_fields
 from stratafold.llm.markov import RandomnessModel
 
@@ -46,13 +46,15 @@ class SecretScanner:
     """Finds the ``patterns``, and strings that ``model`` takes for random.
 
     Such a string has at least ``min_length`` characters of a key's alphabet, and the log of its
-    likelihood ratio is at least ``min_log_ratio``.
+    likelihood ratio is at least ``min_log_ratio``. Rulers and placeholders such as ``xxxx`` fit
+    neither chain, so ``min_distinct`` of the characters must also differ.
     """
 
     model: RandomnessModel
     patterns: tuple[SecretPattern, ...] = PATTERNS
     min_length: int = 20
     min_log_ratio: float = 12.0
+    min_distinct: int = 6
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add ``secrets``, a list of ``kind``, ``start`` and ``end`` that is empty for a null text.
@@ -79,7 +81,9 @@ class SecretScanner:
         candidate = f"(?<!{key_char})({key_char}{{{self.min_length},}}={{0,2}})"
 
         def is_random(token: Column) -> Column:
-            return self.model.log_likelihood_ratio(F.rtrim(token, F.lit("="))) >= self.min_log_ratio
+            log_ratio = self.model.log_likelihood_ratio(F.rtrim(token, F.lit("=")))
+            n_distinct = F.size(F.array_distinct(F.split(token, "")))
+            return (log_ratio >= self.min_log_ratio) & (n_distinct >= self.min_distinct)
 
         def matches(rank: int, pattern: SecretPattern) -> Column:
             return _located(
@@ -87,13 +91,13 @@ class SecretScanner:
             )
 
         def without_covered(found: Column) -> Column:
-            def is_new(reach: Column) -> Column:
-                return F.filter(
-                    found,
-                    lambda s, i: (s["kind"] != RANDOM) | (i == 0) | (s["end"] > F.get(reach, i - 1)),
-                )
+            def is_new(secret: Column, reach_before: Column) -> Column:
+                return (secret["kind"] != RANDOM) | (secret["end"] > reach_before)
 
-            return let(_reach(found), is_new)
+            return let(
+                _reach(found),
+                lambda reach: F.filter(found, lambda s, i: is_new(s, before(reach, i))),
+            )
 
         known = (matches(rank, pattern) for rank, pattern in enumerate(self.patterns))
         random = _located(text, candidate, RANDOM, len(self.patterns), is_random)
@@ -144,7 +148,7 @@ def _masked(text: Column, secrets: Column, placeholder: str) -> Column:
             return F.decode(marked, "UTF-32")
 
         def lead_in(secret: Column, i: Column) -> Column:
-            done = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            done = before(reach, i)
             opens = (i == 0) | (secret["start"] > done)
             return F.when(opens, F.concat(part(done, secret["start"]), F.lit(placeholder)))
 
