@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from stratafold.evaluation.scores import both_sides
 from stratafold.functions.syntax import names, over
+from stratafold.operators.joins import join_groups
 from stratafold.operators.summaries import aggregate
 
 
@@ -31,8 +32,7 @@ def partition_check(test_scores: DataFrame, runs: DataFrame, by: Sequence[str])
     )
     counts = ["n_rows", "n_examples", "n_folds_seen", "n_shared"]
     return (
-        runs.select(*by, "num_folds")
-        .join(seen, list(by), "full")
+        join_groups(runs.select(*by, "num_folds"), seen, by, "full")
         .fillna(0, counts)
         .selectExpr(
             *names(by),

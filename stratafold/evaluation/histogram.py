@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin_numbered
 from stratafold.functions.syntax import double, names, over
+from stratafold.operators.joins import join_groups
 from stratafold.operators.summaries import aggregate
 
 # A coarse start keeps the table of cells small. A fine one pays where few cells are opened.
@@ -48,7 +49,7 @@ class ScoreHistogram:
     whose scores add up to ``p_sum``. ``tp`` and ``fp`` count the group's positives and negatives
     from the top down to ``low``, ``n_positive`` and ``n_negative`` all of them. ``cell`` is a
     unique number, and ``cell_no`` counts a group's cells from the top, from 0. The columns
-    ``keys`` join the ``rows`` to their cells.
+    ``keys`` join the ``rows`` to their cells, and a row counts ``weight`` times.
     """
 
     by: tuple[str, ...]
@@ -56,6 +57,7 @@ class ScoreHistogram:
     n_cells: int
     rows: DataFrame
     keys: tuple[str, ...]
+    weight: str | None
 
     def annotate(self, *columns: str) -> ScoreHistogram:
         """Add columns to the cells. Steps inherit them from their cell."""
@@ -69,10 +71,8 @@ class ScoreHistogram:
     def distinct_scores(self, cells: DataFrame) -> DataFrame:
         """``n_pos`` and ``n_neg`` at each ``p`` of some cells, with each ``cell`` in one task."""
         numbers = broadcast_if_small(cells.select(*self.keys, "cell"), self.n_cells)
-        rows = self.rows.join(numbers, list(self.keys)).selectExpr("cell", "p", "y")
-        return aggregate(
-            rows.repartition("cell"), ["cell", "p"], "sum(y) AS n_pos", "sum(1 - y) AS n_neg"
-        )
+        rows = join_groups(self.rows, numbers, self.keys).select("cell", *_values(self.weight))
+        return aggregate(rows.repartition("cell"), ["cell", "p"], *_class_counts(self.weight))
 
     def steps(self, opened: str = "true") -> DataFrame:
         """The cells, with those that meet ``opened`` replaced by a row for each distinct score.
@@ -130,6 +130,7 @@ def score_histogram(
     max_load: float | None = None,
     first_cells: int | None = None,
     flags: Sequence[str] = (),
+    weight: str | None = None,
 ) -> ScoreHistogram:
     """Count usable scores in cells, and cut those finer whose ``load`` exceeds ``max_load``.
 
@@ -138,13 +139,15 @@ def score_histogram(
     to begin with. Scores may go on above 1, but must not be negative.
 
     For each boolean column in ``flags``, cells also get ``n_<flag>``, its count in their group.
+    ``weight`` names a column with the number of rows that each one stands for.
     """
     spark = scores.sparkSession
     first_cells = first_cells or min(max(2 * parallelism(spark), COARSE_CELLS), FINE_CELLS)
-    rows = scores.selectExpr(*names(by), *flags, "y", "p", f"floor(p * {first_cells}) AS _part_0")
+    first_part = f"floor(p * {first_cells}) AS _part_0"
+    rows = scores.selectExpr(*names(by), *flags, *_values(weight), first_part)
     keys = (*by, "_part_0")
     while True:
-        counted = _count_cells(rows, by, keys, flags)
+        counted = _count_cells(rows, by, keys, flags, weight)
         cells = pin_numbered(counted.selectExpr("*", f"IF(low < high, {load}, 0) AS load"), "cell")
         totals = cells.selectExpr("count(1)", "sum(n_pos + n_neg)", "max(load)", _N_INVALID)
         n_cells, n_rows, peak, n_invalid = totals.fillna(0).first()
@@ -152,13 +155,25 @@ def score_histogram(
             raise ValueError("scores must be finite and not negative; filter them with usable()")
         limit = max_load or hot_size(spark, n_rows)
         if peak <= limit:
-            return ScoreHistogram(tuple(by), cells.drop("load"), n_cells, rows, keys)
+            return ScoreHistogram(tuple(by), cells.drop("load"), n_cells, rows, keys, weight)
         part = f"_part_{len(keys) - len(by)}"
         rows, keys = _cut_finer(rows, keys, cells, limit, part), (*keys, part)
 
 
+def _values(weight: str | None) -> list[str]:
+    return ["y", "p", weight] if weight else ["y", "p"]
+
+
+def _class_counts(weight: str | None) -> list[str]:
+    return [f"sum(y * {weight or 1}) AS n_pos", f"sum((1 - y) * {weight or 1}) AS n_neg"]
+
+
 def _count_cells(
-    rows: DataFrame, by: Sequence[str], keys: Sequence[str], flags: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    keys: Sequence[str],
+    flags: Sequence[str],
+    weight: str | None,
 ) -> DataFrame:
     group, downwards = over(by), over(by, "high DESC ROWS UNBOUNDED PRECEDING")
     return aggregate(
@@ -166,10 +181,9 @@ def _count_cells(
         keys,
         "min(p) AS low",
         "max(p) AS high",
-        "sum(y) AS n_pos",
-        "sum(1 - y) AS n_neg",
-        "sum(p) AS p_sum",
-        *(f"count_if({flag}) AS {flag}" for flag in flags),
+        *_class_counts(weight),
+        f"sum(p * {weight or 1}) AS p_sum",
+        *(f"sum(IF({flag}, {weight or 1}, 0)) AS {flag}" for flag in flags),
     ).selectExpr(
         "*",
         f"row_number() {downwards} - 1 AS cell_no",
@@ -190,6 +204,6 @@ def _cut_finer(
     needed = f"ceil({_HEADROOM} * load / {double(max_load)})"
     parts = f"least(greatest({needed}, {_SPARE_PARTS // n_crowded}), {_MAX_PARTS})"
     cuts = crowded.selectExpr(*names(keys), "low", "high", f"{parts} AS parts")
-    return rows.join(broadcast_if_small(cuts, n_crowded), list(keys), "left").selectExpr(
+    return join_groups(rows, broadcast_if_small(cuts, n_crowded), keys, "left").selectExpr(
         *names(rows.columns), f"coalesce({_PART}, 0) AS {name}"
     )

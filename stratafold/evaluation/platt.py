@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import broadcast_if_small, fresh_folder, pin, stage
+from stratafold.cluster import broadcast_if_small, pin, scratch_folder, stage
 from stratafold.evaluation import sigmoid
 from stratafold.evaluation.histogram import FINE_CELLS, score_histogram
 from stratafold.functions.syntax import names, over
+from stratafold.operators.joins import join_groups
 from stratafold.operators.layout import union_all
 from stratafold.operators.summaries import aggregate
 
@@ -40,8 +41,11 @@ def fit_sigmoids(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The fit is against Platt's smoothed targets, so it exists even where classes separate.
     """
-    scores = scores.select(*by, "y", "p")
-    folder = fresh_folder(scores.sparkSession, "platt")
+    with scratch_folder(scores.sparkSession, "platt") as scratch:
+        return pin(_in_score_units(_converged_fits(scores.select(*by, "y", "p"), by, scratch), by))
+
+
+def _converged_fits(scores: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
     searching, finished = pin(_fit_histograms(scores, by)), []
     n_searching = searching.count()
     for number in range(_MAX_PASSES):
@@ -52,7 +56,7 @@ def fit_sigmoids(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         searching = fits.filter("NOT converged").select(*searching.columns)
         n_searching = searching.count()
         if not n_searching:
-            return _in_score_units(union_all(finished), by)
+            return union_all(finished)
     raise ArithmeticError(f"Platt scaling did not converge within {_MAX_PASSES} passes")
 
 
@@ -95,7 +99,7 @@ def _fit_histograms(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def _newton_pass(scores: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Try each group's step: accept it and find the next, or halve it if the loss went up."""
     tried = (
-        scores.join(fits, list(by))
+        join_groups(scores, fits, by)
         .selectExpr("*", "(p - centre) / span AS x", "IF(y = 1, target_1, target_0) AS target")
         .selectExpr("*", "(a + step_a) * x + (b + step_b) AS z")
         .selectExpr("*", "exp(-abs(z)) AS odds")
@@ -116,7 +120,7 @@ def _newton_pass(scores: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataF
         "avg((q - y) * (q - y)) AS brier_after",
     ).selectExpr("*", "hess_aa * hess_bb - hess_ab * hess_ab AS det")
     return (
-        sums.join(fits, list(by))
+        join_groups(sums, fits, by)
         .selectExpr("*", "det > 0 AND new_loss <= loss * (1 + 1E-9) AS accepted")
         .selectExpr(
             *names(by),

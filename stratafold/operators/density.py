@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from stratafold.cluster import lookup
 from stratafold.functions.numeric import is_finite
 from stratafold.functions.syntax import double, names, over, quoted
+from stratafold.operators.joins import join_groups
 from stratafold.operators.summaries import aggregate
 
 # Values closer than a fortieth of the bandwidth are merged at their mean, and a kernel is cut off
@@ -18,23 +19,22 @@ _KERNEL_REACH = 10
 
 
 def binned_density(
-    rows: DataFrame, by: Sequence[str], column: str, points: int = 200, margin: int = 3
+    rows: DataFrame,
+    by: Sequence[str],
+    column: str,
+    points: int = 200,
+    margin: int = 3,
+    weight: str = "1",
 ) -> DataFrame:
     """Each group's density, from ``margin`` bandwidths below its values to as many above.
 
     Kernels are summed over a histogram, so groups may be of any size. Those with a single
-    distinct value have no density and are left out.
+    distinct value have no density and are left out. ``weight`` is SQL for how many rows a row
+    stands for.
     """
-    values = _values(rows, by, column)
+    values = _values(rows, by, column, weight)
     grids = lookup(
-        aggregate(
-            values,
-            by,
-            "count(1) AS n_rows",
-            f"{_bandwidth()} AS bandwidth",
-            "min(value) AS low",
-            "max(value) AS high",
-        )
+        _extents(values, by)
         .filter("low < high AND bandwidth > 0")
         .selectExpr(
             *names(by),
@@ -46,12 +46,12 @@ def binned_density(
     )
     # From here on, positions count in bandwidths from the origin of the grid.
     cells = aggregate(
-        values.join(grids, list(by))
-        .selectExpr(*names(by), "pitch / bandwidth AS step", "(value - origin) / bandwidth AS z")
+        join_groups(values, grids, by)
+        .selectExpr("*", "pitch / bandwidth AS step", "(value - origin) / bandwidth AS z")
         .selectExpr("*", f"floor(z * {_CELLS_PER_BANDWIDTH}) AS cell"),
         [*by, "step", "cell"],
-        "count(1) AS n",
-        "avg(z) AS z",
+        "sum(_weight) AS n",
+        "sum(_weight * z) / sum(_weight) AS z",
     )
     in_reach = (
         f"sequence(int(greatest(floor((z - {_KERNEL_REACH}) / step), 0)), "
@@ -62,17 +62,14 @@ def binned_density(
         [*by, "i"],
         f"sum(n * {_kernel('i * step - z')}) AS mass",
     )
-    return (
-        grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS i")
-        .join(mass, [*by, "i"], "left")
-        .selectExpr(
-            *names(by),
-            "i",
-            "n_rows",
-            "bandwidth",
-            "origin + i * pitch AS x",
-            "coalesce(mass, 0) / (n_rows * bandwidth) AS density",
-        )
+    places = grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS i")
+    return join_groups(places, mass, [*by, "i"], "left").selectExpr(
+        *names(by),
+        "i",
+        "n_rows",
+        "bandwidth",
+        "origin + i * pitch AS x",
+        "coalesce(mass, 0) / (n_rows * bandwidth) AS density",
     )
 
 
@@ -90,7 +87,7 @@ def exact_density(
             "*",
             f"min(value) {group} AS low",
             f"max(value) {group} AS high",
-            f"{_bandwidth(group)} AS bandwidth",
+            _bandwidth(f"stddev_samp(value) {group}", f"count(1) {group}"),
         )
         .filter(f"high - low > {double(min_span)}")
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS i")
@@ -100,13 +97,33 @@ def exact_density(
     return aggregate(kernels, [*by, "i", "x"], f"avg({height}) AS density")
 
 
-def _values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    values = rows.selectExpr(*names(by), f"double({quoted(column)}) AS value")
-    return values.filter(is_finite("value"))
+def _values(rows: DataFrame, by: Sequence[str], column: str, weight: str = "1") -> DataFrame:
+    value = f"double({quoted(column)}) AS value"
+    return rows.selectExpr(*names(by), value, f"{weight} AS _weight").filter(is_finite("value"))
 
 
-def _bandwidth(window: str = "") -> str:
-    return f"stddev_samp(value) {window} * pow(count(1) {window}, -0.2D)"
+def _extents(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's size, bandwidth and range.
+
+    Spark's variance is exact for values that lie close together, but takes no weights. So it is
+    computed for each weight, and these parts are then merged.
+    """
+    parts = aggregate(
+        values,
+        [*by, "_weight"],
+        "sum(_weight) AS n",
+        "avg(value) AS mean",
+        "var_pop(value) AS variance",
+        "min(value) AS low",
+        "max(value) AS high",
+    ).selectExpr("*", f"mean - sum(n * mean) {over(by)} / sum(n) {over(by)} AS shift")
+    deviation = "sqrt(try_divide(sum(n * (variance + shift * shift)), sum(n) - 1))"
+    extents = ("sum(n) AS n_rows", "min(low) AS low", "max(high) AS high")
+    return aggregate(parts, by, *extents, _bandwidth(deviation, "sum(n)"))
+
+
+def _bandwidth(deviation: str, n_rows: str) -> str:
+    return f"{deviation} * pow({n_rows}, -0.2D) AS bandwidth"
 
 
 def _kernel(distance: str) -> str:

@@ -17,15 +17,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafold.cluster import (
-    broadcast_if_small,
-    fresh_folder,
-    hot_size,
-    parallelism,
-    pin_numbered,
-    stage,
-)
+from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin, pin_numbered
 from stratafold.functions.syntax import names, over
+from stratafold.operators.joins import join_groups
 from stratafold.operators.summaries import aggregate, count_rows
 
 # The first cut aims at more slices per group than this, even on a small cluster.
@@ -111,10 +105,10 @@ def number_rows(
     hot_keys = broadcast_if_small(index.slices.filter(is_hot).select(*index.keys), n_hot)
     calm = replace(
         index,
-        rows=index.rows.join(hot_keys, list(index.keys), "left_anti"),
+        rows=join_groups(index.rows, hot_keys, index.keys, "left_anti"),
         slices=index.slices.filter(~is_hot),
     )
-    hot = replace(index, rows=index.rows.join(hot_keys, list(index.keys), "left_semi"))
+    hot = replace(index, rows=join_groups(index.rows, hot_keys, index.keys, "left_semi"))
     return _numbered(calm, wanted).unionByName(_numbered_hot(hot, n_tasks=2 * n_hot, wanted=wanted))
 
 
@@ -137,9 +131,9 @@ def _subdivided(
 ) -> SliceIndex:
     """Index ``rows`` by one more key, which must follow the order inside each present slice."""
     parents = index.slices.drop("_size", "_slice_id").withColumnRenamed("_first", "_parent_first")
+    counted = _count_slices(rows, index.keys, name, size)
     slices = (
-        _count_slices(rows, index.keys, name, size)
-        .join(broadcast_if_small(parents, index.n_slices), list(index.keys))
+        join_groups(counted, broadcast_if_small(parents, index.n_slices), index.keys)
         .withColumn("_first", F.expr("_parent_first + _first"))
         .drop("_parent_first")
         .filter(wanted("_first", "_first + _size"))
@@ -172,8 +166,7 @@ def _numbered_hot(index: SliceIndex, n_tasks: int, wanted: Wanted) -> DataFrame:
         .repartitionByRange(n_tasks, *full_order)
         .withColumn("_piece", F.spark_partition_id())
     )
-    stored = stage(pieces, fresh_folder(pieces.sparkSession, "hot-slices"))
-    index = _subdivided(index, stored, "_piece", wanted, size="sum(_copies)")
+    index = _subdivided(index, pin(pieces), "_piece", wanted, size="sum(_copies)")
     placed = _placed(index, wanted, "sum(_copies) {} - _copies")
 
     # Copies are made again in two steps, with a shuffle between that spreads them over the tasks.
@@ -197,7 +190,7 @@ def _placed(index: SliceIndex, wanted: Wanted, rows_before: str) -> DataFrame:
     in_order = f"{', '.join(names(index.order.columns))} ROWS UNBOUNDED PRECEDING"
     window = over(["_slice_id"], in_order)
     return (
-        index.rows.join(broadcast_if_small(slices, index.n_slices), list(index.keys))
+        join_groups(index.rows, broadcast_if_small(slices, index.n_slices), index.keys)
         .selectExpr("*", f"_first + {rows_before.format(window)} AS pos")
         .drop("_slice", "_narrow", "_piece", "_slice_id", "_first")
     )
