@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratafold.evaluation.histogram import FINE_CELLS, ScoreHistogram, score_histogram
 from stratafold.functions.numeric import ceil_div, ratio
@@ -75,13 +76,17 @@ def gain_curve(histogram: ScoreHistogram) -> DataFrame:
     )
 
 
-def areas(histogram: ScoreHistogram, keep: Sequence[str] = ()) -> DataFrame:
+def areas(histogram: ScoreHistogram, keep: Sequence[str] = (), with_pr: str = "true") -> DataFrame:
     """Per group the exact ``auc_roc``, trapezoid ``auc_pr`` and step-wise ``average_precision``.
 
-    All three are null if a class is absent. ``keep`` names totals of the group to pass on.
+    All three are null if a class is absent. ``keep`` names totals of the group to pass on. Groups
+    that fail the condition ``with_pr`` get the ROC area only, which opens no cell of one class.
     """
-    steps = histogram.steps(opened="n_pos > 0 AND n_negative > 0")
-    return integrate(steps, [*histogram.by, *keep])
+    steps = histogram.steps(opened=f"n_pos > 0 AND IF({with_pr}, n_negative, n_neg) > 0")
+    pr_areas = ("auc_pr", "average_precision")
+    return integrate(steps, [*histogram.by, *keep]).withColumns(
+        {name: F.expr(f"IF({with_pr}, {name}, NULL)") for name in pr_areas}
+    )
 
 
 def estimated_areas(

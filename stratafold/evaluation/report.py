@@ -1,8 +1,14 @@
-"""Every table behind the evaluation charts, written in one job that shares its passes."""
+"""Every table behind the evaluation charts, written in one job that shares its passes.
+
+The held-out scores are read three times. One pass tallies their decisions. Two more sort each fold
+into the points of its curve, which hold the class counts of every distinct score. All tables follow
+from the tally and the stored points.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +23,11 @@ from stratafold.evaluation import (
 )
 from stratafold.evaluation.histogram import FINE_CELLS, score_histogram
 from stratafold.evaluation.importances import leading_features
-from stratafold.evaluation.scores import both_sides, usable
+from stratafold.evaluation.scores import IS_USABLE, both_sides, usable
+from stratafold.functions.syntax import names
 from stratafold.operators.density import binned_density
+from stratafold.operators.joins import join_groups
+from stratafold.operators.summaries import count_rows
 from stratafold.sources.job_output import JobOutput
 
 
@@ -30,47 +39,56 @@ def write_report(
     by: Sequence[str],
 ) -> DataFrame:
     """Store the chart tables of each run, and return the stored summary against the baseline."""
-    scores = usable(test_scores)
-    summary, *_ = run_together(
+    by_fold = [*by, "fold"]
+
+    def write_points() -> DataFrame:
+        histogram = score_histogram(usable(test_scores), by_fold)
+        return output.write("roc_points", curves.curve_points(histogram, by))
+
+    def training_areas() -> DataFrame:
+        return pin(curves.areas(score_histogram(usable(train_scores), by_fold), with_pr="false"))
+
+    points, tally, train_areas, _ = run_together(
         output.spark,
         [
-            lambda: _write_fold_tables(output, test_scores, usable(train_scores), by),
-            lambda: _write_pooled_curves(output, scores, by),
-            lambda: _write_decisions(output, scores, by),
-            lambda: output.write("score_density", binned_density(scores, [*by, "y"], "p")),
+            write_points,
+            lambda: _write_decisions(output, test_scores, by),
+            training_areas,
             lambda: output.write("importance_stability", leading_features(importances, by)),
         ],
     )
+    classes = "stack(2, 1, n_pos, 0, n_neg) AS (y, n)"
+    counted = points.selectExpr(*names(by), "threshold AS p", classes).filter("n > 0")
+    density = partial(binned_density, counted, [*by, "y"], "p", weight="n")
+    summary, *_ = run_together(
+        output.spark,
+        [
+            lambda: _write_fold_tables(output, points, tally, train_areas, by),
+            lambda: _write_pooled_curves(output, counted, by),
+            lambda: output.write("score_density", density()),
+            lambda: output.write("pr_points", curves.pr_curve(points, by_fold)),
+            lambda: output.write("roc_band", curves.band_of_steps(points, by)),
+        ],
+    )
     return summary
 
 
 def _write_fold_tables(
-    output: JobOutput, logged: DataFrame, train_scores: DataFrame, by: Sequence[str]
+    output: JobOutput,
+    points: DataFrame,
+    tally: DataFrame,
+    train_areas: DataFrame,
+    by: Sequence[str],
 ) -> DataFrame:
-    """Sort each fold's scores once, and derive all that compares the folds from those points."""
-    scores, by_fold = usable(logged), [*by, "fold"]
-
-    def write_curves() -> DataFrame:
-        histogram = score_histogram(scores, by_fold)
-        points = output.write("roc_points", curves.curve_points(histogram, by))
-        steps = points.filter("point > 0")
-        return output.write_all(
-            pr_points=curves.pr_curve(points, by_fold),
-            roc_band=curves.band_of_steps(steps, by),
-            areas=curves.integrate(steps, by_fold),
-        )["areas"]
-
-    test_areas, train_areas, counts, baselines = run_together(
-        output.spark,
-        [
-            write_curves,
-            lambda: pin(curves.areas(score_histogram(train_scores, by_fold))),
-            lambda: pin(confusion.confusion_counts(scores, by_fold)),
-            lambda: output.write("baselines", confusion.baselines(logged, by)),
-        ],
-    )
+    """Store all that compares the folds, and return the summary."""
+    by_fold = [*by, "fold"]
+    test_areas, baselines = output.write_all(
+        areas=curves.integrate(points.filter("point > 0"), by_fold),
+        baselines=confusion.baselines(tally, by, weight="n"),
+    ).values()
+    counts = confusion.confusion_counts(usable(tally), by_fold, weight="n")
     areas = both_sides(test_areas, train_areas)
-    folds = test_areas.join(counts, by_fold)
+    folds = join_groups(test_areas, counts, by_fold)
     metrics = output.write("fold_metrics", variability.select_metrics(folds, by_fold))
     spreads = variability.spread(metrics, by)
     return output.write_all(
@@ -86,18 +104,29 @@ def _write_fold_tables(
     )["summary"]
 
 
-def _write_pooled_curves(output: JobOutput, scores: DataFrame, by: Sequence[str]) -> None:
-    pooled = score_histogram(scores, by, first_cells=FINE_CELLS)
+def _write_pooled_curves(output: JobOutput, counted: DataFrame, by: Sequence[str]) -> None:
+    pooled = score_histogram(counted, by, first_cells=FINE_CELLS, weight="n")
     output.write_all(
         gain_curve=curves.gain_curve(pooled), calibration_bins=calibration.reliability(pooled)
     )
 
 
-def _write_decisions(output: JobOutput, scores: DataFrame, by: Sequence[str]) -> None:
-    counts = pin(confusion.confusion_counts(scores, by))
-    swept = output.write("threshold_sweep", thresholds.sweep(scores, by))
+def _write_decisions(output: JobOutput, logged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Store the tables about decisions, and return the tally behind them.
+
+    It has a count ``n`` per fold, class, decision and step of the threshold grid, and one with
+    nulls for the rows that cannot be evaluated.
+    """
+    outcome = {"y": "y", "yhat": "yhat", "p": thresholds.SCORE_ON_GRID}
+    outcomes = logged.selectExpr(
+        *names(by), "fold", *(f"IF({IS_USABLE}, {sql}, NULL) AS {c}" for c, sql in outcome.items())
+    )
+    tally = pin(count_rows(outcomes, outcomes.columns, "n"))
+    counts = confusion.confusion_counts(usable(tally), by, weight="n")
+    swept = output.write("threshold_sweep", thresholds.sweep(usable(tally), by, weight="n"))
     output.write_all(
         confusion_matrix=confusion.confusion_matrix(counts, by),
         per_class_metrics=confusion.per_class_metrics(counts, by),
         best_threshold=thresholds.best_f1(swept, by),
     )
+    return tally

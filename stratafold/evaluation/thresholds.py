@@ -18,19 +18,26 @@ FIRST_STEP, LAST_STEP = 2, 38
 
 _IS_DEFAULT = "threshold = 0.5D"
 
+# The highest step that a score reaches. It is found by comparing with the nearest one, because
+# floor(p * 40) misplaces scores just below a threshold.
+_NEAREST_STEP = f"int(p * {GRID_STEPS} + 0.5D)"
+_REACHED_STEP = f"({_NEAREST_STEP} - int({_NEAREST_STEP} / {GRID_STEPS} > p))"
 
-def sweep(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+# A score rounded down to the grid, which every threshold treats like the score itself.
+SCORE_ON_GRID = f"{_REACHED_STEP} / {GRID_STEPS}"
+
+
+def sweep(scores: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
     """Confusion counts, precision, recall, F1 and MCC at every threshold of the grid.
 
-    Rows are counted once, under the highest threshold they reach. That is found by comparing with
-    the nearest one, because ``floor(p * 40)`` misplaces scores just below a threshold.
+    Rows are counted once, under the highest threshold they reach. ``weight`` is SQL for how many
+    rows a row stands for.
     """
-    nearest = f"int(p * {GRID_STEPS} + 0.5D)"
     reached = aggregate(
-        scores.selectExpr("*", f"{nearest} - int({nearest} / {GRID_STEPS} > p) AS reached"),
+        scores.selectExpr("*", f"{_REACHED_STEP} AS reached"),
         [*by, "reached"],
-        "sum(y) AS n_pos",
-        "sum(1 - y) AS n_neg",
+        f"sum(y * {weight}) AS n_pos",
+        f"sum((1 - y) * {weight}) AS n_neg",
     )
     return aggregate(
         reached.selectExpr("*", f"explode(sequence({FIRST_STEP}, {LAST_STEP})) AS i"),

@@ -12,6 +12,7 @@ from stratafold.functions.rates import rates
 from stratafold.functions.student import t_critical
 from stratafold.functions.syntax import names, over, text
 from stratafold.operators.density import exact_density
+from stratafold.operators.joins import join_groups
 from stratafold.operators.summaries import aggregate, summary_rows
 
 AREA_METRICS = ("auc_roc", "auc_pr")
@@ -75,8 +76,13 @@ def spread(metrics: DataFrame, by: Sequence[str], confidence: float = 0.95) -> D
 
 
 def against_baseline(spreads: DataFrame, baselines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``n_scored``, ``prevalence`` and, for both areas and accuracy, the gain over guessing."""
-    return spreads.join(baselines, list(by)).selectExpr(
+    """Add ``n_scored``, ``prevalence`` and, for both areas and accuracy, the gain over guessing.
+
+    Every run gets a row for each metric, with nulls where no fold has a value for it.
+    """
+    listed = ", ".join(map(text, METRICS))
+    expected = baselines.selectExpr("*", f"explode(array({listed})) AS metric")
+    return join_groups(expected, spreads, [*by, "metric"], "left").selectExpr(
         *names(spreads.columns),
         "n_rows AS n_scored",
         "prevalence",

@@ -36,7 +36,7 @@ def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = held_out_scores(spark, data_dir).selectExpr(
         *RUN, "y", "p", "stack(2, false, fold, true, 0) AS (pooled, fold)"
     )
-    areas = curves.areas(score_histogram(scores, [*FOLD, "pooled"]))
+    areas = curves.areas(score_histogram(scores, [*FOLD, "pooled"]), with_pr="false")
     return (
         areas.selectExpr("*", f"max(IF(pooled, auc_roc, NULL)) {over(RUN)} AS pooled_auc_roc")
         .filter("NOT pooled")

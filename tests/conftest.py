@@ -28,19 +28,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _generated("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +84,20 @@ def hard_runs(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("runs") / "scores.parquet"
     rows.to_parquet(path)
     return spark.read.parquet(str(path)), dict(list(rows.groupby("run_id")))
+
+
+@pytest.fixture
+def metered(spark):
+    """A function that gives a table a meter, which tells how many times it has been read."""
+
+    def attach(rows):
+        n_rows, seen = rows.count(), spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), lambda: seen.value / n_rows
+
+    return attach

@@ -7,10 +7,14 @@ from functools import partial
 import pytest
 
 from stratafold.cluster import run_together
+from stratafold.evaluation.report import write_report
 from stratafold.plans import catalog
+from stratafold.plans.calibration import score_density
 from stratafold.plans.runs import evaluation_report
+from stratafold.sources.job_output import JobOutput
+from stratafold.sources.tables import read_input
 from stratafold.sources.versions import read_table
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
 def _statements() -> dict[str, str]:
@@ -60,3 +64,12 @@ def test_report_stores_what_the_single_queries_return(spark, awkward_dir, tmp_pa
         columns = run_sql(awkward_dir, STATEMENTS[name]).column_names
         stored = read_table(spark, f"{tmp_path}/{name}").select(*columns)
         assert_matches_sql(stored, awkward_dir, STATEMENTS[name])
+    density = read_table(spark, f"{tmp_path}/score_density")
+    assert_same_rows(density.toPandas(), score_density(spark, awkward_dir).toPandas())
+
+
+def test_report_reads_the_held_out_scores_three_times(spark, tiny_dir, tmp_path, metered):
+    held_out, passes = metered(read_input(spark, tiny_dir, "test_scores"))
+    others = (read_input(spark, tiny_dir, name) for name in ("train_scores", "importances"))
+    write_report(JobOutput(spark, str(tmp_path)), held_out, *others, by=["run_id"])
+    assert passes() == 3
