@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafold.evaluation import audits, curves, generalisation, variability
+from stratafold.evaluation import audits, comparison, curves, generalisation, variability
 from stratafold.evaluation.histogram import ScoreHistogram, score_histogram
 from stratafold.evaluation.importances import leading_features
 from stratafold.evaluation.report import write_report
@@ -22,7 +22,9 @@ def evaluation_report(
     with job_output(spark, "evaluation-report", output_dir) as output:
         importances = read_input(spark, data_dir, "importances")
         summary = write_report(output, *_logged_scores(spark, data_dir), importances, RUN)
-    return summary.select(*RUN, "metric", "mean", "std", "cv_pct", "vs_baseline")
+    return summary.dropna(subset="mean").select(
+        *RUN, "metric", "mean", "std", "cv_pct", "vs_baseline"
+    )
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +64,21 @@ def auc_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's AUC on its training rows beside that on its held-out rows."""
-    return generalisation.train_test_gaps(curves.areas(_both_sides(spark, data_dir)), RUN)
+    areas = curves.areas(_both_sides(spark, data_dir), with_pr="false")
+    return generalisation.train_test_gaps(areas, RUN)
 
 
 def best_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best-generalising fold: a high AUC-PR with a small train-test gap."""
     trained = _both_sides(spark, data_dir).only_groups(f"bool_or(NOT held_out) {over(FOLD)}")
-    return generalisation.best_fold(curves.areas(trained), RUN)
+    return generalisation.best_fold(curves.areas(trained, with_pr="held_out"), RUN)
+
+
+def run_comparison(
+    spark: SparkSession, data_dir: str, table: str = "paired_scores", alpha: float = 0.05
+) -> DataFrame:
+    """Whether one run decides or ranks better than another, on the examples that both scored."""
+    return comparison.compare_runs(usable(read_input(spark, data_dir, table)), alpha)
 
 
 def importance_stability(spark: SparkSession, data_dir: str, n_features: int = 12) -> DataFrame:

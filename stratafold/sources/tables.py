@@ -69,6 +69,7 @@ SCHEMAS = {
     "model_runs": _schema(run_id=LongType(), model_kind=StringType(), num_folds=IntegerType()),
     "test_scores": SCORE_SCHEMA,
     "train_scores": SCORE_SCHEMA,
+    "paired_scores": SCORE_SCHEMA,
     "importances": _schema(
         run_id=LongType(), fold=IntegerType(), feature=StringType(), importance=DoubleType()
     ),
