@@ -23,15 +23,31 @@ def pool_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def pool(blocks: pa.RecordBatch) -> pa.RecordBatch:
-    """Merge neighbours of the same ``part`` until their share of positives rises strictly."""
+    """Merge neighbours of the same ``part`` until their share of positives rises strictly.
+
+    Whole falling runs are merged at once for as long as that shrinks the list by a quarter. A
+    stack then finishes, so the time is linear even where each merge only causes the next.
+    """
     part, low, high, n_rows, n_pos = (column.to_numpy() for column in blocks.columns)
     # Shares are compared by cross-multiplying, in Python's integers where 64 bits may not do.
     exact = np.int64 if n_rows.sum() < 2**31 else object
     while True:
         rows, positives = n_rows.astype(exact, copy=False), n_pos.astype(exact, copy=False)
         apart = (part[:-1] != part[1:]) | (positives[:-1] * rows[1:] < positives[1:] * rows[:-1])
-        if apart.all():
-            return pa.record_batch([part, low, high, n_rows, n_pos], schema=blocks.schema)
+        if 4 * np.count_nonzero(apart) >= 3 * len(apart):
+            break
         starts, ends = np.flatnonzero(np.r_[True, apart]), np.r_[apart, True]
         part, low, high = part[starts], low[starts], high[ends]
         n_rows, n_pos = np.add.reduceat(n_rows, starts), np.add.reduceat(n_pos, starts)
+    remaining = zip(*(column.tolist() for column in (part, low, high, n_rows, n_pos)))
+    return pa.record_batch(list(zip(*_stacked(remaining))), schema=blocks.schema)
+
+
+def _stacked(blocks: Iterator[tuple]) -> list[tuple]:
+    stack: list[tuple] = []
+    for part, low, high, n_rows, n_pos in blocks:
+        while stack and stack[-1][0] == part and stack[-1][4] * n_rows >= n_pos * stack[-1][3]:
+            _, low, _, more_rows, more_pos = stack.pop()
+            n_rows, n_pos = n_rows + more_rows, n_pos + more_pos
+        stack.append((part, low, high, n_rows, n_pos))
+    return stack

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.evaluation import calibration, isotonic, platt
+from stratafold.evaluation.cross_calibration import calibrate_across_folds, decision_gain
 from stratafold.evaluation.histogram import FINE_CELLS
 from stratafold.operators.density import binned_density
 from stratafold.plans.inputs import RUN, held_out_scores, run_histogram
+from stratafold.sources.job_output import job_output
 
 
 def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
@@ -33,3 +35,16 @@ def platt_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rising step function that best maps each run's scores to observed positive rates."""
     return isotonic.fit_steps(run_histogram(spark, data_dir))
+
+
+def calibrated_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cost_fp: int = 5,
+    cost_fn: int = 1,
+) -> DataFrame:
+    """Store calibrated probabilities and cost-based decisions, with their gain on unseen folds."""
+    with job_output(spark, "calibrated-decisions", output_dir) as output:
+        decided = calibrate_across_folds(held_out_scores(spark, data_dir), RUN, cost_fp, cost_fn)
+        return decision_gain(output.write("decisions", decided), RUN, cost_fp, cost_fn)

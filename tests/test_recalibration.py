@@ -1,5 +1,7 @@
 """Platt scaling and isotonic regression against single-machine fits."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,9 +12,14 @@ from hypothesis import strategies as st
 
 from stratafold.evaluation import isotonic, platt, pooling
 from stratafold.evaluation.histogram import score_histogram
-from stratafold.plans.calibration import isotonic_recalibration, platt_recalibration
+from stratafold.plans.calibration import (
+    calibrated_decisions,
+    isotonic_recalibration,
+    platt_recalibration,
+)
 from stratafold.plans.inputs import held_out_scores
 from tests import brute_force
+from tests.compare import assert_same_rows
 
 RUN = ["run_id"]
 
@@ -88,3 +95,30 @@ def test_pooling_tells_apart_shares_that_are_equal_as_doubles():
         }
     )
     assert pooling.pool(blocks)["n_rows"].to_pylist() == [2 * big, 6 * big]
+
+
+def test_pooling_stays_fast_when_one_block_swallows_a_rising_run():
+    n = 60_000
+    p, n_rows, n_pos = np.arange(n + 1.0), np.r_[np.full(n, n), n**3], np.r_[np.arange(n) + 1, 0]
+    blocks = pd.DataFrame({"part": 0, "low": p, "high": p, "n_rows": n_rows, "n_pos": n_pos})
+    started = time.process_time()
+    assert len(pooling.pool(pa.record_batch(blocks))) == 1
+    assert time.process_time() - started < 3
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir", "empty_dir"])
+def test_each_fold_is_decided_by_a_fit_to_the_others(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    scores, expected = held_out_scores(spark, data_dir).toPandas(), []
+    for (run, fold), rows in scores.groupby(["run_id", "fold"]):
+        others = scores[(scores.run_id == run) & (scores.fold != fold)]
+        if len(others):
+            lows, _, sizes, positives = map(np.array, zip(*brute_force.isotonic_blocks(others)))
+            block = np.maximum(np.searchsorted(lows, rows.p, "right") - 1, 0)
+            q, decision = positives[block] / sizes[block], 4 * positives[block] >= 3 * sizes[block]
+            briers = [((guess - rows.y) ** 2).mean() for guess in (rows.p, q)]
+            errors = [(sum(made > rows.y), sum(made < rows.y)) for made in (rows.yhat, decision)]
+            costs = [3 * fp + fn for fp, fn in errors]
+            expected.append((run, fold, len(rows), *briers, *errors[1], *costs))
+    found = calibrated_decisions(spark, data_dir, cost_fp=3).toPandas()
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
