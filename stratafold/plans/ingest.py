@@ -12,6 +12,7 @@ from stratafold.plans.inputs import all_raw_trips
 from stratafold.sources.deliveries import find_deliveries, read_deliveries
 from stratafold.sources.job_output import job_output
 from stratafold.sources.tables import TRIP_SCHEMA, read_input, read_trip_tables
+from stratafold.sources.zone_lookup import read_zones
 from stratafold.trips.columns import PICKUP
 from stratafold.trips.quality import STUDY_YEAR
 
@@ -41,6 +42,14 @@ def ingest_monthly_files(
     return stored
 
 
+def import_zones(
+    spark: SparkSession, csv_path: str, airport_ids: Collection[int], output_dir: str | None = None
+) -> DataFrame:
+    """Store a zone lookup CSV, with the given airports marked, as the table ``zones``."""
+    with job_output(spark, "zone-import", output_dir) as output:
+        return output.write("zones", read_zones(spark, csv_path, airport_ids))
+
+
 def canonical_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every trip table in one schema, with null in place of non-finite numbers."""
     return blank_non_finite(all_raw_trips(spark, data_dir))

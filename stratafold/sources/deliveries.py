@@ -46,8 +46,10 @@ def find_deliveries(
             for match in matches
             if match and int(match["year"]) == year
         ]
-        found = [delivery for delivery in of_year if months is None or delivery.month in months]
-        if found:
+        if of_year:
+            found = [delivery for delivery in of_year if months is None or delivery.month in months]
+            if not found:
+                raise FileNotFoundError(f"no trip files of months {sorted(months)} in {folder}")
             return found
     raise FileNotFoundError(f"no trip files of {year} in any of {list(folders)}")
 

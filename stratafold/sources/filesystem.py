@@ -59,6 +59,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Put a finished file or folder in its place. Fails if that is taken."""
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def unused_path(parent: str, prefix: str) -> str:
     """A path inside ``parent`` that nothing else has."""
     return f"{parent}/{prefix}-{uuid.uuid4().hex}"

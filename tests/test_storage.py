@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stratafold.plans.ingest import canonical_trips, ingest_monthly_files
+from stratafold.plans.ingest import canonical_trips, import_zones, ingest_monthly_files
 from stratafold.plans.quality import silver_layer
 from stratafold.sources import versions
 from stratafold.sources.job_output import read_report
@@ -50,6 +50,40 @@ def test_ingest_of_chosen_months(spark, folders):
         ingest_monthly_files(spark, folders, months=[9])
 
 
+def test_chosen_months_do_not_lead_to_a_later_folder(spark, folders):
+    with pytest.raises(FileNotFoundError, match=r"months \[4\] in .*inbox"):
+        ingest_monthly_files(spark, folders, months=[4])
+
+
+def test_zones_keep_their_text_and_gain_their_airports(spark, tmp_path):
+    lines = ["zone,Extra,LOCATIONID,Borough", '" A, ""b""\nü ",x,4,N/A', ',x,7,""', "C:\\,x,9,NULL"]
+    (tmp_path / "lookup.csv").write_text("\n".join(lines), encoding="utf-8-sig")
+    import_zones(spark, f"{tmp_path}/lookup.csv", [9, 1, 9], str(tmp_path))
+    assert sorted(read_input(spark, str(tmp_path), "zones").collect()) == [
+        (1, None, None, True),
+        (4, ' A, "b"\nü ', "N/A", False),
+        (7, None, None, False),
+        (9, "C:\\", "NULL", True),
+    ]
+
+
+@pytest.mark.parametrize("second_id", ["", "1.5", "x", "01"])
+def test_a_bad_zone_id_is_refused(spark, tmp_path, second_id):
+    (tmp_path / "lookup.csv").write_text(f"LocationID,Borough,Zone\n1,a,b\n{second_id},c,d\n")
+    with pytest.raises(ValueError, match="a zone id"):
+        import_zones(spark, f"{tmp_path}/lookup.csv", [])
+
+
+def test_a_month_that_was_asked_for_too_early_is_loaded_later(spark, awkward_dir, tmp_path):
+    trips, store = read_input(spark, awkward_dir, "trips"), MonthStore(spark, str(tmp_path))
+    assert store.load(trips.filter("file_month = 1"), [1, 2], load_id=1) == [1]
+    files = sorted(tmp_path.rglob("*"))
+    assert store.load(trips.filter("file_month = 1"), [1, 2], load_id=2) == []
+    assert sorted(tmp_path.rglob("*")) == files
+    assert store.load(trips, [1, 2], load_id=3) == [2]
+    assert store.read().count() == trips.filter("file_month <= 2").count()
+
+
 def test_a_failed_load_resumes_without_loss_or_doubling(spark, awkward_dir, tmp_path):
     trips = read_input(spark, awkward_dir, "trips")
     store = MonthStore(spark, str(tmp_path))
@@ -57,10 +91,10 @@ def test_a_failed_load_resumes_without_loss_or_doubling(spark, awkward_dir, tmp_
     assert store.load(trips, [2, 1, 2], load_id=1) == [1, 2]
 
     class LosesItsMachine(MonthStore):
-        def write_month(self, rows, month):
+        def write_month(self, rows, month, path):
             if month < 4:
-                return super().write_month(rows, month)
-            super().write_month(rows.filter("payment_type = 1"), month)
+                return super().write_month(rows, month, path)
+            super().write_month(rows.filter("payment_type = 1"), month, path)
             raise ConnectionError
 
     with pytest.raises(ConnectionError):
@@ -69,6 +103,8 @@ def test_a_failed_load_resumes_without_loss_or_doubling(spark, awkward_dir, tmp_
 
     assert store.load(trips, range(1, 13), load_id=3) == list(range(4, 13))
     files = sorted(tmp_path.rglob("*"))
+    on_disk = sum(pq.read_metadata(file).num_rows for file in files if file.suffix == ".parquet")
+    assert on_disk == trips.count()
     assert store.load(trips, range(1, 13), load_id=4) == []
     assert sorted(tmp_path.rglob("*")) == files
     loads = "CASE WHEN file_month < 3 THEN 1 WHEN file_month = 3 THEN 2 ELSE 3 END AS loaded_by"
