@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, load deliveries, train, or start a stream."""
+"""The command line: list the queries, run one, load trips or zones, train, or start a stream."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from stratafold.models.forest import FittedForest
+from stratafold.models.learner import FittedModel
 from stratafold.plans import catalog
-from stratafold.plans.ingest import ingest_monthly_files
+from stratafold.plans.ingest import import_zones, ingest_monthly_files
 from stratafold.plans.inputs import all_raw_trips
 from stratafold.plans.training import train_tip_model
 from stratafold.sources import versions
@@ -79,6 +79,10 @@ def _ingest(args: argparse.Namespace) -> None:
     inventory.by_delivery(stored).orderBy("source", "file_month").show(100)
 
 
+def _zones(args: argparse.Namespace) -> None:
+    import_zones(_session(), args.csv, args.airports, args.output).orderBy("locationid").show()
+
+
 def _load(args: argparse.Namespace) -> None:
     store = MonthStore(_session(), args.store)
     store.load(all_raw_trips(store.spark, args.data), args.months, args.load_id)
@@ -95,7 +99,7 @@ def _stream(args: argparse.Namespace) -> None:
     if "data" in args:
         needs["zones"] = read_input(spark, args.data, "zones")
     if "model" in args:
-        needs["model"] = FittedForest.load(spark, args.model)
+        needs["model"] = FittedModel.load(spark, args.model)
     feed = Feed(args.inbox, args.checkpoint, args.files_per_batch, args.interval)
     args.start(spark, feed, args.table, **needs).awaitTermination()
 
@@ -132,6 +136,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--months", type=int, nargs="+")
     ingest.set_defaults(command=_ingest)
 
+    zones = commands.add_parser("zones", help="store a zone lookup CSV as the zone table")
+    zones.add_argument("csv", help="file with the columns LocationID, Borough and Zone")
+    zones.add_argument("--airports", type=int, nargs="+", default=[], help="ids of airport zones")
+    zones.add_argument("--output", required=True, help="data folder that receives the table")
+    zones.set_defaults(command=_zones)
+
     load = commands.add_parser("load", parents=[data], help="add missing months to a trip store")
     load.add_argument("--store", required=True)
     load.add_argument("--load-id", type=int, required=True, help="recorded with the rows added")

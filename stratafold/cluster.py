@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -71,7 +71,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive executors.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes them once unused.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -90,6 +93,15 @@ def stage(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors until the block ends."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a table of known size; a larger one is shuffled, and AQE splits its hot keys."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

@@ -16,16 +16,19 @@ from stratafold.functions.numeric import is_finite
 from stratafold.functions.syntax import names, quoted, text
 from stratafold.operators.summaries import aggregate, summary_rows
 
-# Each label takes a slot in every vector, so columns with more than this need another encoding.
-MAX_LABELS = 1000
-
 
 @dataclass(frozen=True)
 class Features:
-    """A model's input columns: numbers, and categories with a few labels each."""
+    """A model's input columns: numbers, and categories with a few labels each.
+
+    Every label takes a slot in each vector, so more than ``max_labels`` in all are refused. With
+    ``log_scale`` numbers enter by their logarithm, which keeps outliers from ruling a linear model.
+    """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
+    max_labels: int = 1000
+    log_scale: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -49,11 +52,11 @@ class Features:
                 "_weight", list(self.categorical), "feature", "label"
             )
             counts = aggregate(labels.dropna(), ["feature", "label"], "sum(_weight) AS n_rows")
-            found = counts.orderBy(counts["n_rows"].desc(), "label").take(MAX_LABELS + 1)
-        if len(found) > MAX_LABELS:
-            raise ValueError(f"{self.categorical} hold more than {MAX_LABELS} labels")
+            found = counts.orderBy(counts["n_rows"].desc(), "label").take(self.max_labels + 1)
+        if len(found) > self.max_labels:
+            raise ValueError(f"{self.categorical} hold more than {self.max_labels} labels")
         known = {name: [r.label for r in found if r.feature == name] for name in self.categorical}
-        return Encoding(self.numeric, known)
+        return Encoding(self.numeric, known, self.log_scale)
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,13 @@ class Encoding:
 
     numeric: Sequence[str]
     labels: Mapping[str, Sequence[str]]
+    log_scale: bool = False
 
     @property
     def slots(self) -> dict[str, str]:
         """The SQL for each slot, under the name of its column or as ``column=label``."""
-        return {name: f"double({quoted(name)})" for name in self.numeric} | {
+        number = "signum({0}) * log1p(abs({0}))" if self.log_scale else "double({0})"
+        return {name: number.format(quoted(name)) for name in self.numeric} | {
             f"{name}={label}": f"double(string({quoted(name)}) <=> {text(label)})"
             for name, labels in self.labels.items()
             for label in labels

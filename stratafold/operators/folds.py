@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stratafold.functions.numeric import rounded_ratio
 from stratafold.functions.syntax import names, quoted
+from stratafold.operators.joins import join_groups
 from stratafold.operators.ranking import RowOrder, index_slices, number_rows
 from stratafold.operators.summaries import aggregate, count_rows, summary_rows
 
@@ -183,3 +184,24 @@ def fold_count_tradeoff(rows: DataFrame, stratum: str, choices: Sequence[int]) -
         "n_rows AS n_smallest",
         "n_rows DIV k AS rows_per_fold",
     )
+
+
+def strata_by_fold(
+    strata: DataFrame, folded: DataFrame, label: str, k: int, choices: Sequence[int]
+) -> DataFrame:
+    """Add to each ``stratum`` its classes by fold, and its rows per fold for other choices of k."""
+
+    def by_fold(value: int) -> str:
+        counts = (f"count_if(fold = {fold} AND {quoted(label)} = {value})" for fold in range(k))
+        return f"array({', '.join(counts)})"
+
+    counts = aggregate(
+        folded, ["stratum"], "count(1) AS n", f"{by_fold(0)} AS low", f"{by_fold(1)} AS high"
+    ).selectExpr("*", "row_number() OVER (ORDER BY n, stratum) AS place")
+    return join_groups(strata, counts, ["stratum"], "left").selectExpr(
+        *names(strata.columns),
+        "coalesce(n, 0) AS n_labelled",
+        *(f"coalesce({side}, array_repeat(0L, {k})) AS {side}_by_fold" for side in ("low", "high")),
+        *(f"coalesce(n, 0) DIV {choice:d} AS per_fold_k{choice}" for choice in choices),
+        "place <=> 1 AS is_smallest",
+    )

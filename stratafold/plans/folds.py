@@ -8,18 +8,45 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratafold.cluster import scratch_folder, stage
 from stratafold.operators import folds
 from stratafold.operators.folds import FoldDesign, Folds
+from stratafold.operators.sampling import SampleDesign
 from stratafold.operators.summaries import count_rows
 from stratafold.plans.inputs import card_population, timed_trips
+from stratafold.plans.steps import prepare_labelled_sample, store_fold_design
 from stratafold.sources.job_output import job_output
 from stratafold.sources.tables import read_input
+from stratafold.sources.versions import read_table
 from stratafold.trips.columns import TRIP_IDENTITY
 from stratafold.trips.labels import CLASS_LABELS
 from stratafold.trips.strata import PAID_BY_CARD, with_strata
 from stratafold.trips.tip_model import TIP_FEATURES, TIP_FOLDS
 
 
+def study_design_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sample: SampleDesign = SampleDesign(),
+    design: FoldDesign = TIP_FOLDS,
+    choices: Sequence[int] = (3, 5, 10),
+) -> DataFrame:
+    """Before any training, store the tables that justify the study's sample and its folds."""
+    with (
+        job_output(spark, "study-design", output_dir) as output,
+        scratch_folder(spark, "folds") as scratch,
+    ):
+        trips = prepare_labelled_sample(output, data_dir, sample)
+        dealt = folds.assign_folds(trips, design, keep=["stratum", "high_tip"])
+        rows = stage(dealt.rows, f"{scratch}/rows")
+        folds.verify_folds(replace(dealt, rows=rows))
+        store_fold_design(output, rows, "high_tip", design.k, choices)
+        shares = read_table(spark, output.path("representativeness")).drop("abs_err", "max_abs_err")
+        strata = folds.strata_by_fold(shares, rows, "high_tip", design.k, choices)
+        return output.write("study_design", strata)
+
+
 def k_tradeoff(
     spark: SparkSession, data_dir: str, choices: Sequence[int] = (3, 5, 10)
 ) -> DataFrame:

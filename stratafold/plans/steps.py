@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.evaluation.report import write_report
 from stratafold.models.validation import CrossValidation, best_generalising
+from stratafold.operators import folds
 from stratafold.operators.sampling import Precision, SampleDesign, draw, representativeness
 from stratafold.plans.inputs import RUN, all_raw_trips
 from stratafold.sources.job_output import JobOutput
@@ -20,10 +23,11 @@ from stratafold.trips.tip_model import MODELLING_COLUMNS
 
 
 def store_sample(output: JobOutput, stratified: DataFrame, design: SampleDesign) -> DataFrame:
-    """Draw and store ``sample``, and report how well it represents the strata."""
+    """Draw and store ``sample``, with its ``representativeness`` of the strata."""
     sample = draw(stratified, time_order(), design)
     stored = output.write("sample", sample.rows)
-    strata = output.report_table("strata", representativeness(sample.strata, stored))
+    shares = output.write("representativeness", representativeness(sample.strata, stored))
+    strata = output.report_table("strata", shares)
     output.report(
         n_clean=sample.n_population,
         minimum_sample_size=Precision().minimum_size_of(sample.n_population),
@@ -57,14 +61,26 @@ def prepare_labelled_sample(output: JobOutput, data_dir: str, design: SampleDesi
     return store_modelling_table(output, label_card_trips(timed))
 
 
+def store_fold_design(
+    output: JobOutput, dealt: DataFrame, label: str, k: int, choices: Sequence[int] = (3, 5, 10)
+) -> None:
+    """Store and report the classes and strata of each fold, and the case for their number."""
+    stored = output.write_all(
+        k_tradeoff=folds.fold_count_tradeoff(dealt, "stratum", choices),
+        fold_balance=folds.class_balance(dealt, label, k),
+        fold_composition=folds.composition(dealt, "stratum", k),
+    )
+    output.report_table("classes", stored["fold_balance"])
+    output.report_table("stratum_mix", stored["fold_composition"])
+
+
 def store_fold_metrics(output: JobOutput, validation: CrossValidation) -> tuple[DataFrame, int]:
     """Store ``fold_results`` and name the best-generalising fold. Returns both."""
     stored = output.write("fold_results", validation.metrics())
     selection_scores = dict(sorted(stored.select("fold", "score").collect()))
     best = best_generalising(selection_scores)
-    output.report(
-        seconds_per_fold=validation.seconds, selection_scores=selection_scores, best_fold=best
-    )
+    seconds = validation.results.seconds
+    output.report(seconds_per_fold=seconds, selection_scores=selection_scores, best_fold=best)
     return stored, best
 
 
@@ -78,5 +94,6 @@ def log_and_evaluate(output: JobOutput, validation: CrossValidation, run_id: int
     )
     summary = write_report(output, **logged, by=RUN)
     best = read_table(output.spark, output.path("best_fold")).first()
-    output.report(seconds_per_fold=validation.seconds, best_fold=best.fold if best else None)
+    seconds = validation.results.seconds
+    output.report(seconds_per_fold=seconds, best_fold=best.fold if best else None)
     return summary

@@ -1,7 +1,10 @@
-"""The high-tip model: its inputs, its forest and its folds."""
+"""The high-tip model: its inputs, its forest, the forest's rivals and their folds."""
+
+from dataclasses import replace
 
 from stratafold.models.encoding import Features
 from stratafold.models.forest import Forest
+from stratafold.models.rivals import Boosted, Linear
 from stratafold.operators.folds import FoldDesign
 from stratafold.trips.columns import TRIP_IDENTITY
 from stratafold.trips.features import CALENDAR_FEATURES, FILL_VALUES
@@ -22,6 +25,8 @@ TIP_FEATURES = Features(
 )
 
 TIP_FOREST = Forest(TIP_FEATURES, label="high_tip")
+TIP_BOOSTED = Boosted(TIP_FEATURES, label="high_tip")
+TIP_LINEAR = Linear(replace(TIP_FEATURES, log_scale=True), label="high_tip")
 
 TIP_FOLDS = FoldDesign(balance=("stratum", "high_tip"), identity=TRIP_IDENTITY)
 

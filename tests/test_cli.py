@@ -33,6 +33,15 @@ def test_ingested_files_feed_a_load(spark, tiny_dir, tmp_path):
     assert MonthStore(spark, store).read().count() == delivered.count()
 
 
+def test_downloaded_files_and_a_zone_csv_are_enough_for_a_query(spark, tiny_dir, tmp_path, capsys):
+    shutil.copyfile(f"{tiny_dir}/trips.parquet", tmp_path / "cab_tripdata_2024-01.parquet")
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone\n4,Manhattan,Old Market\n")
+    main(["ingest", str(tmp_path), "--output", f"{tmp_path}/data"])
+    main(["zones", f"{tmp_path}/zones.csv", "--airports", "132", "--output", f"{tmp_path}/data"])
+    main(["run", "strata_sizes", "--data", f"{tmp_path}/data"])
+    assert "Laborable|Aeropuerto|Tarjeta" in capsys.readouterr().out
+
+
 def test_stream_catches_up_and_stops(spark, tiny_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copyfile(f"{tiny_dir}/trips.parquet", tmp_path / "inbox" / "trips.parquet")

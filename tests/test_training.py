@@ -3,6 +3,8 @@
 import math
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -10,16 +12,19 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
+from stratafold.cluster import shared_folder
 from stratafold.models.encoding import Features
-from stratafold.models.forest import FittedForest, Forest
-from stratafold.models.validation import best_generalising
-from stratafold.plans import runs, training
+from stratafold.models.forest import Forest
+from stratafold.models.learner import FittedModel
+from stratafold.models.trials import store_folds, store_rows
+from stratafold.models.validation import best_generalising, cross_validate
+from stratafold.plans import inputs, runs, training
 from stratafold.plans.features import supervised_population
 from stratafold.plans.folds import fold_balance
 from stratafold.sources.job_output import read_report
 from stratafold.sources.versions import read_table
 from stratafold.trips.columns import TRIP_IDENTITY
-from stratafold.trips.tip_model import TIP_FEATURES, TIP_FOREST
+from stratafold.trips.tip_model import TIP_BOOSTED, TIP_FEATURES, TIP_FOLDS, TIP_FOREST, TIP_LINEAR
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows
 
@@ -54,7 +59,47 @@ def test_cross_validation_beats_ranking_by_fare(spark, small_dir, tmp_path):
         assert 0 < found.gap == found.auc_roc_train - found.auc_roc
     report = read_report(spark, str(tmp_path))
     assert report["best_fold"] == (folds.auc_pr - folds.gap.abs()).idxmax()
-    assert len(report["seconds_per_fold"]) == 5
+    seconds = read_table(spark, f"{tmp_path}/fold_results").orderBy("fold").toPandas().seconds
+    assert len(seconds) == 5 and list(seconds) == report["seconds_per_fold"]
+
+
+def test_models_do_not_depend_on_the_size_of_the_cluster(spark, awkward_dir, settings, monkeypatch):
+    forest = replace(QUICK_FOREST, task_rows=200)
+
+    def train_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        settings({"spark.sql.shuffle.partitions": str(cores)})
+        trips = inputs.card_population(spark, awkward_dir).rows.repartition(cores)
+        with store_folds(trips, forest, TIP_FOLDS) as folds, store_rows(trips, forest) as whole:
+            assert folds.tasks == whole.tasks == 4
+            scores = cross_validate(folds, forest, keep_training=None).predictions()
+            return sorted(scores.collect()), forest.fit(whole.rows).importances()
+
+    assert train_on(cores=2) == train_on(cores=7)
+
+
+def test_a_fold_table_is_released_with_its_scores(spark, awkward_dir):
+    trips = inputs.card_population(spark, awkward_dir).rows
+    with store_folds(trips, QUICK_FOREST, TIP_FOLDS) as table:
+        assert table.rows.is_cached and table.scratch.startswith(shared_folder(spark))
+    assert not table.rows.storageLevel.useMemory
+    assert not Path(urlparse(table.scratch).path).exists()
+
+
+def test_the_best_kind_of_model_is_chosen_and_saved(spark, awkward_dir, awkward_trips, tmp_path):
+    kinds = (QUICK_FOREST, replace(TIP_BOOSTED, trees=2), replace(TIP_LINEAR, max_passes=8))
+    rows = training.model_selection(spark, awkward_dir, str(tmp_path), *kinds).toPandas()
+    scores = (rows.auc_pr - rows.gap.abs()).groupby(rows.model_kind).mean()
+    assert list(rows.score) == pytest.approx(list(rows.model_kind.map(scores)))
+    assert list(rows.chosen) == list(rows.model_kind == scores.idxmax()) and len(rows) == 15
+    assert rows.groupby("model_kind").auc_roc.mean().min() > 0.7
+
+    n_complete = awkward_trips.tolls_amount.count()
+    assert set(rows.groupby("model_kind").n_scored.sum()) == {n_complete}
+    by_trip = read_table(spark, f"{tmp_path}/predictions").groupBy("example_id", "fold").count()
+    assert by_trip.filter("count = 3").count() == n_complete
+    saved = FittedModel.load(spark, f"{tmp_path}/model")
+    assert saved.predict(supervised_population(spark, awkward_dir)).count() == n_complete
 
 
 def test_predictions_cover_each_complete_trip_once_and_repeat(spark, awkward_dir, awkward_trips):
@@ -92,7 +137,7 @@ def test_best_model_is_saved_and_scores_every_trip(spark, awkward_dir, awkward_t
     scores = training.best_model_scoring(spark, awkward_dir, str(tmp_path), QUICK_FOREST).toPandas()
     assert set(scores.model_fold) == {read_report(spark, str(tmp_path))["best_fold"]}
     assert len(scores) == awkward_trips.tolls_amount.count()
-    model = FittedForest.load(spark, f"{tmp_path}/model")
+    model = FittedModel.load(spark, f"{tmp_path}/model")
     again = model.predict(supervised_population(spark, awkward_dir))
     columns = [*TRIP_IDENTITY, "high_tip", "p", "yhat"]
     assert_same_rows(scores[columns], again.select(*columns).toPandas())
@@ -109,8 +154,13 @@ def test_learning_curve_grows_to_the_whole_pool(spark, awkward_dir, awkward_fold
         assert step.auc_test > 0.7 and step.gap == step.auc_train - step.auc_test
 
 
-def test_repeats_deal_different_folds_of_the_same_sizes(spark, awkward_dir, awkward_fold_sizes):
+def test_repeats_deal_different_folds_of_the_same_sizes(
+    spark, awkward_dir, awkward_fold_sizes, metered, monkeypatch
+):
+    trips, passes = metered(inputs.clean_trips(spark, awkward_dir))
+    monkeypatch.setattr(inputs, "clean_trips", lambda *_: trips)
     rows = training.repeated_cross_validation(spark, awkward_dir, forest=QUICK_FOREST).toPandas()
+    assert passes() == 2
     assert sorted(zip(rows.fold_seed, rows.fold)) == list(product((42, 43, 44), range(5)))
     assert list(rows.n_rows) == list(rows.fold.map(awkward_fold_sizes))
     assert rows.repeat_mean.nunique() == 3
@@ -145,6 +195,27 @@ def test_forward_validation_sees_a_change_in_tipping(spark, tmp_path):
     assert periods[1].auc_roc > 0.7 and periods[2].auc_roc < 0.3
 
 
+def test_forward_validation_has_a_row_for_periods_without_data(spark, tmp_path):
+    trips = [trip for trip in made_up.ordinary_trips(600, seed=5) if 4 <= trip["file_month"] <= 9]
+    tables = made_up.awkward_tables() | {"trips": made_up.table("trips", trips)}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    periods = sorted(training.forward_validation(spark, data_dir, forest=QUICK_FOREST).collect())
+    found = [(p.test_from, p.n_test > 0, p.n_train > 0, p.auc_roc is not None) for p in periods]
+    assert found == [(4, True, False, False), (7, True, True, True), (10, False, True, False)]
+
+
+def test_study_of_one_class_fits_nine_forests_and_keeps_eight_metrics(spark, tmp_path, monkeypatch):
+    trips = [trip | {"tip_amount": 0.0} for trip in made_up.ordinary_trips(200, seed=5)]
+    tables = {"trips": made_up.table("trips", trips), "zones": made_up.awkward_tables()["zones"]}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    fitted, fit = [], Forest.fit
+    monkeypatch.setattr(Forest, "fit", lambda self, rows: fitted.append(self) or fit(self, rows))
+    summary = training.tip_model_study(spark, data_dir, forest=QUICK_FOREST).toPandas()
+    assert len(fitted) == 9 and len(summary) == 8
+    assert set(summary.metric[summary["mean"].isna()]) == {"auc_roc", "auc_pr"}
+    assert (summary.prevalence == 0).all() and (summary.n_scored > 100).all()
+
+
 def test_study_logs_a_run_that_passes_the_leak_audit(spark, awkward_dir, tmp_path):
     summary = training.tip_model_study(spark, awkward_dir, str(tmp_path), QUICK_FOREST).toPandas()
     auc = summary.set_index("metric").loc["auc_roc"]
@@ -162,6 +233,7 @@ def test_study_logs_a_run_that_passes_the_leak_audit(spark, awkward_dir, tmp_pat
     assert report["best_fold"] == runs.best_fold(spark, str(tmp_path)).first().fold
     tables = {folder.name for folder in tmp_path.iterdir()} - {"report"}
     assert {"learning_curve", "importances", "fold_metrics", "overfit_gap", "roc_band"} < tables
+    assert {"representativeness", "k_tradeoff", "fold_balance", "fold_timings"} < tables
     for name in tables:
         assert not read_table(spark, f"{tmp_path}/{name}").isEmpty()
 
@@ -171,7 +243,7 @@ def test_unseen_labels_and_a_single_class_are_scored(spark, tmp_path):
     rows = spark.range(20).selectExpr("double(id) AS x", "'red' AS colour", "0 AS y")
     forest.fit(rows).save(spark, str(tmp_path))
     unseen = spark.range(2).selectExpr("IF(id = 0, 1D, NULL) AS x", "'green' AS colour")
-    scored = FittedForest.load(spark, str(tmp_path)).predict(unseen)
+    scored = FittedModel.load(spark, str(tmp_path)).predict(unseen)
     assert scored.collect() == [(1.0, "green", 0.0, 0.0)]
 
 
@@ -193,6 +265,8 @@ def test_encoding_equals_that_of_spark_ml(spark, awkward_dir):
 def test_a_column_with_too_many_labels_is_refused(spark):
     with pytest.raises(ValueError, match="more than 1000 labels"):
         Features((), ("name",)).learn(spark.range(1001).toDF("name"))
+    roomier = Features((), ("name",), max_labels=1001)
+    assert len(roomier.learn(spark.range(1001).toDF("name")).slots) == 1001
 
 
 def test_the_label_cannot_be_a_feature():
