@@ -9,6 +9,7 @@ at a time.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,9 +23,10 @@ _MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 
 
-def next_version(spark: SparkSession, path: str) -> str:
-    """The folder for the next write. It is newer than every earlier attempt, complete or not."""
-    return _version_path(path, max(_version_numbers(spark, path), default=0) + 1)
+def next_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders for the next writes, all newer than every earlier attempt, complete or not."""
+    first = max(_version_numbers(spark, path), default=0) + 1
+    return (_version_path(path, number) for number in itertools.count(first))
 
 
 def publish(spark: SparkSession, version: str) -> None:
@@ -35,7 +37,7 @@ def publish(spark: SparkSession, version: str) -> None:
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder to fill, which is published if the block ends without an error."""
-    version = next_version(spark, path)
+    version = next(next_versions(spark, path))
     yield version
     publish(spark, version)
 

@@ -5,9 +5,7 @@ Both store each row exactly once, whenever a job stops and starts again.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +15,6 @@ from pyspark.sql.types import StructType
 
 from stratafold.sources import versions
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ONE_START_AT_A_TIME = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,6 +22,9 @@ class Feed:
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works off
     what has arrived, in batches of at most ``files_per_batch`` files, and stops.
+
+    The job remembers the name of every file, so that none is skipped for its age. That takes a few
+    hundred bytes per file; start a new feed for each year.
     """
 
     folder: str
@@ -48,45 +46,57 @@ class Feed:
         """Start adding ``rows`` to a table. Read it with ``spark.read.parquet``."""
         return self._writer(rows).format("parquet").start(table)
 
-    def keep_current(
-        self, totals: DataFrame, keys: Sequence[str], table: str, state_partitions: int = 4
-    ) -> StreamingQuery:
-        """Start upserting a streaming aggregate into a table. Read it with ``read_table``.
-
-        Tasks add up their rows before the shuffle, so the state is as small as the table and
-        needs few partitions however large the cluster is.
-        """
+    def keep_current(self, totals: DataFrame, keys: Sequence[str], table: str) -> StreamingQuery:
+        """Start upserting a streaming aggregate into a table. Read it with ``read_table``."""
+        upserts = Upserts(totals.sparkSession, keys, table)
         writer = self._writer(totals).outputMode("update")
-        with _ONE_START_AT_A_TIME, _shuffle_partitions(totals.sparkSession, state_partitions):
-            return writer.foreachBatch(lambda changed, _: upsert(changed, keys, table)).start()
+        return writer.foreachBatch(lambda changed, _: upserts.apply(changed)).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
-def upsert(changed: DataFrame, keys: Sequence[str], table: str) -> None:
-    """Store a new version of ``table`` in which ``changed`` replaces the rows with its keys.
+class Upserts:
+    """The one writer of a table of totals.
 
-    The rows hold totals and not increments, so a batch that is replayed changes nothing.
+    It lists the table's versions once and then keeps count, so a batch costs the same however
+    many came before.
+    """
+
+    def __init__(self, spark: SparkSession, keys: Sequence[str], table: str) -> None:
+        self._keys = list(keys)
+        self._current = versions.current_version(spark, table)
+        self._next_versions = versions.next_versions(spark, table)
+
+    def apply(self, changed: DataFrame) -> None:
+        """Store a new version in which ``changed`` replaces the rows with its keys.
+
+        The rows hold totals and not increments, so a batch that is replayed changes nothing.
+        """
+        spark, merged = changed.sparkSession, changed
+        if self._current:
+            stored = spark.read.schema(changed.schema).parquet(self._current)
+            both = changed.selectExpr("*", "1 AS _is_new").union(stored.selectExpr("*", "0"))
+            values = (name for name in changed.columns if name not in self._keys)
+            newest = (F.max_by(name, "_is_new").alias(name) for name in values)
+            merged = both.groupBy(*self._keys).agg(*newest).select(*changed.columns)
+        version = next(self._next_versions)
+        merged.write.parquet(version)
+        versions.publish(spark, version)
+        self._current = version
+
+
+def session_for_totals(spark: SparkSession, state_partitions: int = 4) -> SparkSession:
+    """A copy of a session in which to build a streaming aggregate. The original is not changed.
+
+    Tasks add up their rows before the shuffle, so the state is as small as the table of totals and
+    needs few partitions however large the cluster is.
     """
-    spark = changed.sparkSession
-    merged = changed
-    if current := versions.current_version(spark, table):
-        stored = spark.read.schema(changed.schema).parquet(current)
-        both = changed.withColumn("_is_new", F.lit(1)).union(stored.withColumn("_is_new", F.lit(0)))
-        values = (name for name in changed.columns if name not in keys)
-        newest = both.groupBy(*keys).agg(*(F.max_by(v, "_is_new").alias(v) for v in values))
-        merged = newest.select(*changed.columns)
-    versions.write_table(merged, table)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and keeps its partitions for good."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    own = spark.newSession()
+    defaults = own.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if defaults.get(name) != value:
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return own

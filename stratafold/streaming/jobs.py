@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from stratafold.evaluation.confusion import confusion_counts, with_rates
 from stratafold.evaluation.scores import usable
-from stratafold.models.forest import FittedForest
+from stratafold.models.learner import FittedModel
 from stratafold.operators.summaries import count_rows
 from stratafold.sources.tables import SCORE_SCHEMA, TRIP_SCHEMA
-from stratafold.streaming.feed import Feed
+from stratafold.streaming.feed import Feed, session_for_totals
 from stratafold.trips.columns import PICKUP, TRIP_IDENTITY
 from stratafold.trips.features import with_features
 from stratafold.trips.quality import STUDY_YEAR, clean
@@ -33,7 +33,7 @@ def start_daily_strata(
     spark: SparkSession, feed: Feed, table: str, zones: DataFrame, year: int = STUDY_YEAR
 ) -> StreamingQuery:
     """Keep the number of clean trips per pickup day and stratum current."""
-    trips = with_strata(clean(feed.read(spark, TRIP_SCHEMA), year), zones)
+    trips = with_strata(clean(feed.read(session_for_totals(spark), TRIP_SCHEMA), year), zones)
     days = trips.selectExpr(f"date({PICKUP}) AS pickup_day", "stratum")
     return feed.keep_current(count_rows(days, days.columns), days.columns, table)
 
@@ -41,7 +41,7 @@ def start_daily_strata(
 def start_fold_confusion(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the confusion counts and rates of every run and fold current as scores are logged."""
     keys = ["run_id", "fold"]
-    counts = confusion_counts(usable(feed.read(spark, SCORE_SCHEMA)), keys)
+    counts = confusion_counts(usable(feed.read(session_for_totals(spark), SCORE_SCHEMA)), keys)
     return feed.keep_current(with_rates(counts), keys, table)
 
 
@@ -50,7 +50,7 @@ def start_trip_scoring(
     feed: Feed,
     table: str,
     zones: DataFrame,
-    model: FittedForest,
+    model: FittedModel,
     year: int = STUDY_YEAR,
 ) -> StreamingQuery:
     """Score arriving card trips with a trained forest, without reading their tip or total."""

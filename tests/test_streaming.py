@@ -8,14 +8,15 @@ from shutil import copytree
 import pyarrow.parquet as pq
 import pytest
 
-from stratafold.models.forest import FittedForest
+from stratafold.models.learner import FittedModel
 from stratafold.plans.decisions import fold_confusion
 from stratafold.plans.inputs import card_population, clean_trips, stratified_trips
 from stratafold.plans.training import train_tip_model
+from stratafold.sources import filesystem
 from stratafold.sources.tables import read_input
 from stratafold.sources.versions import read_table
 from stratafold.streaming import jobs
-from stratafold.streaming.feed import Feed
+from stratafold.streaming.feed import Feed, Upserts, session_for_totals
 from stratafold.trips import inventory
 from stratafold.trips.columns import PICKUP, TRIP_IDENTITY
 from stratafold.trips.tip_model import TIP_FOREST
@@ -74,10 +75,27 @@ def test_fold_confusion(spark, awkward_dir, replay):
     assert_same_rows(stored.toPandas(), fold_confusion(spark, awkward_dir).toPandas())
 
 
+def test_a_batch_lists_no_earlier_versions(spark, tmp_path, monkeypatch):
+    Upserts(spark, ["id"], str(tmp_path)).apply(spark.range(2).selectExpr("id", "1 AS total"))
+    restarted = Upserts(spark, ["id"], str(tmp_path))
+    with monkeypatch.context() as patched:
+        patched.delattr(filesystem, "list_names")
+        for _ in range(2):
+            restarted.apply(spark.range(1, 3).selectExpr("id", "5 AS total"))
+    assert sorted(read_table(spark, str(tmp_path)).collect()) == [(0, 1), (1, 5), (2, 5)]
+
+
+def test_totals_get_a_session_of_their_own_with_the_same_settings(spark, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    own = session_for_totals(spark, state_partitions=2)
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (own, spark)] == ["2", "8"]
+
+
 def test_trip_scoring(spark, awkward_dir, replay, tmp_path):
     model_path, zones = str(tmp_path / "model"), read_input(spark, awkward_dir, "zones")
     train_tip_model(spark, awkward_dir, model_path, replace(TIP_FOREST, trees=5))
-    model = FittedForest.load(spark, model_path)
+    model = FittedModel.load(spark, model_path)
     start = partial(jobs.start_trip_scoring, spark, zones=zones, model=model)
     expected = model.predict(card_population(spark, awkward_dir).rows)
     stored = spark.read.parquet(replay("trips", start))
