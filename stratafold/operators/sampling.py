@@ -10,8 +10,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafold.cluster import pin
 from stratafold.functions.numeric import ceil_div
 from stratafold.functions.syntax import double, names, quoted
+from stratafold.operators.joins import join_groups
 from stratafold.operators.ranking import RowOrder, index_slices, number_rows
 from stratafold.operators.summaries import aggregate, count_rows
 
@@ -118,7 +120,7 @@ def with_quotas(sizes: DataFrame, design: SampleDesign) -> DataFrame:
     The start is a hash of the stratum's name and the seed, so no stratum depends on another.
     """
     part = ceil_div("CAST(target AS DECIMAL(18, 0)) * n_population", "n_total")
-    digest = f"md5(concat(stratum, '|{design.seed}'))"
+    digest = f"md5(concat_ws('|', stratum, '{design.seed}'))"
     return (
         sizes.selectExpr("*", f"{design.target('n_total')} AS target")
         .selectExpr(
@@ -136,7 +138,9 @@ def with_quotas(sizes: DataFrame, design: SampleDesign) -> DataFrame:
 def neyman_quotas(rows: DataFrame, measure: str, design: SampleDesign) -> DataFrame:
     """Proportional quotas beside Neyman's, which favour the strata in which ``measure`` varies.
 
-    Every row also has the standard error of the overall mean under each of the two plans.
+    Both plans take the same number of rows. Neyman's starts each stratum at the floor and gives
+    every further row to where it lowers the variance most, which is the exact optimum in whole
+    numbers (Wright, 2017). Every row also has the standard error of the overall mean under each.
     """
     strata = aggregate(
         rows,
@@ -146,17 +150,22 @@ def neyman_quotas(rows: DataFrame, measure: str, design: SampleDesign) -> DataFr
     ).selectExpr(
         "*",
         "sum(n_population) OVER () AS n_total",
-        "try_divide(n_population * std, sum(n_population * std) OVER ()) AS need",
+        f"least(n_population, {max(design.floor, 1)}) AS n_least",
     )
-    part = "coalesce(ceil(target * need), quota)"
+    plan = pin(with_quotas(strata, design))
+    n_spare = plan.selectExpr("sum(quota - n_least)").first()[0] or 0
+    sizes = f"sequence(n_least, least(n_population, n_least + {n_spare}))"
+    offers = plan.selectExpr("*", f"explode({sizes}) AS size").filter("size > n_least")
+    gain = F.expr("n_population * std / sqrt(size * (size - 1))")
+    taken = offers.orderBy(gain.desc(), F.expr("size / n_population"), "stratum").limit(n_spare)
 
     def standard_error(quota: str) -> str:
         variance = f"pow(n_population / n_total * std, 2) * (1 / {quota} - 1 / n_population)"
         return f"sqrt(sum({variance}) OVER ())"
 
     return (
-        with_quotas(strata, design)
-        .selectExpr("*", f"least(n_population, greatest({design.floor}, {part}, 1)) AS neyman")
+        join_groups(plan, count_rows(taken, ["stratum"], "n_more"), ["stratum"], "left")
+        .selectExpr("*", "n_least + coalesce(n_more, 0) AS neyman")
         .selectExpr(
             "stratum",
             "n_population",
@@ -196,7 +205,7 @@ def draw(rows: DataFrame, order: RowOrder, design: SampleDesign = SampleDesign()
 def representativeness(strata: DataFrame, sampled: DataFrame) -> DataFrame:
     """Each stratum's share of the population and of the rows drawn, and the largest difference."""
     return (
-        strata.join(count_rows(sampled, ["stratum"], "n_sample"), "stratum", "left")
+        join_groups(strata, count_rows(sampled, ["stratum"], "n_sample"), ["stratum"], "left")
         .selectExpr("stratum", "n_population", "coalesce(n_sample, 0) AS n_sample")
         .selectExpr(
             "*",

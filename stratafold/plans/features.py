@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.cluster import pin
@@ -21,8 +19,6 @@ from stratafold.trips.features import CALENDAR_FEATURES, FILL_VALUES, imputation
 from stratafold.trips.quality import clean, unite
 from stratafold.trips.tip_model import TIP_FEATURES
 
-log = logging.getLogger(__name__)
-
 _RANK_ERRORS = {"coarse": 0.01, "fine": 0.001}
 
 
@@ -80,15 +76,20 @@ def class_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.prevalence_by_stratum(card_population(spark, data_dir).rows)
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card trip's model input. Logs what each slot holds and how many trips are skipped."""
+def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each card trip's model input. Reports what each slot holds and how many trips are skipped.
+
+    Both are also in the metadata of the column ``features``.
+    """
     trips = card_population(spark, data_dir).rows
     skipped = f"count_if(NOT ({TIP_FEATURES.is_complete})) AS n_skipped"
     counts = pin(aggregate(trips, TIP_FEATURES.categorical, "count(1) AS n_rows", skipped))
     encoding = TIP_FEATURES.learn(counts, weight="n_rows")
-    log.info("slots: %s", list(encoding.slots))
-    log.info("rows skipped: %d", counts.selectExpr("sum(n_skipped)").first()[0] or 0)
-    return encoding.apply(trips).select(PICKUP, "high_tip", "features")
+    with job_output(spark, "feature-vectors", output_dir) as output:
+        n_skipped = counts.selectExpr("sum(n_skipped)").first()[0] or 0
+        output.report(slots=list(encoding.slots), n_skipped=n_skipped)
+        vectors = encoding.apply(trips).select(PICKUP, "high_tip", "features")
+        return output.write("feature_vectors", vectors.withMetadata("features", output.figures))
 
 
 def assembly_skips(spark: SparkSession, data_dir: str) -> DataFrame:

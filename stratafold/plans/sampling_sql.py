@@ -110,9 +110,16 @@ NEYMAN_QUOTA_PLAN = f"""
 {_WITH_SAMPLES},
 spreads AS (
     SELECT stratum, coalesce(stddev_samp(fare_amount), 0) AS std FROM stratified GROUP BY ALL),
+floored AS (
+    SELECT *, least(n, 200) AS n_least, sum(quota - least(n, 200)) OVER () AS n_spare
+    FROM plans JOIN spreads USING (stratum) WHERE kind = 'minimum'),
+taken AS (
+    SELECT stratum FROM (SELECT *, unnest(range(n_least + 1, n + 1)) AS size FROM floored)
+    QUALIFY row_number() OVER (ORDER BY n * std / sqrt(size * (size - 1)) DESC, size / n, stratum)
+        <= n_spare),
 quotas AS (
-    SELECT *, least(n, greatest(200, ceil(target * n * std / sum(n * std) OVER ())))::BIGINT AS best
-    FROM plans JOIN spreads USING (stratum) WHERE kind = 'minimum')
+    SELECT *, n_least + (SELECT count(*) FROM taken WHERE stratum = floored.stratum) AS best
+    FROM floored)
 SELECT stratum, n AS n_population, std, quota AS proportional_quota, best AS neyman_quota,
        sqrt(sum(n * (n - quota) * std * std / quota) OVER ()) / total AS proportional_error,
        sqrt(sum(n * (n - best) * std * std / best) OVER ()) / total AS neyman_error
