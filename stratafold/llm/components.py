@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.cluster import stage
+from stratafold.llm.frames import splittable
 
 
 def connected_components(links: DataFrame, scratch: str) -> DataFrame:
@@ -37,13 +38,14 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root to the smallest neighbour of that root."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    moved = links.join(splittable(lowest), "root", "left")
+    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's link to its smallest root, and link its other roots to that one."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "node").selectExpr(
+    return links.join(splittable(lowest), "node").selectExpr(
         "IF(root = lowest, node, root) AS node", "lowest AS root"
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.cluster import pin
-from stratafold.llm.frames import Carried, with_fields
+from stratafold.llm.frames import Carried, splittable, with_fields
 from stratafold.llm.words import AT_PUNCTUATION, SPANS_TYPE, Words, mix, ranges
 from stratafold.llm.workers import lists, record, text_function
 from stratafold.operators.layout import union_all
@@ -185,7 +185,7 @@ def _hits_by_text(docs: DataFrame, shards: list[DataFrame], window_words: int) -
         return pin(rows.select(F.sha2("text", 256).alias("digest"), "hit_spans", "item_ids"))
 
     gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids"))
-    return union_all(map(hits, shards)).groupBy("digest").agg(*gathered)
+    return splittable(union_all(map(hits, shards)).groupBy("digest").agg(*gathered))
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.Array:

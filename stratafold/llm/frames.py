@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.cluster import broadcast_if_small
+from stratafold.cluster import broadcast_if_small, parallelism
 from stratafold.functions.syntax import quoted
 
 
@@ -49,6 +49,15 @@ def counted(stored: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys, some of which may be hot on the other side.
+
+    Spark would join it where it lies, and adaptive execution splits hot keys only if both sides
+    come straight from a shuffle. A ``coalesce`` that merges nothing hides where it lies.
+    """
+    return summary.coalesce(max(parallelism(summary.sparkSession), 2))
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, drawn by a hash of their values, whatever their order."""
     n_rows = rows.count()

@@ -9,7 +9,8 @@
    a prefix of that length.
 
 Two texts meet in at most one tile, where a matrix product gives all overlaps. A tile returns a row
-per text, not per pair, so what is stored stays small even where the links are quadratic.
+per text, not per pair, so what is stored stays small even where the links are quadratic. Texts
+that crowd into a home only because they share boilerplate are ruled out by counting beforehand.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from stratafold.cluster import parallelism, pin, scratch_folder, stage
 from stratafold.functions.syntax import names
 from stratafold.llm.components import connected_components, local_roots
-from stratafold.llm.frames import counted
+from stratafold.llm.frames import counted, splittable
 from stratafold.llm.lsh_forest import LshForest, nodes_at
-from stratafold.llm.words import run_starts
+from stratafold.llm.words import flat_bytes, run_starts
 from stratafold.llm.workers import map_texts, ship_library
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,9 @@ log = logging.getLogger(__name__)
 # A block is full at a number of texts, each of which counts once more per this many shingles.
 _SHINGLES_PER_TEXT = 2048
 
+# From this many blocks in a home, counting its shingles costs less than comparing its blocks.
+_CROWDED_BLOCKS = 8
+
 # Columns of the text-by-shingle matrix that are multiplied at once.
 _MATRIX_COLUMNS = 2048
 
@@ -79,6 +83,11 @@ def linked_documents(
         members = homes.join(distinct.select("doc_id", "copies", "size"), "doc_id")
         placed = stage(_deal(members, ["home"], "block", block_texts), f"{scratch}/placed")
         sets = stage(_shingle_sets(texts, placed, forest), f"{scratch}/sets")
+        if placed.filter(F.col("n_blocks") >= _CROWDED_BLOCKS).count():
+            members = _linkable(placed.drop("block", "n_blocks"), sets, forest.threshold)
+            placed = stage(_deal(members, ["home"], "block", block_texts), f"{scratch}/linkable")
+            blocks = counted(placed.select("doc_id", "block"))
+            sets = stage(sets.drop("block").join(blocks, "doc_id"), f"{scratch}/linkable-sets")
 
         hosts = sets.selectExpr("*", "0 AS tile", "false AS is_guest")
         inside = stage(_verify(hosts, forest.threshold), f"{scratch}/inside")
@@ -115,7 +124,7 @@ def _homes(nodes: DataFrame) -> DataFrame:
     shared = nodes.groupBy("tree", "prefix").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("n_texts")
     )
-    met = nodes.join(shared.filter("n_texts > 1"), ["tree", "prefix"])
+    met = nodes.join(splittable(shared.filter("n_texts > 1")), ["tree", "prefix"])
     return met.groupBy("doc_id").agg(F.min("first").alias("home"))
 
 
@@ -123,7 +132,8 @@ def _deal(texts: DataFrame, by: list[str], part: str, block_texts: int) -> DataF
     """Deal each group's texts into as many parts as its load asks for, counted in ``n_<part>s``."""
     load = F.sum(1 + F.col("size") / _SHINGLES_PER_TEXT)
     parts = texts.groupBy(*by).agg(F.ceil(load / block_texts).cast("int").alias(f"n_{part}s"))
-    return texts.join(parts, by).withColumn(part, F.pmod(F.hash("doc_id", *by), f"n_{part}s"))
+    sized = texts.join(splittable(parts), by)
+    return sized.withColumn(part, F.pmod(F.hash("doc_id", *by), f"n_{part}s"))
 
 
 def _shingle_sets(texts: DataFrame, placed: DataFrame, forest: LshForest) -> DataFrame:
@@ -138,6 +148,23 @@ def _shingle_sets(texts: DataFrame, placed: DataFrame, forest: LshForest) -> Dat
     return map_texts(wanted, shingled, schema)
 
 
+def _linkable(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that have enough shingles in common with all others together to have a link."""
+
+    def listed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        data, bounds = flat_bytes(rows["shingles"])
+        holders = np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds) // 8)
+        return pa.record_batch({"doc_id": holders, "shingle": np.frombuffer(data, np.int64)})
+
+    shingles = map_texts(sets, listed, "doc_id long, shingle long", column="shingles")
+    holders = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
+    )
+    own = holders.filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    best_possible = (F.col("size") - F.zeroifnull("n_own")) / F.col("size")
+    return members.join(own, "doc_id", "left").filter(best_possible >= threshold).drop("n_own")
+
+
 def _similarities(found: DataFrame) -> dict[float, int]:
     """How many texts have their weakest link at each similarity, rounded down to a hundredth."""
     return dict(found.groupBy(F.floor(F.col("weakest") * 100) / 100.0).count().collect())

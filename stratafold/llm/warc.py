@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stratafold.cluster import parallelism, pin
 from stratafold.llm import warc_records
-from stratafold.llm.frames import counted
+from stratafold.llm.frames import counted, splittable
 from stratafold.llm.warc_records import RESPONSE, REVISIT, Record
 from stratafold.llm.workers import batch_of, chunks, map_partitions
 from stratafold.sources import filesystem
@@ -104,7 +104,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per record: its page, URL, type and digest, and its ``file``, ``offset``, ``length``."""
+    """A row per record: its page, URL, type and digest, and its file, offset and length."""
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     return index.withColumn("file", F.concat(F.lit(f"{_records_folder(spark, folder)}/"), "file"))
 
@@ -121,7 +121,9 @@ def read_records(selected: DataFrame, reads: RangeReads = RangeReads()) -> DataF
     return map_partitions(ranges.sortWithinPartitions(*order), fetch, f"{_PAGE}, payload binary")
 
 
-def read_pages(selected: DataFrame, index: DataFrame, reads: RangeReads = RangeReads()) -> DataFrame:
+def read_pages(
+    selected: DataFrame, index: DataFrame, reads: RangeReads = RangeReads()
+) -> DataFrame:
     """Like :func:`read_records`, but a revisit gets the payload of its response in ``index``."""
     is_response = F.col("record_type") == RESPONSE
     revisits = pin(read_records(selected.filter(~is_response), reads))
@@ -130,7 +132,7 @@ def read_pages(selected: DataFrame, index: DataFrame, reads: RangeReads = RangeR
     )
     keys = ["refers_to", "payload_digest"]
     redirected = revisits.select("page_id", "url", *keys).join(
-        places.dropDuplicates(keys), keys, "left"
+        splittable(places.dropDuplicates(keys)), keys, "left"
     )
     wanted = selected.filter(is_response).select(*redirected.columns).union(redirected)
     return read_records(wanted, reads)

@@ -62,12 +62,15 @@ def text_function(
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    column: str = "text",
 ) -> DataFrame:
-    """Turn each chunk of a table with a ``text`` column into any number of rows."""
+    """Turn each chunk of a table, as measured by its text ``column``, into any number of rows."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compute(batch[part]) for batch in batches for part in chunks(batch["text"]))
+        return (compute(batch[part]) for batch in batches for part in chunks(batch[column]))
 
     return map_partitions(rows, apply, schema)
 

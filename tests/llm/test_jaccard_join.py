@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stratafold.llm.components import connected_components, local_roots
+from stratafold.llm.frames import splittable
 from stratafold.llm.jaccard_join import jaccard_join
 from stratafold.llm.lsh_forest import FULL_DEPTH, LshForest
 from stratafold.llm.queries import near_duplicates
@@ -29,12 +30,25 @@ def test_a_crowd_of_near_copies_is_split_and_loses_no_link(spark):
     texts += [prose(54, 4), prose(44, 4), prose(54, 5), prose(43, 5)]
     random.Random(0).shuffle(texts)
 
-    joined = jaccard_join(made_up.documents(spark, list(enumerate(texts))), block_texts=16)
+    joined = jaccard_join(made_up.documents(spark, list(enumerate(texts))), block_texts=12)
     found = {row.doc_id: (row.class_id, row.n_links) for row in joined.collect()}
     assert found == brute_force.classes_and_links(dict(enumerate(texts)))
     assert [found[texts.index(prose(54, seed))][1] for seed in (4, 5)] == [1, 0]
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_aggregate(spark, settings, plan_of):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+    rows = spark.range(100_000, numPartitions=8).selectExpr("id", "IF(id % 5 = 0, id, 0) AS key")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 100_000 and "skew=true" in plan_of(joined)
+
+
 def test_odd_rows(odd_docs):
     rows = jaccard_join(odd_docs.selectExpr("*", "'old' AS class_id")).collect()
     alone = {i: (i, 0) for i in (None, 1, 2, 3, 6, 7, 8, 9)}
@@ -64,7 +78,8 @@ def test_prefixes_match_as_often_as_the_recall_formula_assumes(spark):
     for depth in (1, 6, 8):
         prefixes = paths >> 8 * (FULL_DEPTH - depth)
         assert (prefixes[0::2] == prefixes[1::2]).mean() == pytest.approx(0.8**depth, abs=0.015)
-    assert [len(s) for s in forest.shingle_sets(pa.array(["a a a a a a a", "a", None]))] == [1, 1, 0]
+    sets = forest.shingle_sets(pa.array(["a a a a a a a", "a", None]))
+    assert list(map(len, sets)) == [1, 1, 0]
 
 
 def test_components_of_a_shuffled_path_and_a_hub(spark, tmp_path):
