@@ -88,7 +88,7 @@ class MergeTable:
         return self._judged[pair]
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges of two neighbours, latest first, to see if one across them came sooner."""
+        """Undo the merges of two neighbours, latest first, to see if one across came sooner."""
         limit, rank = math.inf, self._rank
         while self._rank_of_pair.get(left * self._size + right, math.inf) >= limit:
             if rank[left] > rank[right]:

@@ -170,9 +170,9 @@ class _Search:
     def _histogram(self, rows: DataFrame) -> list[Row]:
         cells = rows.select("target", F.posexplode("values").alias("feature", "value"))
         edges, value = F.array(*map(doubles, self.edges))[F.col("feature")], F.col("value")
+        edges_below = F.size(F.filter(edges, lambda edge: edge < value))
         # A value that is an edge gets a bin of its own, so a cut can pass on either side of it.
-        bin_of = (F.size(F.filter(edges, lambda edge: edge < value)), F.array_contains(edges, value))
-        counts = cells.groupBy("feature", *bin_of).agg(
+        counts = cells.groupBy("feature", edges_below, F.array_contains(edges, value)).agg(
             F.min(value).alias("low"),
             F.max(value).alias("high"),
             F.count_if("target").alias("n_right"),

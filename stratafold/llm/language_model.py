@@ -126,8 +126,8 @@ class LanguageModel:
         for candidate, n_bytes in sorted(sizes, reverse=True):
             if (total := total + n_bytes) <= max_bytes:
                 lowest = candidate
-        spark, pieces = self.word_counts.sparkSession, self.pieces
-        log_prob = text_function(spark, lambda rows: pa.array(pieces.word_log_probs(rows)), "double")
+        spark, marginals = self.word_counts.sparkSession, self.pieces.word_log_probs
+        log_prob = text_function(spark, lambda words: pa.array(marginals(words)), "double")
         frequent = self.word_counts.filter(level >= lowest).withColumn("log_prob", log_prob("word"))
         return frequent.toArrow().combine_chunks()
 

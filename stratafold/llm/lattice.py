@@ -84,7 +84,7 @@ class PieceModel:
 
     @cached_property
     def _trie(self) -> tuple[pd.Index, np.ndarray]:
-        """Branch ``i`` is ``256 * parent + byte`` and leads to node ``i + 1``; each node's piece."""
+        """The keys ``256 * parent + byte`` of the nodes from 1 on, and the piece of each node."""
         branches: dict[int, int] = {}
         leaves = []
         for piece in self.pieces:

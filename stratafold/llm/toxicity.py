@@ -131,7 +131,8 @@ class LexiconLearner:
         toxic, texts, z = F.col("n_toxic"), F.col("n_texts"), self.z
         spread = z * F.sqrt(toxic * (texts - toxic) / texts + z**2 / 4)
         share = (toxic + z**2 / 2 - spread) / (texts + z**2)
-        lifts = counts.groupBy("word").agg(*sums).withColumn("lift", share / (1 - share) / usual_odds)
+        words = counts.groupBy("word").agg(*sums)
+        lifts = words.withColumn("lift", share / (1 - share) / usual_odds)
         terms = lifts.filter(F.col("lift") >= self.min_lift).orderBy(F.desc("lift"), "word")
         return dict(terms.select("word", F.log("lift")).take(self.max_entries))
 

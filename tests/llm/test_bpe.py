@@ -42,10 +42,8 @@ def test_the_walk_equals_merging_by_rank(data):
     table = MergeTable({token: i for i, token in enumerate(tokens)}, merges)
     for word, ids in table.encode_all(map(bytes, itertools.product(b"ab", repeat=7))):
         parts = [bytes([byte]) for byte in word]
-        while found := [
-            (merges.index(pair), i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in merges
-        ]:
-            _, i = min(found)
+        while possible := set(pairs := list(itertools.pairwise(parts))) & set(merges):
+            i = pairs.index(min(possible, key=merges.index))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         assert [tokens[i] for i in ids] == parts
 

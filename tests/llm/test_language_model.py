@@ -27,7 +27,8 @@ def tokens(text):
 
 def assert_counts_match(row, text, counts):
     scale = counts.total() + len(counts) + 1
-    assert (row.n_tokens, row.n_known) == (len(tokens(text)), sum(t in counts for t in tokens(text)))
+    assert row.n_tokens == len(tokens(text))
+    assert row.n_known == sum(token in counts for token in tokens(text))
     expected = sum(math.log10((counts[token] + 1) / scale) for token in tokens(text))
     assert row.base_score == pytest.approx(expected, rel=1e-9)
 

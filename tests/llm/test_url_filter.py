@@ -68,8 +68,8 @@ def test_held_out_accuracy(spark):
 
     def url(seed, blocked):
         name, *path = made_up.words(chance.randint(2, 4), seed)
-        traits = [f"{name}.test/", f"{name}-{seed}x{seed}.example/", f"{name}.example/?a=1&b=2&c=3&"]
-        return "https://" + (chance.choice(traits) if blocked else f"{name}.example/") + "/".join(path)
+        traits = [".test/", f"-{seed}x{seed}.example/", ".example/?a=1&b=2&c=3&"]
+        return f"https://{name}{chance.choice(traits) if blocked else '.example/'}{'/'.join(path)}"
 
     rows = [(seed, url(seed, seed % 3 == 0), int(seed % 3 == 0)) for seed in range(1500)]
     table = made_up.table(spark, rows, "id long, url string, blocked int")

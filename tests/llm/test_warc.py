@@ -91,7 +91,7 @@ def test_near_ranges_are_merged_up_to_a_size():
 
 def test_small_payloads_are_stored_again(spark, tmp_path):
     index = warc.write_archive(pages(spark, PAGES[:7]), str(tmp_path), min_revisit_bytes=1)
-    assert sorted(index.filter("record_type = 'revisit'").select("page_id").collect()) == [(1,), (3,)]
+    assert {row.page_id for row in index.filter("record_type = 'revisit'").collect()} == {1, 3}
 
 
 def test_no_pages(spark, tmp_path):
