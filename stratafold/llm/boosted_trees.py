@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafold.cluster import pin, scratch_folder
 from stratafold.functions.syntax import double, names
 
-# Training rows are laid out by their values alone, so the trees do not depend on the cluster.
-_TRAINING_TASKS = 4
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -29,11 +26,12 @@ class Boosting:
     def fit(self, examples: DataFrame, features: Sequence[str], label: str) -> str:
         """A formula over ``features`` for the probability that the 0/1 ``label`` is 1.
 
-        With one class it is that class, and without examples 0.
+        With one class it is that class, and without examples 0. The examples are a bounded sample:
+        every level of every tree is a pass that costs mostly its scheduling, so they are sorted
+        into one task. The trees then do not depend on the cluster either.
         """
         columns = names([*features, label])
-        laid_out = examples.select(*columns).repartition(_TRAINING_TASKS, *columns)
-        rows = pin(laid_out.sortWithinPartitions(*columns))
+        rows = pin(examples.select(*columns).repartition(1).sortWithinPartitions(*columns))
         classes = [row[0] for row in rows.select(columns[-1]).distinct().collect()]
         if len(classes) < 2:
             return double(max(classes, default=0))
