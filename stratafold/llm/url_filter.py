@@ -18,36 +18,36 @@ from stratafold.llm.boosted_trees import Boosting
 from stratafold.llm.frames import Carried, bounded_sample, with_fields
 from stratafold.llm.urls import ALLOW, BLOCK, UrlRule
 
-# A suffix's block rate starts from this many URLs at the overall rate.
+# An affix's block rate starts from this many URLs at the overall rate.
 _PRIOR_URLS = 20
 
 
 @dataclass(frozen=True)
-class SuffixStatistics:
-    """How many labelled URLs have each ``kind`` of ``suffix``, and how many of them are blocked."""
+class AffixStatistics:
+    """Per top-level domain, file extension and first folder: its labelled and its blocked URLs."""
 
     table: DataFrame
     block_rate: float
 
     @classmethod
-    def of(cls, labelled: DataFrame) -> SuffixStatistics:
+    def of(cls, labelled: DataFrame) -> AffixStatistics:
         """Count over all rows of ``url`` and ``blocked``."""
-        kinds = urls.suffixes(F.col("host"), F.col("path"))
+        kinds = urls.affixes(F.col("host"), F.col("path"))
         pairs = F.create_map(*(part for kind in kinds for part in (F.lit(kind), kinds[kind])))
-        seen = _with_parts(labelled).select("blocked", F.explode(pairs).alias("kind", "suffix"))
+        seen = _with_parts(labelled).select("blocked", F.explode(pairs).alias("kind", "affix"))
         sums = (F.count("*").alias("n_urls"), F.sum("blocked").alias("n_blocked"))
-        table = lookup(seen.groupBy("kind", "suffix").agg(*sums))
+        table = lookup(seen.groupBy("kind", "affix").agg(*sums))
         return cls(table, table.agg(F.sum("n_blocked") / F.sum("n_urls")).first()[0] or 0.0)
 
     def add_features(self, rows: DataFrame) -> DataFrame:
-        """Add each suffix's frequency and smoothed block rate. A new one has the overall rate."""
-        for kind, suffix in urls.suffixes(F.col("host"), F.col("path")).items():
+        """Add each affix's frequency and smoothed block rate. A new one has the overall rate."""
+        for kind, affix in urls.affixes(F.col("host"), F.col("path")).items():
             known = self.table.filter(f"kind = {text(kind)}").drop("kind")
             n_urls, n_blocked = "coalesce(n_urls, 0)", "coalesce(n_blocked, 0)"
             prior = double(_PRIOR_URLS * self.block_rate)
             rows = (
-                rows.withColumn("suffix", suffix)
-                .join(known, "suffix", "left")
+                rows.withColumn("affix", affix)
+                .join(known, "affix", "left")
                 .selectExpr(
                     *rows.columns,
                     f"ln(1 + {n_urls}) AS {kind}_log_count",
@@ -59,9 +59,9 @@ class SuffixStatistics:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Suffix statistics, and the trees as a formula for the probability of blocking."""
+    """Affix statistics, and the trees as a formula for the probability of blocking."""
 
-    suffixes: SuffixStatistics
+    affixes: AffixStatistics
     formula: str
 
     @classmethod
@@ -70,15 +70,15 @@ class UrlModel:
     ) -> UrlModel:
         """Learn from rows of ``url`` and ``blocked``, which is 0 or 1. Other rows are ignored.
 
-        Suffixes are counted over all rows, and the trees see a sample of at most ``max_labels``.
+        Affixes are counted over all rows, and the trees see a sample of at most ``max_labels``.
         With one class the model always answers that, and without rows it blocks nothing.
         """
         labelled = labelled.selectExpr("url", "int(blocked) AS blocked").filter("blocked IN (0, 1)")
-        suffixes = SuffixStatistics.of(labelled)
+        affixes = AffixStatistics.of(labelled)
         parsed = _with_parts(bounded_sample(labelled, max_labels))
-        examples = _with_features(parsed, suffixes)
+        examples = _with_features(parsed, affixes)
         features = [name for name in examples.columns if name not in parsed.columns]
-        return cls(suffixes, boosting.fit(examples, features, "blocked"))
+        return cls(affixes, boosting.fit(examples, features, "blocked"))
 
     def judge(self, pages: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
         """Add each ``url``'s ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
@@ -89,7 +89,7 @@ class UrlModel:
         """
         carried = Carried(pages, "url")
         ruled = _with_rules(carried.rows, rules)
-        scored = _with_features(ruled, self.suffixes).selectExpr(
+        scored = _with_features(ruled, self.affixes).selectExpr(
             *ruled.drop("query").columns, f"{self.formula} AS block_probability"
         )
         guess = F.when(F.col("block_probability") >= 0.5, BLOCK).otherwise(ALLOW)
@@ -110,7 +110,7 @@ def _with_rules(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return with_fields(_with_parts(rows), urls.deciding_rule(F.col("host"), F.col("path"), rules))
 
 
-def _with_features(parsed: DataFrame, suffixes: SuffixStatistics) -> DataFrame:
+def _with_features(parsed: DataFrame, affixes: AffixStatistics) -> DataFrame:
     lexical = urls.lexical_features(*map(F.col, ("url", "host", "path", "query")))
     measured = with_fields(parsed, F.struct(*(lexical[name].alias(name) for name in lexical)))
-    return suffixes.add_features(measured)
+    return affixes.add_features(measured)

@@ -51,11 +51,12 @@ def deciding_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return choice
 
 
-def suffixes(host: Column, path: Column) -> dict[str, Column]:
-    """The top-level domain and the file extension, each empty where there is none."""
+def affixes(host: Column, path: Column) -> dict[str, Column]:
+    """The suffixes of the host and of the path, and the path's first folder; empty if absent."""
     return {
         "domain": F.regexp_extract(host, r"\.([a-z][a-z0-9-]{1,23})\.?(:[0-9]*)?\z", 1),
         "extension": F.lower(F.regexp_extract(path, r"\.([A-Za-z][A-Za-z0-9]{0,4})\z", 1)),
+        "section": F.lower(F.regexp_extract(path, "^/([A-Za-z_-]{1,12})/", 1)),
     }
 
 
