@@ -51,9 +51,12 @@ class DecisionList:
 
     rules: tuple[Rule, ...] = ()
 
+    def __str__(self) -> str:
+        return ", else ".join(f"if {_in_words(rule)}" for rule in self.rules) or "never"
+
     def sql(self) -> str:
         """A CASE expression for the deciding rule in words. It is null where none holds."""
-        cases = (f"WHEN {_sql(r)} THEN {text(' and '.join(map(str, r)))}" for r in self.rules)
+        cases = (f"WHEN {_sql(rule)} THEN {text(_in_words(rule))}" for rule in self.rules)
         return f"CASE {' '.join(cases)} END" if self.rules else "CAST(NULL AS STRING)"
 
 
@@ -183,3 +186,7 @@ class _Search:
 
 def _sql(rule: Rule) -> str:
     return " AND ".join(condition.sql() for condition in rule)
+
+
+def _in_words(rule: Rule) -> str:
+    return " and ".join(map(str, rule))

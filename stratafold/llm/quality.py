@@ -46,7 +46,7 @@ def learn_rules(
     """
     examples = _with_features(labelled_texts(docs, labels, "quality", max_labels))
     rules = learner.fit(examples, list(FEATURES), F.col("label") == 0)
-    log.info("quality rules: %s", rules.sql())
+    log.info("a text is rejected %s", rules)
     return rules
 
 

@@ -47,7 +47,7 @@ def test_only_clean_text_is_tokenized(spark, tmp_path):
     expected = CLEAN | {70: SECRET.replace("made-up-123", "[SECRET]")}
     assert {row.doc_id: decode(row.token_ids) for row in rows} == expected
     assert len(rows) == len(expected) and kept_clashing_columns(rows)
-    assert all(row.n_chars == len(expected[row.doc_id]) for row in rows)
+    assert all(row.decodes_back and row.n_chars == len(expected[row.doc_id]) for row in rows)
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("stratafold-stages-*"))
 
 
