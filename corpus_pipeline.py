@@ -6,6 +6,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, which decode to it, and their number."""
+    """Replace each text by its ``token_ids``, their number, and whether they decode to it."""
     codec = BytePairCodec(spark, tokenizer_path(BPE_FILE))
-    encoded = docs.withColumn("token_ids", codec.encode("text")).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = docs.withColumn("token_ids", codec.encode("text"))
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "decodes_back": codec.decode("token_ids") == F.coalesce("text", F.lit("")),
+    }
+    return encoded.withColumns(checks).drop("text")
 
 
 STAGES = [
@@ -69,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for name, step in cleaning:
             docs = stage(step(spark, docs, sf_dir), f"{scratch}/{name}")
         return stage(last(spark, docs, sf_dir), output or fresh_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the input tables")
+    parser.add_argument("output", help="unused path for the token table")
+    args = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), args.data, args.output)
