@@ -96,7 +96,8 @@ def session_for_totals(spark: SparkSession, state_partitions: int = 4) -> SparkS
     own = spark.newSession()
     defaults = own.conf.getAll
     for name, value in spark.conf.getAll.items():
-        if defaults.get(name) != value:
+        belongs_to_session = own.conf.isModifiable(name) or not name.startswith("spark.")
+        if belongs_to_session and defaults.get(name) != value:
             own.conf.set(name, value)
     own.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return own
