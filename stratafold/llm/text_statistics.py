@@ -18,27 +18,36 @@ def text_counts(text: Column) -> Column:
 
     ``word_chars`` counts the code points in words, and ``n_symbols`` those of ``#*$%&|<>``.
     ``n_dup_lines`` counts the lines that have a word and equal an earlier line, and
-    ``n_repeat_words`` the words in any run of five that the text has more than once.
+    ``n_repeat_words`` the words in any run of five that the text has more than once. Words and
+    their runs are compared by 64-bit hashes.
     """
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHAR))
+    words = F.regexp_extract_all(text, F.lit(f"{_WORD_CHAR}+"), 0)
+    parts = F.struct(
+        F.transform(words, lambda word: F.xxhash64(word)).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHAR)).alias("lines"),
+        # Most of a text is in no counted class, so that is removed once for all of them.
+        F.regexp_replace(text, "[a-z ]+", "").alias("rest"),
+    )
+    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
-    def counts(words: Column) -> Column:
+    def counts(of: Column) -> Column:
+        words, lines, rest = of["words"], of["lines"], of["rest"]
         values = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": count_chars(text, "[#*$%&|<>]"),
-            "n_dup_lines": let(lines, _n_surplus),
+            "word_chars": F.length(text) - n_spaces - count_chars(rest, r"[\x09-\x0D]"),
+            "n_symbols": count_chars(rest, "[#*$%&|<>]"),
+            "n_dup_lines": _n_surplus(lines),
             "n_repeat_words": _n_repeat_words(words),
             "n_lines": F.size(lines),
             "n_varied_words": _n_varied_words(words),
-            "n_capitals": count_chars(text, r"\p{Lu}"),
-            "n_digits": count_chars(text, "[0-9]"),
-            "n_exclamations": count_chars(text, "[!?]"),
+            "n_capitals": count_chars(rest, r"\p{Lu}"),
+            "n_digits": count_chars(rest, "[0-9]"),
+            "n_exclamations": count_chars(rest, "[!?]"),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    return let(F.regexp_extract_all(text, F.lit(f"{_WORD_CHAR}+"), 0), counts)
+    return let(parts, counts)
 
 
 def _n_surplus(values: Column) -> Column:
@@ -46,7 +55,7 @@ def _n_surplus(values: Column) -> Column:
 
 
 def _n_varied_words(words: Column) -> Column:
-    """Distinct words, counted anew in each stretch, so that their share does not fall with length."""
+    """Distinct words, counted anew in each stretch, so their share does not fall with length."""
     return F.aggregate(
         F.sequence(F.lit(1), F.size(words) + 1, F.lit(VARIETY_WORDS)),
         F.lit(0),
@@ -56,8 +65,8 @@ def _n_varied_words(words: Column) -> Column:
 
 def _n_repeat_words(words: Column) -> Column:
     """Most texts repeat no window, which a hash set shows. Only the others are sorted."""
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WORDS - 1))
-    windows = F.transform(firsts, lambda i: F.concat_ws(" ", F.slice(words, i, REPEAT_WORDS)))
+    firsts, steps = F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS), range(REPEAT_WORDS)
+    windows = F.transform(firsts, lambda i: F.xxhash64(*(words[i + step] for step in steps)))
     counted = let(windows, lambda found: F.when(_n_surplus(found) > 0, _n_covered(found)))
     return F.coalesce(F.when(F.size(words) > REPEAT_WORDS, counted), F.lit(0))
 
