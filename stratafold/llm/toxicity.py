@@ -72,7 +72,8 @@ class Lexicon:
             return record(score=score, density=density, terms=_string_lists(terms))
 
         schema = "score double, density double, terms array<string>"
-        return with_fields(docs, text_function(docs.sparkSession, judge, schema)("text"))
+        judged = text_function(docs.sparkSession, judge, schema)
+        return with_fields(docs, judged(F.make_valid_utf8("text")))
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -174,7 +175,7 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
         return record(text=folded, minhash=minhash)
 
     folding = text_function(sample.sparkSession, fold, "text string, minhash long")
-    groups = with_fields(sample, folding("text")).groupBy("minhash", "label")
+    groups = with_fields(sample, folding(F.make_valid_utf8("text"))).groupBy("minhash", "label")
     return groups.agg(F.min("text").alias("text")).selectExpr(
         "text", "label", f"pmod(minhash, {_CALIBRATION_SHARE}) = 0 AS calibrates"
     )

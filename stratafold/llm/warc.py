@@ -84,7 +84,9 @@ def write_archive(
     """
     spark = pages.sparkSession
     payloads = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload"
+        "bigint(page_id) AS page_id",
+        "make_valid_utf8(url) AS url",
+        "binary(coalesce(html, '')) AS payload",
     )
     # Equal SHA-1 digests do not prove equal payloads, so copies are found by SHA-256.
     keyed = payloads.withColumn("content", F.unhex(F.sha2("payload", 256)))
