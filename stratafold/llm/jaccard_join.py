@@ -49,13 +49,17 @@ def jaccard_join(
 
     ``n_links`` counts the other rows that reach the forest's threshold with it, copies included.
     A class is all that links connect, and goes by its smallest ``doc_id``. Every link is verified
-    on the whole texts; one is missed with a chance below ``1 - target_recall``. Words are split at
-    white space, with A to Z in lower case, and a text shorter than a shingle is one shingle.
+    on the whole texts, and the expected share of links found is ``target_recall``. Words are split
+    at white space, with A to Z in lower case, and a text shorter than a shingle is one shingle.
 
     A null or blank text has no links and is a class of its own. A row without an id takes no part
     and has a null class. Repeated rows are copies of each other.
     """
-    return _with_classes(docs, linked_documents(docs, forest, block_texts))
+    linked = linked_documents(docs, forest, block_texts).drop("n_rows")
+    joined = docs.drop("class_id", "n_links").join(counted(linked), "doc_id", "left")
+    return joined.withColumns(
+        {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
+    )
 
 
 def keep_one_per_class(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
@@ -104,14 +108,6 @@ def linked_documents(
         return pin(_spread_to_copies(sketches, distinct, found, roots))
 
 
-def _with_classes(docs: DataFrame, linked: DataFrame) -> DataFrame:
-    classes = counted(linked.select("doc_id", "class_id", "n_links"))
-    joined = docs.drop("class_id", "n_links").join(classes, "doc_id", "left")
-    return joined.withColumns(
-        {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
-    )
-
-
 def _merge_copies(sketches: DataFrame) -> DataFrame:
     """One row per shingle set, under the smallest id that has it."""
     return sketches.groupBy("fingerprint", "size", "paths").agg(
