@@ -44,11 +44,12 @@ def binned_density(
             f"(high - low + {2 * margin} * bandwidth) / {points - 1} AS pitch",
         )
     )
-    # From here on, positions count in bandwidths from the origin of the grid.
+    # From here on, positions count in bandwidths from the origin of the grid. The lowest value lies
+    # in the middle of a cell, since on a border rounding noise would decide what it is merged with.
     cells = aggregate(
         join_groups(values, grids, by)
         .selectExpr("*", "pitch / bandwidth AS step", "(value - origin) / bandwidth AS z")
-        .selectExpr("*", f"floor(z * {_CELLS_PER_BANDWIDTH}) AS cell"),
+        .selectExpr("*", f"floor(z * {_CELLS_PER_BANDWIDTH} + 0.5D) AS cell"),
         [*by, "step", "cell"],
         "sum(_weight) AS n",
         "sum(_weight * z) / sum(_weight) AS z",

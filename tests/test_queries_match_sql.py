@@ -64,8 +64,6 @@ def test_report_stores_what_the_single_queries_return(spark, awkward_dir, tmp_pa
         columns = run_sql(awkward_dir, STATEMENTS[name]).column_names
         stored = read_table(spark, f"{tmp_path}/{name}").select(*columns)
         assert_matches_sql(stored, awkward_dir, STATEMENTS[name])
-    density = read_table(spark, f"{tmp_path}/score_density")
-    assert_same_rows(density.toPandas(), score_density(spark, awkward_dir).toPandas())
 
 
 def test_report_reads_the_held_out_scores_three_times(spark, tiny_dir, tmp_path, metered):
@@ -73,3 +71,5 @@ def test_report_reads_the_held_out_scores_three_times(spark, tiny_dir, tmp_path,
     others = (read_input(spark, tiny_dir, name) for name in ("train_scores", "importances"))
     write_report(JobOutput(spark, str(tmp_path)), held_out, *others, by=["run_id"])
     assert passes() == 3
+    density = read_table(spark, f"{tmp_path}/score_density")
+    assert_same_rows(density.toPandas(), score_density(spark, tiny_dir).toPandas())
