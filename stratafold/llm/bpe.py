@@ -14,13 +14,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafold.llm.bpe_trie import MergeTable
 from stratafold.llm.bpe_words import WordSplitter
+from stratafold.llm.frames import with_fields
 from stratafold.llm.words import flat_bytes, sliced
-from stratafold.llm.workers import lists, text_function
+from stratafold.llm.workers import lists, record, text_function
 
 _ID = np.dtype("<u4")
 
@@ -33,7 +34,7 @@ _MAX_REMEMBERED_BYTES = 32
 
 
 class BytePairCodec:
-    """Column functions for the byte-level BPE tokenizer that a JSON file at ``path`` describes."""
+    """Encoding and decoding with the byte-level BPE tokenizer of a JSON file at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         description = Path(path).read_text(encoding="utf-8")
@@ -41,24 +42,35 @@ class BytePairCodec:
         self._spark = spark
         self._tokenizer = spark.sparkContext.broadcast(Tokenizer(description))
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text; none for a null. A special token in the text gets its id."""
+    def encode(self, docs: DataFrame, packed: bool = False, decoded: bool = False) -> DataFrame:
+        """Add each whole text's ``token_ids`` and ``n_tokens``. A null text has no tokens.
+
+        A special token in the text gets its id. ``packed`` ids are one string of little-endian
+        unsigned 32-bit integers, the form that training loaders map. With ``decoded``, a column of
+        that name holds the text that the ids decode to.
+        """
         shared = self._tokenizer
-        encode = text_function(self._spark, lambda rows: shared.value.encode(rows), "array<int>")
-        return encode(F.make_valid_utf8(text))
+
+        def encode(texts: pa.Array) -> pa.StructArray:
+            ids = shared.value.encode(texts)
+            return record(
+                token_ids=_packed(ids) if packed else ids,
+                n_tokens=ids.value_lengths().cast(pa.int64()),
+                **({"decoded": shared.value.decode(ids)} if decoded else {}),
+            )
+
+        schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+        function = text_function(self._spark, encode, schema + ", decoded string" * decoded)
+        return with_fields(docs, function(F.make_valid_utf8("text")))
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of ids; empty for a null. Null and unknown ids are skipped.
+        """The text of a list of ids; empty for a null. Null and unknown ids are skipped.
 
         Bytes that are not UTF-8, as where a slice of ids splits a character, become U+FFFD.
         """
         shared = self._tokenizer
         return text_function(self._spark, lambda rows: shared.value.decode(rows), "string")(ids)
 
-    def pack(self, ids: Column | str) -> Column:
-        """Ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
-        return text_function(self._spark, _packed, "binary")(ids)
-
 
 class Tokenizer:
     """Encodes and decodes Arrow arrays. Each worker builds the tables that it needs, once."""

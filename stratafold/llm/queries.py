@@ -138,12 +138,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     codec = BytePairCodec(spark, tokenizer_path(BPE_FILE, tokenizer_dir))
-    encoded = _texts(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    return codec.encode(_texts(spark, data_dir), packed=True, decoded=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(codec.pack("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

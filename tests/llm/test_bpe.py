@@ -63,25 +63,25 @@ def test_any_ids_decode_as_in_the_library(tokenizer, library, ids):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False), ""]
 
 
-def test_query_digests(spark, tiny_dir, tiny_texts, library):
+def test_query_encodes_once_and_gives_the_digests(spark, tiny_dir, tiny_texts, library, plan_of):
     def expected(doc_id, text):
         ids = library.encode(text, add_special_tokens=False).ids
         contents = (struct.pack(f"<{len(ids)}I", *ids), text.encode())
         return doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    rows = bpe_round_trip(spark, tiny_dir).collect()
-    assert sorted(rows) == sorted(itertools.starmap(expected, tiny_texts.items()))
+    result = bpe_round_trip(spark, tiny_dir)
+    assert plan_of(result).count("apply(") == 1
+    assert sorted(result.collect()) == sorted(itertools.starmap(expected, tiny_texts.items()))
 
 
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, library):
     codec = BytePairCodec(spark, tokenizer_path(BPE_FILE))
-    encoded = odd_docs.withColumn("ids", codec.encode("text"))
-    rows = encoded.withColumn("decoded", codec.decode("ids")).collect()
+    rows = codec.encode(odd_docs).withColumn("decoded", codec.decode("token_ids")).collect()
     assert len(rows) == len(made_up.odd_rows()) and made_up.kept_clashing_columns(rows)
     for row in rows:
-        assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
+        assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
-    assert no_docs.select(codec.encode("text")).collect() == []
+    assert codec.encode(no_docs).collect() == []
 
 
 def test_a_tokenizer_of_another_kind_is_refused(spark):
