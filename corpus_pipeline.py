@@ -46,12 +46,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and whether they decode to it."""
     codec = BytePairCodec(spark, tokenizer_path(BPE_FILE))
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "decodes_back": codec.decode("token_ids") == F.coalesce("text", F.lit("")),
-    }
-    return encoded.withColumns(checks).drop("text")
+    encoded = codec.encode(docs, decoded=True)
+    checked = encoded.withColumn("decodes_back", F.expr("decoded = coalesce(text, '')"))
+    return checked.drop("text", "decoded")
 
 
 STAGES = [
