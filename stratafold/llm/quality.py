@@ -42,10 +42,12 @@ def learn_rules(
 ) -> DecisionList:
     """Rules that reject what ``labels`` gives a ``quality`` of 0, from a sample of ``max_labels``.
 
-    Null labels are ignored. Without examples of both classes there are no rules.
+    The base rules come first, so the texts that they cover are set aside. Null labels are ignored.
+    Without examples of both classes there are no rules.
     """
     examples = _with_features(labelled_texts(docs, labels, "quality", max_labels))
-    rules = learner.fit(examples, list(FEATURES), F.col("label") == 0)
+    undecided = examples.filter(f"NOT ({_BASE_FAILED})")
+    rules = learner.fit(undecided, list(FEATURES), F.col("label") == 0)
     log.info("a text is rejected %s", rules)
     return rules
 
