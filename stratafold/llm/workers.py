@@ -53,10 +53,11 @@ def text_function(
     """A column function that applies ``compute`` to chunks of a text column and of any others."""
     ship_library(spark)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [compute(*(column[rows] for column in columns)) for rows in chunks(columns[0])]
-        )
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in chunks(columns[0]):
+                yield compute(*(column[rows] for column in columns))
 
     return F.arrow_udf(apply, returns)
 
