@@ -20,6 +20,8 @@ from stratafold.sources import filesystem
 # The text that a worker handles at once. Its working memory is a few dozen times this.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -38,6 +40,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has chosen a size, ask for small Arrow batches.
+
+    A batch is held several times over outside the heap, and Spark's default is 64 MB.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about ``CHUNK_BYTES`` bytes, or list items, each. No row is ever cut."""
     length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
@@ -51,7 +63,7 @@ def text_function(
     spark: SparkSession, compute: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
     """A column function that applies ``compute`` to chunks of a text column and of any others."""
-    ship_library(spark)
+    _prepare(spark)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -89,7 +101,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Stream each partition of a table through ``compute``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 

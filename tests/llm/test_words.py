@@ -49,3 +49,14 @@ def test_chunks_cover_all_rows_and_cut_none(monkeypatch):
     texts = pa.array(["ab", None, "cdefghijkl", "", "m"])
     assert list(workers.chunks(texts)) == [slice(0, 3), slice(3, 5)]
     assert list(workers.chunks(texts[:0])) == []
+
+
+def test_batches_are_small_unless_the_session_says_otherwise(spark):
+    def largest_batch(session):
+        texts = session.range(300, numPartitions=1).selectExpr("repeat(string(id % 9), 50000) text")
+        sizes = workers.map_batches(texts, lambda b: pa.record_batch({"n": [len(b)]}), "n long")
+        return max(sizes.collect()).n
+
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64MB")
+    assert largest_batch(spark.newSession()) < 100 and largest_batch(chosen) == 300
