@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stratafold.cluster import broadcast_if_small, parallelism, pin, scratch_folder, stage
 from stratafold.llm import chaining
 from stratafold.llm.chaining import Match
-from stratafold.llm.frames import counted, with_fields
+from stratafold.llm.frames import counted, splittable, with_fields
 from stratafold.llm.words import SPANS_TYPE, Words, mix, run_starts
 from stratafold.llm.workers import batch_of, map_batches, map_texts, record, text_function
 
@@ -127,7 +127,7 @@ def _seeds(search: PassageSearch, docs: pa.RecordBatch) -> pa.RecordBatch:
         np.putmask(place, later < lowest, step)
         np.minimum(lowest, later, out=lowest)
     chosen = groups + place[groups]
-    chosen = chosen[run_starts(chosen)]
+    chosen = chosen[run_starts(chosen) & _tiling(hashes, words.text_of[firsts], width)[chosen]]
 
     text, seed = words.text_of[firsts[chosen]], hashes[chosen]
     position = (firsts[chosen] - words.bounds[text]).astype(np.int32)
@@ -147,6 +147,12 @@ def _seeds(search: PassageSearch, docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _tiling(hashes: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
+    """Where one word comes again and again, all k-mers tie. Keep just enough to cover the run."""
+    opens, place = run_starts(hashes, text), np.arange(len(hashes))
+    return ((place - np.maximum.accumulate(place * opens)) % width == 0) | np.roll(opens, -1)
+
+
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Per document and source, the places of the shared seeds in both, packed and sorted.
 
@@ -160,8 +166,9 @@ def _anchors(seeds: DataFrame) -> DataFrame:
             F.min_by("position", "doc_id").alias("source_position"),
             F.count("*").alias("n_holders"),
         )
+        .filter("n_holders > 1")
     )
-    shared = seeds.join(sources.filter("n_holders > 1"), "seed").filter("source_id < doc_id")
+    shared = seeds.join(splittable(sources), "seed").filter("source_id < doc_id")
     anchor = F.expr("shiftleft(bigint(position), 32) + source_position")
     pairs = shared.repartition(parallelism(seeds.sparkSession), "doc_id", "source_id")
     anchors = F.sort_array(F.collect_set(anchor)).alias("anchors")

@@ -59,7 +59,7 @@ def test_passages_bridge_small_edits_and_end_at_large_ones():
 def test_planted_passages_are_found_and_nothing_else(spark):
     passage, fuzzy, short = prose(50, 1), made_up.words(120, 2), prose(49, 3)
     changed = [*fuzzy[:25], "new", *fuzzy[26:50], "two", "more", *fuzzy[50:90], *fuzzy[91:]]
-    looping = " ".join([prose(7, 4)] * 30)
+    looping = " ".join([prose(7, 4)] * 20 + ["echo"] * 70)
     texts = [
         f"{prose(30, 10)} {passage} {prose(9, 11)} {' '.join(fuzzy)} {prose(40, 12)} {short} A",
         f"{passage.replace('a', 'A')}\n{prose(300, 13)} {passage}",
