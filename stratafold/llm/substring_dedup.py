@@ -6,6 +6,8 @@ Like a read mapper, it seeds, chains and aligns:
    holder only, so a passage in a million documents gives a million pairs, not their square.
 2. The matches of each pair are chained with gap costs, through a Fenwick tree.
 3. Each chain fetches just its stretch of both texts, and is aligned word by word.
+4. An exact repeat can have other first holders than its source. Where the passages leave room for
+   one, seeds of a passage's full length are joined in the same way, so that none is lost.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from stratafold.cluster import broadcast_if_small, parallelism, pin, scratch_folder, stage
 from stratafold.llm import chaining
 from stratafold.llm.chaining import Match
+from stratafold.llm.exact_rest import LongSeeds
 from stratafold.llm.frames import counted, splittable, with_fields
 from stratafold.llm.words import SPANS_TYPE, Words, mix, run_starts
 from stratafold.llm.workers import batch_of, map_batches, map_texts, record, text_function
@@ -31,6 +34,8 @@ _PLACES = "doc_id long, source_id long, " + ", ".join(f"{name} int" for name in
 _PLACE_FIELDS = [("doc_id", pa.int64()), ("source_id", pa.int64())] + [
     (name, pa.int32()) for name in _RANGES
 ]
+_PASSAGES = f"{_PLACES}, identity double"
+_PASSAGE_FIELDS = [*_PLACE_FIELDS, ("identity", pa.float64())]
 
 # Alignment compares words by a hash of this type.
 _WORD = np.dtype(np.uint32)
@@ -66,19 +71,30 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     exclusive. The source is the first document that holds the passage's seeds, so passages of one
     text may overlap. Words are split at white space, with A to Z in lower case. Rows with a null id
     or text take no part, and neither a text nor a repeated row is a copy of itself.
+
+    Every run of ``min_words`` words that an earlier document has exactly lies inside the passages.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     with scratch_folder(docs.sparkSession, "passages") as scratch:
-        schema = "doc_id long, position int, seed long, is_first boolean"
+        schema = "doc_id long, position int, seed long, is_first boolean, in_run boolean"
         seeds = stage(map_texts(texts, partial(_seeds, search), schema), f"{scratch}/seeds")
-        chains = map_batches(_anchors(seeds), partial(_chain, search), f"{_PLACES}, chain binary")
+        shared = stage(_with_sources(seeds), f"{scratch}/shared")
+        pairs = _anchors(shared).filter("size(anchors) > 1")
+        chains = map_batches(pairs, partial(_chain, search), f"{_PLACES}, chain binary")
         chains = stage(chains, f"{scratch}/chains")
 
-        involved = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
-        involved = texts.join(counted(stage(involved, f"{scratch}/involved")), "doc_id", "semi")
-        words = stage(map_texts(involved, _hashed, "doc_id long, words binary"), f"{scratch}/words")
-        stretches = _with_stretches(chains, words)
-        return pin(map_batches(stretches, partial(_align, search), f"{_PLACES}, identity double"))
+        holders = stage(shared.select("doc_id").distinct(), f"{scratch}/holders")
+        involved = texts.join(counted(holders), "doc_id", "semi")
+        words = map_texts(involved, _hashed, "doc_id long, n_words long, words binary")
+        words = stage(words.filter(F.col("n_words") >= search.min_words), f"{scratch}/words")
+        stretches = _with_stretches(chains, words.drop("n_words"))
+        aligned = map_batches(stretches, partial(_align, search), _PASSAGES)
+        aligned = stage(aligned, f"{scratch}/aligned")
+
+        long_seeds = LongSeeds(search.min_words, search.seed_words)
+        windows = _with_sources(long_seeds.around(aligned, shared, words, scratch))
+        rest = map_batches(_anchors(windows.filter("is_open")), partial(_exact, search), _PASSAGES)
+        return pin(aligned.union(rest))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -143,6 +159,7 @@ def _seeds(search: PassageSearch, docs: pa.RecordBatch) -> pa.RecordBatch:
             "position": position[rows],
             "seed": np.r_[seed, mix(seed[again] + repeat[again])].view(np.int64),
             "is_first": np.r_[repeat == 0, np.ones(len(again), bool)],
+            "in_run": (seed == padded[chosen + 1])[rows],
         }
     )
 
@@ -153,11 +170,8 @@ def _tiling(hashes: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
     return ((place - np.maximum.accumulate(place * opens)) % width == 0) | np.roll(opens, -1)
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Per document and source, the places of the shared seeds in both, packed and sorted.
-
-    A seed has one source, so a row has no more anchors than the document has seeds.
-    """
+def _with_sources(seeds: DataFrame) -> DataFrame:
+    """The seeds that have several holders, each with its place in the first of them."""
     sources = (
         seeds.filter("is_first")
         .groupBy("seed")
@@ -168,11 +182,19 @@ def _anchors(seeds: DataFrame) -> DataFrame:
         )
         .filter("n_holders > 1")
     )
-    shared = seeds.join(splittable(sources), "seed").filter("source_id < doc_id")
+    return seeds.drop("is_first").join(splittable(sources.drop("n_holders")), "seed")
+
+
+def _anchors(shared: DataFrame) -> DataFrame:
+    """Per document and source, the places of the shared seeds in both, packed and sorted.
+
+    A seed has one source, so a row has no more anchors than the document has seeds.
+    """
+    borrowed = shared.filter("source_id < doc_id")
     anchor = F.expr("shiftleft(bigint(position), 32) + source_position")
-    pairs = shared.repartition(parallelism(seeds.sparkSession), "doc_id", "source_id")
+    pairs = borrowed.repartition(parallelism(shared.sparkSession), "doc_id", "source_id")
     anchors = F.sort_array(F.collect_set(anchor)).alias("anchors")
-    return pairs.groupBy("doc_id", "source_id").agg(anchors).filter("size(anchors) > 1")
+    return pairs.groupBy("doc_id", "source_id").agg(anchors)
 
 
 def _matches(anchors: pa.ListArray, width: int) -> list[list[Match]]:
@@ -208,7 +230,7 @@ def _hashed(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(docs["text"])
     texts = np.split(words.hashes().astype(_WORD), words.bounds[1:-1])
     packed = pa.array([text.tobytes() for text in texts], pa.binary())
-    return pa.record_batch({"doc_id": docs["doc_id"], "words": packed})
+    return pa.record_batch({"doc_id": docs["doc_id"], "n_words": words.counts, "words": packed})
 
 
 def _with_stretches(chains: DataFrame, words: DataFrame) -> DataFrame:
@@ -236,7 +258,18 @@ def _align(search: PassageSearch, chains: pa.RecordBatch) -> pa.RecordBatch:
             if min(end - start, source_end - source_start) >= search.min_words:
                 ranges = (x + start, x + end, y + source_start, y + source_end)
                 rows.add((row["doc_id"], row["source_id"], *ranges, identity))
-    return batch_of(sorted(rows), [*_PLACE_FIELDS, ("identity", pa.float64())])
+    return batch_of(sorted(rows), _PASSAGE_FIELDS)
+
+
+def _exact(search: PassageSearch, pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """Matches of long seeds are passages as they are."""
+    ids = zip(pairs["doc_id"].to_pylist(), pairs["source_id"].to_pylist())
+    rows = [
+        (*pair, match.x, match.x_end, match.y, match.y_end, 1.0)
+        for pair, matches in zip(ids, _matches(pairs["anchors"], search.min_words))
+        for match in matches
+    ]
+    return batch_of(rows, _PASSAGE_FIELDS)
 
 
 def _cut(texts: pa.Array, copies: pa.ListArray, sources: pa.ListArray) -> pa.StructArray:

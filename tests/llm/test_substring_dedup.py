@@ -1,6 +1,7 @@
 """Chaining and alignment against the textbook tables, and the search against planted passages."""
 
 import itertools
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -98,6 +99,34 @@ def test_every_exact_repeat_of_the_corpus_is_removed(spark, tiny_dir, tiny_texts
     assert n_removed > 1000
 
 
+def test_a_passage_is_found_although_its_pieces_have_other_first_holders(spark):
+    passage = made_up.words(60, 1)
+    pieces = [" ".join([*passage[i : i + 30], prose(40, 10 + i)]) for i in range(0, 40, 10)]
+    texts = [*pieces, " ".join(passage), " ".join(["own", *passage, "too"])]
+    passages = repeated_passages(made_up.documents(spark, list(enumerate(texts))))
+    assert passages.collect() == [(5, 4, 1, 61, 0, 60, 1)]
+
+
+def test_every_exact_repeat_of_patchwork_texts_is_covered(spark):
+    chance = random.Random(0)
+    patches = [made_up.words(n, seed=n) for n in (3, 11, 17, 26, 45)]
+    patches += [["echo"] * 13, ["echo"] * 24, ["hum"] * 15, ["tick", "tock"] * 9]
+    texts = [sum(chance.choices(patches, k=chance.randint(2, 9)), []) for _ in range(300)]
+    docs = made_up.documents(spark, [(i, " ".join(words)) for i, words in enumerate(texts)])
+    passages = repeated_passages(docs).collect()
+    covered = {(row.doc_id, i) for row in passages for i in range(row.start, row.end)}
+    seen, repeated = set(), set()
+    for doc_id, words in enumerate(texts):
+        runs = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        starts = (i for i, run in enumerate(runs) if run in seen)
+        repeated.update((doc_id, i + k) for i in starts for k in range(50))
+        seen.update(runs)
+    assert len(repeated) > 5000 and len(repeated - covered) == 0
+    for doc_id, source_id, start, end, source_start, source_end, identity in passages:
+        is_exact = texts[doc_id][start:end] == texts[source_id][source_start:source_end]
+        assert source_id < doc_id and (is_exact or identity < 1)
+
+
 def test_odd_rows(odd_docs):
     rows = remove_passages(odd_docs, repeated_passages(odd_docs)).collect()
     expected = [*made_up.odd_rows()[:-1], (2**63 - 1, "")]
