@@ -6,7 +6,8 @@ one per word, so they are made only where they can matter:
 
 1. A window is open if no passage covers all of it, and earlier texts have seeds all along it.
 2. Every text that has the window also has the seed at its beginning, its lead.
-3. So only the holders of a lead hash the few windows that begin at it.
+3. So only the holders of a lead hash the few windows that begin at it. One that has no shared seeds
+   behind the lead lacks the window, and one that copied it exactly is not the first to have it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,14 @@ from pyspark.sql import functions as F
 from stratafold.cluster import stage
 from stratafold.llm.workers import batch_of, map_batches, map_texts
 
+_STARTS = "doc_id long, seed long, first int, end int, is_lead boolean"
+_START_FIELDS = [
+    ("doc_id", pa.int64()),
+    ("seed", pa.int64()),
+    ("first", pa.int32()),
+    ("end", pa.int32()),
+    ("is_lead", pa.bool_()),
+]
 _WINDOWS = "doc_id long, position int, seed long, is_first boolean, is_open boolean"
 _WINDOW_FIELDS = [
     ("doc_id", pa.int64()),
@@ -44,66 +53,82 @@ class LongSeeds:
     ) -> DataFrame:
         """All occurrences of the windows that may be repeats although ``passages`` lack them.
 
-        ``shared`` has the short seeds with their sources, and ``words`` their holders' texts.
+        ``shared`` has the short seeds with their sources, and ``words`` the texts of those holders
+        that are at least a window long.
         """
-        span, seed = F.struct("start", "end"), F.struct("position", "seed", "in_run")
+        span = F.struct("start", "end", "identity")
+        seed = F.expr("struct(position, seed, in_run, source_id < doc_id AS is_borrowed)")
         spans = passages.groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
-        borrowed = shared.filter("source_id < doc_id").groupBy("doc_id")
-        suspects = (
-            borrowed.agg(F.collect_set(seed).alias("seeds"))
-            .join(words.select("doc_id", "n_words"), "doc_id")
+        docs = (
+            shared.groupBy("doc_id")
+            .agg(F.collect_set(seed).alias("seeds"))
+            .join(words.select("doc_id", "n_words").distinct(), "doc_id")
             .join(spans, "doc_id", "left")
         )
-        leads = map_batches(suspects, self._leads, "seed long").distinct()
-        held = shared.join(stage(leads, f"{scratch}/leads"), "seed", "semi").groupBy("doc_id")
+        starts = stage(map_batches(docs, self._starts, _STARTS), f"{scratch}/starts")
+        leads = stage(starts.filter("is_lead").select("seed").distinct(), f"{scratch}/leads")
         holders = (
-            held.agg(F.collect_set(seed).alias("seeds"))
+            starts.join(leads, "seed", "semi")
+            .groupBy("doc_id")
+            .agg(F.collect_set(F.struct("first", "end")).alias("starts"))
             .join(spans, "doc_id", "left")
             .join(words, "doc_id")
         )
         return stage(map_texts(holders, self._windows, _WINDOWS, "words"), f"{scratch}/windows")
 
-    def _leads(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        n_groups = self.window_words - 2 * (self.seed_words - 1)
-        leads = [np.zeros(0, np.int64)]
-        for n_words, seeds, spans in zip(docs["n_words"].to_pylist(), docs["seeds"], docs["spans"]):
-            is_open = self._uncovered(spans, n_words)
-            if is_open.any():
-                firsts, ends = self._led(seeds.values)
-                is_open &= _all_of(_marked(firsts, ends, n_words), n_groups)[: len(is_open)]
-                before_first, before_end = np.searchsorted(np.flatnonzero(is_open), [firsts, ends])
-                leads.append(seeds.values.field("seed").to_numpy()[before_first < before_end])
-        return pa.record_batch({"seed": np.unique(np.concatenate(leads))})
+    def _starts(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """The seeds at which an open window, or the first occurrence of one, may begin."""
+        rows, n_groups = [], self.window_words - 2 * (self.seed_words - 1)
+        plain = (docs[name].to_pylist() for name in ("doc_id", "n_words", "spans"))
+        for doc_id, n_words, spans, seeds in zip(*plain, docs["seeds"]):
+            possible = self._not_copied(spans or [], n_words)
+            if not possible.any():
+                continue
+            position, seed, in_run, is_borrowed = map(np.asarray, seeds.values.flatten())
+            # A seed in a run of one word also stands for the equal ones behind it.
+            ends = position + np.where(in_run, self.seed_words, 1)
+            led = np.array([np.maximum(position - self.seed_words + 1, 0), ends])
+            possible &= _all_of(_marked(*led, n_words), n_groups)[: len(possible)]
+            borrowed = _all_of(_marked(*led[:, is_borrowed], n_words), n_groups)[: len(possible)]
+            is_lead = _any_in(borrowed & self._uncovered(spans or [], n_words), led)
+            kept = _any_in(possible, led)
+            columns = (column[kept].tolist() for column in (seed, *led, is_lead))
+            rows += ((doc_id, *row) for row in zip(*columns))
+        return batch_of(rows, _START_FIELDS)
 
     def _windows(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        plain = (docs[name].to_pylist() for name in ("doc_id", "n_words", "words"))
-        for doc_id, n_words, words, seeds, spans in zip(*plain, docs["seeds"], docs["spans"]):
-            is_open, size, seen = self._uncovered(spans, n_words), len(words) // n_words, set()
-            starts = np.flatnonzero(_marked(*self._led(seeds.values), len(is_open)))
-            for start, wanted in zip(starts.tolist(), is_open[starts].tolist()):
-                window = words[size * start : size * (start + self.window_words)]
-                seed = xxhash.xxh3_64_intdigest(window) - (1 << 63)
+        for doc in docs.to_pylist():
+            is_open, seen = self._uncovered(doc["spans"] or [], doc["n_words"]), set()
+            size = len(doc["words"]) // doc["n_words"]
+            ranges = (range(led["first"], min(led["end"], len(is_open))) for led in doc["starts"])
+            for start in sorted(set().union(*ranges)):
+                window = doc["words"][size * start : size * (start + self.window_words)]
+                seed, wanted = xxhash.xxh3_64_intdigest(window) - (1 << 63), bool(is_open[start])
                 if wanted or seed not in seen:
-                    rows.append((doc_id, start, seed, seed not in seen, wanted))
+                    rows.append((doc["doc_id"], start, seed, seed not in seen, wanted))
                     seen.add(seed)
         return batch_of(rows, _WINDOW_FIELDS)
 
-    def _led(self, seeds: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of words at which a window with each seed as its lead may begin.
-
-        A seed in a run of one word also stands for the equal ones behind it.
-        """
-        position = seeds.field("position").to_numpy()
-        reach = np.where(seeds.field("in_run").to_numpy(zero_copy_only=False), self.seed_words, 1)
-        return np.maximum(position - self.seed_words + 1, 0), position + reach
-
-    def _uncovered(self, spans: pa.ListScalar, n_words: int) -> np.ndarray:
-        """For each window of a text, whether any of its words lies outside all ``spans``."""
-        if not spans.is_valid:
-            return np.ones(max(n_words - self.window_words + 1, 0), bool)
-        firsts, ends = (side.to_numpy() for side in spans.values.flatten())
-        return ~_all_of(_marked(firsts, ends, n_words), self.window_words)
+    def _not_copied(self, spans: list[dict], n_words: int) -> np.ndarray:
+        """For each window of a text, whether none of its exact passages holds all of it."""
+        is_new = np.ones(n_words - self.window_words + 1, bool)
+        for span in spans:
+            if span["identity"] == 1:
+                is_new[span["start"] : span["end"] - self.window_words + 1] = False
+        return is_new
+
+    def _uncovered(self, spans: list[dict], n_words: int) -> np.ndarray:
+        """For each window of a text, whether any of its words lies outside all its passages."""
+        covered = np.zeros(n_words, bool)
+        for span in spans:
+            covered[span["start"] : span["end"]] = True
+        return ~_all_of(covered, self.window_words)
+
+
+def _any_in(marked: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """For a row of firsts and a row of ends, whether each range holds a marked place."""
+    return np.less(*np.searchsorted(np.flatnonzero(marked), ranges))
 
 
 def _marked(firsts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
