@@ -83,10 +83,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         chains = map_batches(pairs, partial(_chain, search), f"{_PLACES}, chain binary")
         chains = stage(chains, f"{scratch}/chains")
 
-        holders = stage(shared.select("doc_id").distinct(), f"{scratch}/holders")
-        involved = texts.join(counted(holders), "doc_id", "semi")
-        words = map_texts(involved, _hashed, "doc_id long, n_words long, words binary")
-        words = stage(words.filter(F.col("n_words") >= search.min_words), f"{scratch}/words")
+        words = _holders_words(texts, shared, search.min_words, scratch)
         stretches = _with_stretches(chains, words.drop("n_words"))
         aligned = map_batches(stretches, partial(_align, search), _PASSAGES)
         aligned = stage(aligned, f"{scratch}/aligned")
@@ -226,6 +223,18 @@ def _chain(search: PassageSearch, pairs: pa.RecordBatch) -> pa.RecordBatch:
     return batch_of(rows, [*_PLACE_FIELDS, ("chain", pa.binary())])
 
 
+def _holders_words(texts: DataFrame, shared: DataFrame, min_words: int, scratch: str) -> DataFrame:
+    """The hashed ``words`` of each text that has a shared seed and room for a passage, once."""
+    holders = stage(shared.select("doc_id").distinct(), f"{scratch}/holders")
+    involved = texts.join(counted(holders), "doc_id", "semi")
+    words = map_texts(involved, _hashed, "doc_id long, n_words long, words binary")
+    words = stage(words.filter(F.col("n_words") >= min_words), f"{scratch}/words")
+    # Repeated rows would multiply in the joins. Counting ids spares most corpora this shuffle.
+    if words.select(F.count("doc_id") > F.count_distinct("doc_id")).first()[0]:
+        return stage(words.distinct(), f"{scratch}/distinct-words")
+    return words
+
+
 def _hashed(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(docs["text"])
     texts = np.split(words.hashes().astype(_WORD), words.bounds[1:-1])

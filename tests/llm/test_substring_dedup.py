@@ -127,6 +127,11 @@ def test_every_exact_repeat_of_patchwork_texts_is_covered(spark):
         assert source_id < doc_id and (is_exact or identity < 1)
 
 
+def test_repeated_rows_are_aligned_once(spark):
+    docs = made_up.documents(spark, [(1, prose(60, 1)), (2, prose(60, 1))] * 150)
+    assert repeated_passages(docs).collect() == [(2, 1, 0, 60, 0, 60, 1)]
+
+
 def test_odd_rows(odd_docs):
     rows = remove_passages(odd_docs, repeated_passages(odd_docs)).collect()
     expected = [*made_up.odd_rows()[:-1], (2**63 - 1, "")]
