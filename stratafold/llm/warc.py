@@ -9,6 +9,7 @@ task. So what a lost executor leaves behind is in no index and is never read.
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -140,6 +141,11 @@ def read_pages(
     return read_records(wanted, reads)
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it, which has one scheme for all of Hadoop's S3 connectors."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 def _records_folder(spark: SparkSession, folder: str) -> str:
     return filesystem.qualified(spark, f"{folder}/records")
 
@@ -152,7 +158,7 @@ def _write_files(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's pages, starting a new file whenever one is full, and index them."""
-    system, path = pyarrow.fs.FileSystem.from_uri(folder)
+    system, path = pyarrow.fs.FileSystem.from_uri(arrow_uri(folder))
     parts = (batch[rows] for batch in batches for rows in chunks(batch["payload"]))
     for first in parts:
         name = f"{uuid.uuid4().hex}.warc.gz"
@@ -179,7 +185,7 @@ def _fetch(reads: RangeReads, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for uri, of_file in itertools.groupby(entries, lambda entry: entry["file"]):
         if uri is None:
             raise ValueError(f"the index lacks the response to page {next(of_file)['page_id']}")
-        system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        system, path = pyarrow.fs.FileSystem.from_uri(arrow_uri(uri))
         with system.open_input_file(path) as file:
             for request in reads.coalesce(of_file):
                 start, end = request[0]["offset"], request[-1]["offset"] + request[-1]["length"]

@@ -103,3 +103,9 @@ def test_query_returns_every_page(spark, tiny_dir):
     table = pq.read_table(f"{tiny_dir}/pages.parquet").to_pylist()
     expected = [(page["page_id"], len(page["html"].encode()), sha1(page["html"])) for page in table]
     assert sorted(row[:3] for row in warc_round_trip(spark, tiny_dir).collect()) == sorted(expected)
+
+
+def test_hadoop_schemes_are_spelled_as_arrow_knows_them():
+    # The bucket and the host are made up for the test.
+    assert warc.arrow_uri("s3a://made-up/s3a://x") == "s3://made-up/s3a://x"
+    assert warc.arrow_uri("hdfs://made-up:8020/x") == "hdfs://made-up:8020/x"
