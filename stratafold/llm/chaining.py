@@ -7,6 +7,9 @@ import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+# Taken off an identity, so that rounding does not reject a stretch that just reaches it.
+_TRACE = 1e-9
+
 
 class Match(NamedTuple):
     """``size`` equal words, from word ``x`` of a text and word ``y`` of its source."""
@@ -94,6 +97,22 @@ def best_chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list[Matc
             yield chain[::-1]
 
 
+def without_shifts(
+    chains: Iterator[list[Match]], text: Sequence[int], min_words: int
+) -> Iterator[list[Match]]:
+    """Two periodic runs match at every shift. Of the lone, short matches there, keep the best."""
+    kept: dict[int, list[Match]] = {}
+    for chain in chains:
+        lone = chain[0]
+        if len(chain) == 1 and lone.size < min_words:
+            rivals = kept.get(text[lone.x], ())
+            if any(lone.gap_to(rival) < 0 and rival.gap_to(lone) < 0 for rival in rivals):
+                continue
+        for match in chain:
+            kept.setdefault(text[match.x], []).append(match)
+        yield chain
+
+
 def split_at_gaps(chain: Sequence[Match], max_gap: int) -> Iterator[Sequence[Match]]:
     """The parts of a chain between its gaps of more than ``max_gap`` words."""
     wide = (i for i in range(1, len(chain)) if chain[i - 1].gap_to(chain[i]) > max_gap)
@@ -167,3 +186,66 @@ def similar_passages(aligned: Sequence[Match], min_identity: float) -> Iterator[
         identity = equal / (equal + sum(edits[first + 1 : last + 1]))
         start, end = aligned[first], aligned[last]
         yield Passage(start.x, end.x_end, start.y, end.y_end, identity)
+
+
+def edit_cost(min_identity: float) -> float:
+    """The equal words that pay for an edit, a trace less so that just ``min_identity`` passes."""
+    return (min_identity - _TRACE) / (1 - min_identity + _TRACE)
+
+
+def passages_along(
+    text: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Match],
+    min_words: int,
+    min_identity: float,
+    end_words: int,
+) -> list[Passage]:
+    """The passages on a chain, whose alignment is widened for as long as one nears its edge."""
+    margin = min_words
+    while True:
+        x, y = max(chain[0].x - margin, 0), max(chain[0].y - margin, 0)
+        x_end, y_end = chain[-1].x_end + margin, chain[-1].y_end + margin
+        inside = [Match(m.x - x, m.y - y, m.size) for m in chain]
+        runs: list[Match] = []
+        for match in align(text[x:x_end], source[y:y_end], inside):
+            if runs and (runs[-1].x_end, runs[-1].y_end) == (x + match.x, y + match.y):
+                runs[-1] = Match(runs[-1].x, runs[-1].y, runs[-1].size + match.size)
+            else:
+                runs.append(Match(x + match.x, y + match.y, match.size))
+        found = list(_long_passages(runs, min_words, min_identity, end_words))
+        if all(max(chain[0].x - p.start, p.end - chain[-1].x_end) <= margin // 2 for p in found):
+            return found
+        margin *= 2
+
+
+def _long_passages(
+    runs: Sequence[Match], min_words: int, min_identity: float, end_words: int
+) -> Iterator[Passage]:
+    """The maximal stretches of ``min_words`` words, and between them those that edits split up.
+
+    The latter reach ``min_identity`` as a whole. They begin and end with ``end_words`` equal words,
+    so that a word which is equal by chance makes no passage of a shorter repeat.
+    """
+
+    def is_long(p: Passage) -> bool:
+        return min(p.end - p.start, p.source_end - p.source_start) >= min_words
+
+    maximal = list(filter(is_long, similar_passages(runs, min_identity - _TRACE)))
+    yield from maximal
+    equal = [0, *itertools.accumulate(run.size for run in runs)]
+    edits = [0, *itertools.accumulate(a.gap_to(b) for a, b in itertools.pairwise(runs))]
+    borders = [side for passage in maximal for side in passage[:2]]
+    solid = (i for i, run in enumerate(runs) if run.size >= end_words)
+    for region, members in itertools.groupby(solid, lambda i: bisect.bisect(borders, runs[i].x)):
+        between, reached = [] if region % 2 else list(members), 0
+        for place, i in enumerate(between):
+            for last in range(len(between) - 1, max(place, reached), -1):
+                j = between[last]
+                n_equal = equal[j + 1] - equal[i]
+                identity = n_equal / (n_equal + edits[j] - edits[i])
+                passage = Passage(runs[i].x, runs[j].x_end, runs[i].y, runs[j].y_end, identity)
+                if identity >= min_identity and is_long(passage):
+                    yield passage
+                    reached = last
+                    break

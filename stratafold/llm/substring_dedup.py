@@ -8,10 +8,13 @@ Like a read mapper, it seeds, chains and aligns:
 3. Each chain fetches just its stretch of both texts, and is aligned word by word.
 4. An exact repeat can have other first holders than its source. Where the passages leave room for
    one, seeds of a passage's full length are joined in the same way, so that none is lost.
+5. Edits can hide a passage, or its rest, from both. What is still uncovered is searched with seeds
+   so short that every passage has one.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from stratafold.cluster import broadcast_if_small, parallelism, pin, scratch_folder, stage
 from stratafold.llm import chaining
 from stratafold.llm.chaining import Match
+from stratafold.llm.edited_rest import ShortSeeds
 from stratafold.llm.exact_rest import LongSeeds
 from stratafold.llm.frames import counted, splittable, with_fields
 from stratafold.llm.words import SPANS_TYPE, Words, mix, run_starts
@@ -46,9 +50,9 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``min_words`` words in both texts, and ``min_identity`` of its alignment are
-    equal words. Texts that have ``2 * seed_words - 1`` consecutive words in common share a seed
-    for certain. A chain pays ``gap_cost`` per skipped word, ends at a gap of over ``max_gap``
-    words, and is aligned if it holds at least two seeds.
+    equal words. It begins and ends with ``unchanged_words`` equal words. Minimizers of
+    ``seed_words`` words find the close copies first, where a chain holds at least two of them.
+    A chain pays ``gap_cost`` per skipped word, and ends at a gap of over ``max_gap`` words.
     """
 
     min_words: int = 50
@@ -63,12 +67,21 @@ class PassageSearch:
         if self.min_words < 3 * self.seed_words - 1:
             raise ValueError(f"{self.min_words} words need not hold two seeds of {self.seed_words}")
 
+    @property
+    def unchanged_words(self) -> int:
+        """How many equal words in a row every passage has, however evenly its edits are spread."""
+        cost = chaining.edit_cost(self.min_identity)
+        return min(
+            math.ceil(max(self.min_words - n_edits, cost * n_edits) / (n_edits + 1))
+            for n_edits in range(self.min_words + 1)
+        )
+
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages of each ``doc_id`` that a document with a smaller ``source_id`` has too.
 
     ``start`` to ``end`` and ``source_start`` to ``source_end`` count words from 0, the ends
-    exclusive. The source is the first document that holds the passage's seeds, so passages of one
+    exclusive. Not every source is listed, only enough to cover the repeated words; passages of one
     text may overlap. Words are split at white space, with A to Z in lower case. Rows with a null id
     or text take no part, and neither a text nor a repeated row is a copy of itself.
 
@@ -83,7 +96,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         chains = map_batches(pairs, partial(_chain, search), f"{_PLACES}, chain binary")
         chains = stage(chains, f"{scratch}/chains")
 
-        words = _holders_words(texts, shared, search.min_words, scratch)
+        all_words = _hashed_words(texts, search.min_words, scratch)
+        holders = stage(shared.select("doc_id").distinct(), f"{scratch}/holders")
+        words = all_words.join(counted(holders), "doc_id", "semi")
         stretches = _with_stretches(chains, words.drop("n_words"))
         aligned = map_batches(stretches, partial(_align, search), _PASSAGES)
         aligned = stage(aligned, f"{scratch}/aligned")
@@ -91,7 +106,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         long_seeds = LongSeeds(search.min_words, search.seed_words)
         windows = _with_sources(long_seeds.around(aligned, shared, words, scratch))
         rest = map_batches(_anchors(windows.filter("is_open")), partial(_exact, search), _PASSAGES)
-        return pin(aligned.union(rest))
+        found = aligned.union(stage(rest, f"{scratch}/exact"))
+        return pin(found.union(ShortSeeds(search).beyond(found, all_words, scratch)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -223,11 +239,9 @@ def _chain(search: PassageSearch, pairs: pa.RecordBatch) -> pa.RecordBatch:
     return batch_of(rows, [*_PLACE_FIELDS, ("chain", pa.binary())])
 
 
-def _holders_words(texts: DataFrame, shared: DataFrame, min_words: int, scratch: str) -> DataFrame:
-    """The hashed ``words`` of each text that has a shared seed and room for a passage, once."""
-    holders = stage(shared.select("doc_id").distinct(), f"{scratch}/holders")
-    involved = texts.join(counted(holders), "doc_id", "semi")
-    words = map_texts(involved, _hashed, "doc_id long, n_words long, words binary")
+def _hashed_words(texts: DataFrame, min_words: int, scratch: str) -> DataFrame:
+    """The hashed ``words`` of each text that has room for a passage, once."""
+    words = map_texts(texts, _hashed, "doc_id long, n_words long, words binary")
     words = stage(words.filter(F.col("n_words") >= min_words), f"{scratch}/words")
     # Repeated rows would multiply in the joins. Counting ids spares most corpora this shuffle.
     if words.select(F.count("doc_id") > F.count_distinct("doc_id")).first()[0]:

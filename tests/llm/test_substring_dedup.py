@@ -107,6 +107,34 @@ def test_a_passage_is_found_although_its_pieces_have_other_first_holders(spark):
     assert passages.collect() == [(5, 4, 1, 61, 0, 60, 1)]
 
 
+def changed_at(words: list[str], places) -> list[str]:
+    # The corrupted copies are made up for the tests.
+    return [f"edit{i}" if i in places else word for i, word in enumerate(words)]
+
+
+def test_densely_edited_copies_are_removed_whole(spark):
+    chance = random.Random(0)
+    edits = [(20 * step - 1, range(step - 1, 400, step)) for step in range(5, 21)]
+    edits += [(50, range(9, 40, 10)), (700, {*range(7, 300, 8), *range(360, 695, 8)})]
+    edits += [(100, chance.sample(range(4, 96), n)) for n in (5, 10) for _ in range(5)]
+    edits += [(50, range(20, 30))]
+    sources = [made_up.words(n, seed) for seed, (n, _) in enumerate(edits)]
+    copies = [changed_at(source, places) for source, (_, places) in zip(sources, edits)]
+    sources.append(made_up.words(125, 100))
+    copies.append([word for i, word in enumerate(sources[-1]) if i % 6 != 5])
+    docs = made_up.documents(spark, list(enumerate(map(" ".join, sources + copies))))
+    rows = sorted(remove_passages(docs, repeated_passages(docs)).collect())
+    assert not any(row.n_removed_words for row in rows[: len(sources)])
+    left = [row.n_words - row.n_removed_words for row in rows[len(sources) :]]
+    # Random edits can crowd at one end, which is then less than 80% equal and stays.
+    assert not any(left[:18] + left[28:]) and max(left[18:28]) < 25
+
+
+def test_seeds_are_as_short_as_the_identity_needs():
+    widths = [PassageSearch(min_identity=share).unchanged_words for share in (0.5, 0.8, 0.9)]
+    assert widths == [1, 4, 8]
+
+
 def test_every_exact_repeat_of_patchwork_texts_is_covered(spark):
     chance = random.Random(0)
     patches = [made_up.words(n, seed=n) for n in (3, 11, 17, 26, 45)]
