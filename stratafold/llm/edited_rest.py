@@ -5,7 +5,7 @@ Dense edits leave only a few words in a row unchanged, so here every k-mer of th
 1. A k-mer that no earlier text has must hold an edit. A stretch of a text is open if it has an
    uncovered word and could be a passage in spite of those edits.
 2. Texts are dealt into blocks, and an open stretch visits the blocks that hold any of its seeds.
-3. There the same count rules out most first holders. The others are aligned in the order of
+3. There the same count rules out most holders. The others are chained and aligned in the order of
    their ids, until the stretch is covered or none is left. Pairs of texts are never stored.
 """
 
@@ -168,8 +168,9 @@ class ShortSeeds:
             words = np.frombuffer(guest["words"], np.uint32)
             is_open = np.frombuffer(guest["is_open"], bool).copy()
             firsts, counts = block.earlier(_kmers(words, width), guest["doc_id"])
+            needed = self._needed(counts, is_open)
             is_candidate = np.zeros(len(block.ids), bool)
-            is_candidate[block.holders[firsts[counts > 0]]] = True
+            is_candidate[block.holders[ranges(firsts[needed], counts[needed])]] = True
             if not is_candidate.any():
                 continue
             holder = block.holders[ranges(firsts, counts)]
@@ -192,6 +193,18 @@ class ShortSeeds:
         position = np.flatnonzero(lacking[width:] == lacking[:-width])
         return self._possible(np.zeros_like(position), position, np.diff(lacking[position]))
 
+    def _needed(self, counts: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        """Seeds of which every new passage has one: all but the most held run that makes none.
+
+        Such a run is shorter than a passage, as a frequent line is, or is covered already.
+        """
+        firsts, opened = np.arange(len(counts)), np.r_[np.flatnonzero(is_open), len(is_open)]
+        ends = np.maximum(firsts + self.search.min_words - 1, opened[opened.searchsorted(firsts)])
+        ends = np.clip(ends - self.search.unchanged_words + 1, firsts, len(counts))
+        totals = np.r_[0, np.cumsum(counts)]
+        best = np.argmax(totals[ends] - totals[firsts])
+        return (firsts < best) | (firsts >= ends[best])
+
     def _cover(self, text: np.ndarray, is_open: np.ndarray, source: np.ndarray) -> list[Passage]:
         """The passages from one source that have open words, which they then close."""
         search, passages = self.search, []

@@ -135,6 +135,18 @@ def test_seeds_are_as_short_as_the_identity_needs():
     assert widths == [1, 4, 8]
 
 
+@pytest.mark.parametrize("block_words", [300, 1_000_000])
+def test_an_edited_passage_is_found_behind_many_holders_of_its_pieces(
+    spark, monkeypatch, block_words
+):
+    monkeypatch.setattr("stratafold.llm.edited_rest._BLOCK_WORDS", block_words)
+    passage = made_up.words(60, 1)
+    pieces = [" ".join([*passage[i % 40 :][:30], prose(40, 10 + i)]) for i in range(0, 400, 10)]
+    texts = [*pieces, " ".join(passage), " ".join(["own", *changed_at(passage, {30}), "too"])]
+    passages = repeated_passages(made_up.documents(spark, list(enumerate(texts))))
+    assert passages.collect() == [(41, 40, 1, 61, 0, 60, 59 / 60)]
+
+
 def test_every_exact_repeat_of_patchwork_texts_is_covered(spark):
     chance = random.Random(0)
     patches = [made_up.words(n, seed=n) for n in (3, 11, 17, 26, 45)]
