@@ -3,10 +3,10 @@
 1. Texts with equal shingle sets are merged, so a mass of copies costs one row from there on.
 2. Each remaining text gets a home: the smallest id that it meets under any node of the forest.
    Homes are cut into blocks of bounded size, and each block is compared with itself.
-3. The links found there show how close this corpus's links are. The matched prefix is shortened
-   until it reaches the target recall on such links.
-4. Each text visits the earlier blocks of its own home, and the earlier homes with which it shares
-   a prefix of that length.
+3. Each text visits the earlier blocks of its own home, and the earlier homes with which it shares
+   a node.
+
+In both steps the matched prefix is shortened until a link at the threshold has the target recall.
 
 Two texts meet in at most one tile, where a matrix product gives all overlaps. A tile returns a row
 per text, not per pair, so what is stored stays small even where the links are quadratic. Texts
@@ -15,8 +15,6 @@ that crowd into a home only because they share boilerplate are ruled out by coun
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +28,6 @@ from stratafold.llm.lsh_forest import LshForest, nodes_at
 from stratafold.llm.words import flat_bytes, run_starts
 from stratafold.llm.workers import map_texts, ship_library
 
-log = logging.getLogger(__name__)
-
 # A block is full at a number of texts, each of which counts once more per this many shingles.
 _SHINGLES_PER_TEXT = 2048
 
@@ -83,7 +79,8 @@ def linked_documents(
         distinct = stage(_merge_copies(sketches), f"{scratch}/distinct")
         tries = stage(forest.grow(distinct), f"{scratch}/tries")
 
-        homes = _homes(nodes_at(tries, forest.depth_for({})))
+        nodes = nodes_at(tries, forest.depth_for({}))
+        homes = _homes(nodes)
         members = homes.join(distinct.select("doc_id", "copies", "size"), "doc_id")
         placed = stage(_deal(members, ["home"], "block", block_texts), f"{scratch}/placed")
         sets = stage(_shingle_sets(texts, placed, forest), f"{scratch}/sets")
@@ -95,10 +92,8 @@ def linked_documents(
 
         hosts = sets.selectExpr("*", "0 AS tile", "false AS is_guest")
         inside = stage(_verify(hosts, forest.threshold), f"{scratch}/inside")
-        depth = forest.depth_for(_similarities(inside))
-        log.info("prefixes of %d labels reach a recall of %s", depth, forest.target_recall)
 
-        visits = _visits(nodes_at(tries, depth), placed)
+        visits = _visits(nodes, placed)
         visits = stage(_deal(visits, ["home", "block"], "tile", block_texts), f"{scratch}/visits")
         between = stage(_verify(_tiles(sets, visits), forest.threshold), f"{scratch}/between")
 
@@ -161,11 +156,6 @@ def _linkable(members: DataFrame, sets: DataFrame, threshold: float) -> DataFram
     return members.join(own, "doc_id", "left").filter(best_possible >= threshold).drop("n_own")
 
 
-def _similarities(found: DataFrame) -> dict[float, int]:
-    """How many texts have their weakest link at each similarity, rounded down to a hundredth."""
-    return dict(found.groupBy(F.floor(F.col("weakest") * 100) / 100.0).count().collect())
-
-
 def _visits(nodes: DataFrame, placed: DataFrame) -> DataFrame:
     """The blocks, other than its own, that each text has to be compared with."""
     members = nodes.join(placed, "doc_id")
@@ -195,14 +185,14 @@ def _tiles(sets: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and linked text: its links there, the weakest one, and the smallest id reached."""
+    """Per tile and linked text: its links there, and the smallest id reached."""
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, threshold)
 
     ship_library(tiles.sparkSession)
     keys = ("home", "block", "tile")
-    schema = "doc_id long, n_links long, weakest double, root long"
+    schema = "doc_id long, n_links long, root long"
     # Tiles cost more than their bytes suggest, so they are not left to be merged into few tasks.
     dealt = tiles.repartition(parallelism(tiles.sparkSession), *keys)
     return dealt.groupBy(*keys).applyInArrow(verify, schema)
@@ -222,11 +212,10 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     rows, columns = np.nonzero(is_link if is_guest.any() else np.triu(is_link, 1))
     ends, partners = np.r_[hosts[rows], guests[columns]], np.r_[guests[columns], hosts[rows]]
 
-    n_links, weakest = np.zeros(len(ids), np.int64), np.ones(len(ids))
+    n_links = np.zeros(len(ids), np.int64)
     np.add.at(n_links, ends, copies[partners])
-    np.minimum.at(weakest, ends, np.tile(similarity[rows, columns], 2))
     roots = ids[local_roots(len(ids), hosts[rows], guests[columns])]
-    found = pa.table({"doc_id": ids, "n_links": n_links, "weakest": weakest, "root": roots})
+    found = pa.table({"doc_id": ids, "n_links": n_links, "root": roots})
     return found.filter(n_links > 0)
 
 

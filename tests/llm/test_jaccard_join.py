@@ -36,6 +36,16 @@ def test_a_crowd_of_near_copies_is_split_and_loses_no_link(spark):
     assert [found[texts.index(prose(54, seed))][1] for seed in (4, 5)] == [1, 0]
 
 
+def test_close_copies_elsewhere_do_not_hide_a_weak_link_between_homes(spark):
+    # With this seed, texts 1 and 2 share no whole path, and only text 1 has its home at text 0.
+    words = made_up.words(54, 189)
+    texts = [" ".join(part) for part in (words[14:], words, words[:44])]
+    texts += [f"{prose(200, seed)} {end}" for seed in range(40) for end in ("one", "two")]
+    joined = jaccard_join(made_up.documents(spark, list(enumerate(texts))))
+    found = {row.doc_id: (row.class_id, row.n_links) for row in joined.collect()}
+    assert found[2] == (1, 1) and found == brute_force.classes_and_links(dict(enumerate(texts)))
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_aggregate(spark, settings, plan_of):
     settings(
         {
