@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratafold.cluster import scratch_folder, stage
 from stratafold.llm.folding import folded_words, spellings
 from stratafold.llm.frames import labelled_texts, with_fields
-from stratafold.llm.words import Words
+from stratafold.llm.jaccard_join import jaccard_join
 from stratafold.llm.workers import record, text_function
 
 # Added to every text's length, so that one weak term does not condemn a very short text.
@@ -112,7 +112,7 @@ class LexiconLearner:
         """
         with scratch_folder(docs.sparkSession, "lexicon") as scratch:
             sample = labelled_texts(docs, labels, "toxic", self.max_labels)
-            examples = stage(_distinct_examples(sample), f"{scratch}/examples")
+            examples = stage(_distinct_examples(sample, scratch), f"{scratch}/examples")
             if examples.select("label").distinct().count() < 2:
                 return start
             counts = stage(_word_counts(examples), f"{scratch}/counts")
@@ -163,21 +163,19 @@ class LexiconLearner:
         return [row.phrase for row in strongest]
 
 
-def _distinct_examples(sample: DataFrame) -> DataFrame:
-    """Folded texts, one per label and MinHash value, so that a group of copies votes once."""
+def _distinct_examples(sample: DataFrame, scratch: str) -> DataFrame:
+    """Folded texts, one per label and class of verified near copies, so that copies vote once."""
 
     def fold(texts: pa.Array) -> pa.StructArray:
-        folded = pa.array([" ".join(folded_words(text)) for text in texts.to_pylist()], pa.string())
-        words, minhash = Words.of(folded), np.zeros(len(texts), np.int64)
-        firsts, hashes = words.windows(3)
-        minhash[words.counts > 0] = np.iinfo(np.int64).max
-        np.minimum.at(minhash, words.text_of[firsts], hashes.view(np.int64))
-        return record(text=folded, minhash=minhash)
-
-    folding = text_function(sample.sparkSession, fold, "text string, minhash long")
-    groups = with_fields(sample, folding(F.make_valid_utf8("text"))).groupBy("minhash", "label")
+        folded = [" ".join(folded_words(text)) for text in texts.to_pylist()]
+        return record(text=pa.array(folded, pa.string()))
+
+    folding = text_function(sample.sparkSession, fold, "text string")
+    folded = with_fields(sample, folding(F.make_valid_utf8("text")))
+    folded = stage(folded.withColumn("doc_id", F.xxhash64("text")), f"{scratch}/folded")
+    groups = jaccard_join(folded).groupBy("class_id", "label")
     return groups.agg(F.min("text").alias("text")).selectExpr(
-        "text", "label", f"pmod(minhash, {_CALIBRATION_SHARE}) = 0 AS calibrates"
+        "text", "label", f"pmod(class_id, {_CALIBRATION_SHARE}) = 0 AS calibrates"
     )
 
 

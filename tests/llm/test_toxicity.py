@@ -1,5 +1,6 @@
 """Folding, matching and learning a lexicon. The insults and their disguises are made up."""
 
+import random
 import zlib
 
 import pytest
@@ -63,6 +64,19 @@ def test_terms_and_exceptions_are_learned_and_copies_vote_once(spark):
     assert "bystander" not in lexicon.weights and "red toadstool" in lexicon.exceptions
 
 
+def test_texts_that_only_share_a_line_each_have_a_vote(spark):
+    def weight(lines: list[list[str]]) -> float:
+        texts = [" ".join([*lines[i], prose(30, i), "toadstool" * (i < 40)]) for i in range(240)]
+        marks = [(i, int(i < 40)) for i in range(240)]
+        labels = made_up.table(spark, marks, "doc_id long, toxic int")
+        docs = made_up.documents(spark, list(enumerate(texts)))
+        return LexiconLearner().fit(docs, labels).weights["toadstool"]
+
+    # Shuffling the line leaves each text its words, but no phrase in common with the others.
+    line, chance = made_up.words(60, 1000), random.Random(0)
+    assert weight([line] * 240) == weight([chance.sample(line, 60) for _ in range(240)])
+
+
 def test_one_class_or_no_labels_teach_nothing(spark, odd_docs):
     labels = made_up.table(spark, [(1, 0), (4, 0), (None, 1)], "doc_id long, toxic int")
     assert LexiconLearner().fit(odd_docs, labels, LEXICON) == LEXICON
