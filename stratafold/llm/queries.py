@@ -62,9 +62,9 @@ def near_duplicates(
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the pattern matches, and all spans."""
+    """Each document's secrets: counts and a digest of the whole pattern matches, and all spans."""
     docs = _texts(spark, data_dir)
-    scanner = SecretScanner(RandomnessModel.fit(samples_from_corpus(docs)))
+    scanner = SecretScanner(RandomnessModel.fit(samples_from_corpus(docs)), whole_matches=True)
 
     def count(kind: str) -> Column:
         found = F.filter("secrets", lambda secret: secret["kind"] == kind)

@@ -48,6 +48,9 @@ class SecretScanner:
     Such a string has at least ``min_length`` characters of a key's alphabet, and the log of its
     likelihood ratio is at least ``min_log_ratio``. Rulers and placeholders such as ``xxxx`` fit
     neither chain, so ``min_distinct`` of the characters must also differ.
+
+    A pattern's secret spans its group, so that masking leaves the name before a value readable.
+    With ``whole_matches`` it spans all that the pattern matched.
     """
 
     model: RandomnessModel
@@ -55,6 +58,7 @@ class SecretScanner:
     min_length: int = 20
     min_log_ratio: float = 12.0
     min_distinct: int = 6
+    whole_matches: bool = False
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add ``secrets``, a list of ``kind``, ``start`` and ``end`` that is empty for a null text.
@@ -86,9 +90,10 @@ class SecretScanner:
             return (log_ratio >= self.min_log_ratio) & (n_distinct >= self.min_distinct)
 
         def matches(rank: int, pattern: SecretPattern) -> Column:
-            return _located(
-                text, pattern.regex, pattern.kind, rank, lambda s: F.length(s) >= pattern.min_length
-            )
+            def is_long(group: Column) -> Column:
+                return F.length(group) >= pattern.min_length
+
+            return _located(text, pattern.regex, pattern.kind, rank, is_long, self.whole_matches)
 
         def without_covered(found: Column) -> Column:
             def is_new(secret: Column, reach_before: Column) -> Column:
@@ -108,9 +113,14 @@ class SecretScanner:
 
 
 def _located(
-    text: Column, regex: str, kind: str, rank: int, accepts: Callable[[Column], Column]
+    text: Column,
+    regex: str,
+    kind: str,
+    rank: int,
+    accepts: Callable[[Column], Column],
+    whole_matches: bool = False,
 ) -> Column:
-    """Where the accepted groups of a regular expression lie.
+    """Where the accepted groups of a regular expression lie, or their ``whole_matches``.
 
     Spark tells no positions of matches. But the matches and what lies between them make up the
     text, so the running sum of their lengths is where each one ends.
@@ -122,11 +132,12 @@ def _located(
         strides = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
         ends = running(strides, lambda a, b: a + b)
 
-        def span(group: Column, end: Column) -> Column:
-            fields = (end - F.length(group), F.lit(rank), end, F.lit(kind))
-            return F.when(accepts(group), F.struct(*fields))
+        def span(size: Column, end: Column) -> Column:
+            return F.when(size.isNotNull(), F.struct(end - size, F.lit(rank), end, F.lit(kind)))
 
-        spans = F.array_compact(F.zip_with(groups, ends, span))
+        parts = wholes if whole_matches else groups
+        sizes = F.zip_with(groups, parts, lambda group, s: F.when(accepts(group), F.length(s)))
+        spans = F.array_compact(F.zip_with(sizes, ends, span))
         return F.when(F.exists(groups, accepts), spans.cast(_SECRETS_TYPE))
 
     found = let(F.regexp_extract_all(text, F.lit(regex), 1), locate)

@@ -62,7 +62,7 @@ def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     """Kind, start and end of each assigned value, access key and long hex number."""
     assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [
@@ -71,7 +71,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, regex, group, shortest in patterns
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest

@@ -40,12 +40,22 @@ def test_query_finds_the_patterns_without_python_or_a_shuffle(spark, small_dir,
     rows = result.collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        found = brute_force.pattern_secrets(texts[row.doc_id])
+        found = brute_force.pattern_secrets(texts[row.doc_id], whole_matches=True)
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = [spelled.count(kind) for kind in ("assign", "access", "hex")]
         assert list(row[1:6]) == [*counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled]
 
 
+def test_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = ["😀 Token = 'hidden1' passwd=12345", f"secret={HEX} {ACCESS}", None]
+    made_up.documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_scan(spark, str(tmp_path)).collect())
+    spans = ["assign:2:18", "assign:0:39,hex:7:39,access:40:60", ""]
+    assert [row.spans for row in rows] == spans
+    assert [row[1:4] for row in rows] == [(1, 0, 0), (1, 1, 1), (0, 0, 0)]
+    assert [r.base_sha256 for r in rows] == [hashlib.sha256(s.encode()).hexdigest() for s in spans]
+
+
 def test_odd_rows_and_overlapping_matches(spark, scanner, odd_docs):
     tricky = made_up.documents(spark, list(enumerate(TRICKY, 100)))
     docs = odd_docs.union(made_up.with_clashing_columns(tricky))
