@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import pin, scratch_folder, stage
-from stratafold.evaluation.histogram import score_histogram
+from stratafold.cluster import pin, scratch_folder, sized_shuffles, stage
+from stratafold.evaluation.histogram import COARSE_CELLS, score_histogram
 from stratafold.functions.normal import two_sided_tail
 from stratafold.functions.numeric import ratio
 from stratafold.functions.syntax import double
@@ -28,16 +28,13 @@ def compare_runs(scores: DataFrame, alpha: float = 0.05) -> DataFrame:
     A run that scored an example twice counts with its lowest fold. ``better_decisions`` and
     ``better_ranking`` name the run that is ahead, if the p-value is below ``alpha``.
     """
-    firsts = top(scores, ["run_id", "example_id"], "fold, p, yhat, y")
-    with scratch_folder(scores.sparkSession, "comparison") as scratch:
-        paired = stage(_paired(firsts), f"{scratch}/paired")
-        standings = stage(_standings(paired), f"{scratch}/standings")
-        for side in "ab":
-            own = standings.filter(f"side = '{side}'").withColumnRenamed("p", f"p_{side}")
-            paired = paired.join(own, [*_PAIR, f"p_{side}"]).selectExpr(
-                *paired.columns, f"IF(y = 1, beaten, beaten_by) AS wins_{side}"
-            )
-        return pin(_tests(paired, alpha))
+    spark, firsts = scores.sparkSession, top(scores, ["run_id", "example_id"], "fold, p, yhat, y")
+    with scratch_folder(spark, "comparison") as scratch:
+        with sized_shuffles(spark, 2 * scores.count()):
+            paired = stage(_paired(firsts), f"{scratch}/paired")
+        with sized_shuffles(spark, 2 * paired.count()):
+            standings = stage(_standings(paired), f"{scratch}/standings")
+            return pin(_tests(_with_wins(paired, standings), alpha))
 
 
 def _paired(scores: DataFrame) -> DataFrame:
@@ -54,7 +51,7 @@ def _standings(paired: DataFrame) -> DataFrame:
     """Per pair, side and score: the share of negatives below it and of positives above it."""
     sides = paired.selectExpr(*_PAIR, "y", "stack(2, 'a', p_a, 'b', p_b) AS (side, p)")
     return (
-        score_histogram(sides, [*_PAIR, "side"])
+        score_histogram(sides, [*_PAIR, "side"], first_cells=COARSE_CELLS)
         .steps()
         .selectExpr(
             *_PAIR,
@@ -66,6 +63,16 @@ def _standings(paired: DataFrame) -> DataFrame:
     )
 
 
+def _with_wins(paired: DataFrame, standings: DataFrame) -> DataFrame:
+    """Add both sides' standings. A hash join holds only those, however many examples tie."""
+    for side in "ab":
+        own = standings.filter(f"side = '{side}'").withColumnRenamed("p", f"p_{side}")
+        paired = paired.join(own.hint("shuffle_hash"), [*_PAIR, f"p_{side}"]).selectExpr(
+            *paired.columns, f"IF(y = 1, beaten, beaten_by) AS wins_{side}"
+        )
+    return paired
+
+
 def _tests(paired: DataFrame, alpha: float) -> DataFrame:
     def variance(label: int) -> str:
         spread = f"var_samp(wins_a - wins_b) FILTER (WHERE y = {label})"

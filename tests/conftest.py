@@ -104,3 +104,18 @@ def metered(spark):
         return rows.mapInArrow(count, rows.schema), lambda: seen.value / n_rows
 
     return attach
+
+
+@pytest.fixture
+def widest_stage(spark, request):
+    """A function that tells the most tasks that a stage of the test has had so far."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def widest():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    context.setLocalProperty("spark.jobGroup.id", request.node.nodeid)
+    yield widest
+    context.setLocalProperty("spark.jobGroup.id", None)

@@ -52,6 +52,13 @@ def test_every_pair_of_runs(spark, tiny_dir):
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
 
 
+def test_more_pairs_make_more_tasks(spark, tiny_dir, monkeypatch, widest_stage):
+    expected, before = run_comparison(spark, tiny_dir).toPandas(), dict(spark.conf.getAll)
+    monkeypatch.setattr("stratafold.cluster._MAX_TASK_ROWS", int(expected.n_shared.sum()) // 15)
+    assert_same_rows(run_comparison(spark, tiny_dir).toPandas(), expected)
+    assert widest_stage() >= 30 and dict(spark.conf.getAll) == before
+
+
 def test_no_scores(spark, empty_dir):
     assert run_comparison(spark, empty_dir, table="test_scores").collect() == []
 
