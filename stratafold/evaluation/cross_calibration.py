@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import lookup
-from stratafold.evaluation.histogram import score_histogram
+from stratafold.cluster import lookup, sized_shuffles
+from stratafold.evaluation.histogram import COARSE_CELLS, score_histogram
 from stratafold.evaluation.isotonic import fit_steps
 from stratafold.functions.syntax import names, over
 from stratafold.operators.joins import join_groups
@@ -29,16 +29,18 @@ def calibrate_across_folds(
     by_fold = [*by, "fold"]
     folds = lookup(scores.select(*by_fold).distinct())
     others = join_groups(scores.withColumnRenamed("fold", "own_fold"), folds, by)
-    steps = fit_steps(score_histogram(others.filter("fold <> own_fold"), by_fold))
-    ranges = steps.selectExpr(
-        *names(by_fold),
-        "IF(block = 1, 0, p_low) AS p_from",
-        f"lead(p_low) {over(by_fold, 'block')} AS p_until",
-        "calibrated AS q",
-        f"int(n_positive * {cost_fp + cost_fn:d}BD >= n_rows * {cost_fp:d}BD) AS decision",
-    )
-    touched = f"sequence({_cell('p_from')}, {_cell('coalesce(p_until, 1)')})"
-    listed = lookup(ranges.selectExpr("*", f"explode({touched}) AS cell"))
+    others = others.filter("fold <> own_fold")
+    with sized_shuffles(scores.sparkSession, others.count()):
+        steps = fit_steps(score_histogram(others, by_fold, first_cells=COARSE_CELLS))
+        ranges = steps.selectExpr(
+            *names(by_fold),
+            "IF(block = 1, 0, p_low) AS p_from",
+            f"lead(p_low) {over(by_fold, 'block')} AS p_until",
+            "calibrated AS q",
+            f"int(n_positive * {cost_fp + cost_fn:d}BD >= n_rows * {cost_fp:d}BD) AS decision",
+        )
+        touched = f"sequence({_cell('p_from')}, {_cell('coalesce(p_until, 1)')})"
+        listed = lookup(ranges.selectExpr("*", f"explode({touched}) AS cell"))
     gridded = scores.selectExpr("*", f"{_cell('p')} AS cell")
     placed = join_groups(gridded, listed, [*by_fold, "cell"])
     inside = placed.filter("p >= p_from AND (p < p_until) IS NOT FALSE")

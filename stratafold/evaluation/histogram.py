@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin_numbered
+from stratafold.cluster import broadcast_if_small, hot_size, parallelism, pin_numbered, spread
 from stratafold.functions.syntax import double, names, over
 from stratafold.operators.joins import join_groups
 from stratafold.operators.summaries import aggregate
@@ -49,7 +49,8 @@ class ScoreHistogram:
     whose scores add up to ``p_sum``. ``tp`` and ``fp`` count the group's positives and negatives
     from the top down to ``low``, ``n_positive`` and ``n_negative`` all of them. ``cell`` is a
     unique number, and ``cell_no`` counts a group's cells from the top, from 0. The columns
-    ``keys`` join the ``rows`` to their cells, and a row counts ``weight`` times.
+    ``keys`` join the ``rows`` to their cells, and a row counts ``weight`` times, which makes
+    ``n_rows`` in all.
     """
 
     by: tuple[str, ...]
@@ -58,6 +59,7 @@ class ScoreHistogram:
     rows: DataFrame
     keys: tuple[str, ...]
     weight: str | None
+    n_rows: int
 
     def annotate(self, *columns: str) -> ScoreHistogram:
         """Add columns to the cells. Steps inherit them from their cell."""
@@ -72,7 +74,8 @@ class ScoreHistogram:
         """``n_pos`` and ``n_neg`` at each ``p`` of some cells, with each ``cell`` in one task."""
         numbers = broadcast_if_small(cells.select(*self.keys, "cell"), self.n_cells)
         rows = join_groups(self.rows, numbers, self.keys).select("cell", *_values(self.weight))
-        return aggregate(rows.repartition("cell"), ["cell", "p"], *_class_counts(self.weight))
+        by_cell = spread(rows, self.n_rows, "cell")
+        return aggregate(by_cell, ["cell", "p"], *_class_counts(self.weight))
 
     def steps(self, opened: str = "true") -> DataFrame:
         """The cells, with those that meet ``opened`` replaced by a row for each distinct score.
@@ -155,7 +158,8 @@ def score_histogram(
             raise ValueError("scores must be finite and not negative; filter them with usable()")
         limit = max_load or hot_size(spark, n_rows)
         if peak <= limit:
-            return ScoreHistogram(tuple(by), cells.drop("load"), n_cells, rows, keys, weight)
+            cells = cells.drop("load")
+            return ScoreHistogram(tuple(by), cells, n_cells, rows, keys, weight, n_rows)
         part = f"_part_{len(keys) - len(by)}"
         rows, keys = _cut_finer(rows, keys, cells, limit, part), (*keys, part)
 

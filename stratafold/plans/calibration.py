@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafold.cluster import sized_shuffles
 from stratafold.evaluation import calibration, isotonic, platt
 from stratafold.evaluation.cross_calibration import calibrate_across_folds, decision_gain
 from stratafold.evaluation.histogram import FINE_CELLS
@@ -46,5 +47,8 @@ def calibrated_decisions(
 ) -> DataFrame:
     """Store calibrated probabilities and cost-based decisions, with their gain on unseen folds."""
     with job_output(spark, "calibrated-decisions", output_dir) as output:
-        decided = calibrate_across_folds(held_out_scores(spark, data_dir), RUN, cost_fp, cost_fn)
-        return decision_gain(output.write("decisions", decided), RUN, cost_fp, cost_fn)
+        scores = held_out_scores(spark, data_dir)
+        decided = calibrate_across_folds(scores, RUN, cost_fp, cost_fn)
+        with sized_shuffles(spark, scores.count()):
+            stored = output.write("decisions", decided)
+        return decision_gain(stored, RUN, cost_fp, cost_fn)

@@ -122,3 +122,18 @@ def test_each_fold_is_decided_by_a_fit_to_the_others(spark, request, folder):
             expected.append((run, fold, len(rows), *briers, *errors[1], *costs))
     found = calibrated_decisions(spark, data_dir, cost_fp=3).toPandas()
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
+
+
+def test_more_rows_to_calibrate_make_more_tasks(spark, tiny_dir, monkeypatch, widest_stage):
+    expected = calibrated_decisions(spark, tiny_dir).toPandas()
+    monkeypatch.setattr("stratafold.cluster._MAX_TASK_ROWS", int(expected.n_rows.sum()) // 10)
+    assert_same_rows(calibrated_decisions(spark, tiny_dir).toPandas(), expected)
+    assert widest_stage() >= 30
+
+
+def test_opened_cells_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("stratafold.cluster._MAX_TASK_ROWS", 1000)
+    histogram = score_histogram(spark.range(30_000).selectExpr("id % 2 y", "id / 30000 p"), [])
+    tasks = histogram.distinct_scores(histogram.cells).selectExpr("spark_partition_id() AS task")
+    sizes = tasks.toPandas().task.value_counts()
+    assert sizes.sum() == 30_000 and sizes.max() < 2500
