@@ -3,12 +3,16 @@
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stratafold.llm import chaining
 from stratafold.llm.chaining import Match
+from stratafold.llm.cores import Cores
+from stratafold.llm.edited_rest import ShortSeeds
 from stratafold.llm.queries import substring_dedup
 from stratafold.llm.substring_dedup import PassageSearch, remove_passages, repeated_passages
 from tests.llm import brute_force, made_up
@@ -147,6 +151,64 @@ def test_an_edited_passage_is_found_behind_many_holders_of_its_pieces(
     assert passages.collect() == [(41, 40, 1, 61, 0, 60, 59 / 60)]
 
 
+def hashed(spark, texts):
+    rows = [(i, len(text), np.array(text, np.uint32).tobytes()) for i, text in enumerate(texts)]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["doc_id", "n_words", "words"]))
+
+
+def test_seeds_shared_by_chance_are_neither_stored_nor_aligned(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    texts = chance.choice(chance.integers(1 << 32, size=30), (1000, 400))
+    texts[-1, 100:159] = np.where(np.arange(59) % 5 == 4, 0, texts[0, :59])
+    known = spark.createDataFrame([], "doc_id long, start int, end int")
+    found = ShortSeeds(PassageSearch()).beyond(known, hashed(spark, texts), str(tmp_path))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < texts.size / 2
+    assert found.collect() == [(999, 0, 100, 159, 0, 59, 48 / 59)]
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 90])
+def test_every_passage_lies_in_stretches_that_share_a_circle(spark, tmp_path, percent):
+    # The corrupted copies are made up for the test. Each has as many edits as a passage may.
+    chance, texts = random.Random(0), []
+    for _ in range(600):
+        size = chance.choice([50, 55, 60, 100, 300])
+        n_edits = size * (100 - percent) // 100
+        step = chance.randint(1, (size - 2) // n_edits)
+        evenly = range(step, size, step)[:n_edits]
+        places = chance.choice([evenly, chance.sample(range(1, size - 1), n_edits)])
+        passage = [chance.getrandbits(32) for _ in range(size)]
+        sides = [passage, list(passage)]
+        for place in places:
+            dropped = size > 60 and chance.random() < 0.5
+            chance.choice(sides)[place] = None if dropped else chance.getrandbits(32)
+        for side in sides:
+            own = [chance.getrandbits(32) for _ in range(70)]
+            texts.append(own + [word for word in side if word is not None])
+    cores = Cores(PassageSearch(min_identity=percent / 100))
+    found = cores.stretches(hashed(spark, texts), sum(map(len, texts)), f"{tmp_path}/found")
+    whole = (r for r in found.collect() if r.start <= 70 and r.end >= len(texts[r.doc_id]))
+    circles = {row.doc_id: set(row.circles) for row in whole}
+    assert all(circles[i] & circles[i + 1] for i in range(0, len(texts), 2))
+
+
+def test_sifting_the_matches_of_periodic_texts_changes_no_passage(monkeypatch):
+    chance, seeds = random.Random(0), ShortSeeds(PassageSearch(max_gap=60))
+    patches = [[1, 2] * 35, [3] * 25, list(range(10, 19)), list(range(20, 60))]
+
+    def patchwork() -> np.ndarray:
+        own = (chance.sample(range(99, 9999), chance.choice([1, 3, 30, 70])) for _ in range(4))
+        return np.array(sum((chance.choice(patches) + words for words in own), []), np.uint32)
+
+    def covers() -> list:
+        return [seeds._cover(text, text > 2, source) for text, source in pairs]
+
+    pairs = [(patchwork(), patchwork()) for _ in range(400)]
+    sifted = covers()
+    monkeypatch.setattr("stratafold.llm.edited_rest._FEW_MATCHES", 10**9)
+    monkeypatch.setattr(ShortSeeds, "_coverable", lambda self, text, source: text > 0)
+    assert sifted == covers() and sum(map(len, sifted)) > 20
+
+
 def test_every_exact_repeat_of_patchwork_texts_is_covered(spark):
     chance = random.Random(0)
     patches = [made_up.words(n, seed=n) for n in (3, 11, 17, 26, 45)]
