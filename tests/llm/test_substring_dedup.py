@@ -209,6 +209,48 @@ def test_sifting_the_matches_of_periodic_texts_changes_no_passage(monkeypatch):
     assert sifted == covers() and sum(map(len, sifted)) > 20
 
 
+@pytest.mark.parametrize("gap, expected", [(0, [(0, 70, 38, 108, 1)]), (300, [])])
+def test_runs_are_chained_only_if_they_are_neighbours_in_the_source_too(monkeypatch, gap, expected):
+    text = np.array([1] * 35 + [2] * 35, np.uint32)
+    source = np.array([1] * 73 + list(range(10, 10 + gap)) + [2] * 73, np.uint32)
+    sifted, sift = [], ShortSeeds._worth_aligning
+    monkeypatch.setattr(ShortSeeds, "_worth_aligning", lambda *a: sifted.append(a) or sift(*a))
+    assert ShortSeeds(PassageSearch())._cover(text, text > 0, source) == expected
+    assert len(sifted) == len(expected)
+
+
+def test_holders_of_a_short_run_are_never_compared_with_a_long_one(monkeypatch):
+    texts = [np.array([7] * size + [100 + size] * 60, np.uint32) for size in [*range(10, 51), 80]]
+    both = {"start": 0, "is_host": True, "is_guest": True}
+    stretches = [
+        {"doc_id": i, "words": text.tobytes(), "is_open": (text > 0).tobytes(), **both}
+        for i, text in enumerate(texts)
+    ]
+    compared, narrow = [], ShortSeeds._narrowed
+    monkeypatch.setattr(ShortSeeds, "_narrowed", lambda *a: compared.append(a) or narrow(*a))
+    found = list(ShortSeeds(PassageSearch())._meet(pa.Table.from_pylist(stretches)))
+    assert {row[:2] for row in found} == {(41, 40)} and len(compared) == 1
+    assert {word for row in found for word in range(*row[2:4])} == set(range(80))
+
+
+@pytest.mark.parametrize("identity", [0.7, 0.8, 0.9])
+def test_sifting_by_the_ranges_of_the_source_changes_no_passage(monkeypatch, identity):
+    chance, seeds = random.Random(1), ShortSeeds(PassageSearch(min_identity=identity))
+    patches = [[1, 2] * 28, [3] * 25, [4] * 17, list(range(10, 19)), list(range(20, 60))]
+
+    def patchwork() -> np.ndarray:
+        own = (chance.sample(range(99, 9999), chance.choice([0, 1, 2, 5, 70])) for _ in range(5))
+        return np.array(sum((chance.choice(patches) + words for words in own), []), np.uint32)
+
+    def covers() -> list:
+        return [seeds._cover(text, text > 2, source) for text, source in pairs]
+
+    pairs = [(patchwork(), patchwork()) for _ in range(150)]
+    sifted = covers()
+    monkeypatch.setattr(ShortSeeds, "_in_reach", lambda self, text, source: text > 0)
+    assert sifted == covers() and sum(map(len, sifted)) > 10
+
+
 def test_every_exact_repeat_of_patchwork_texts_is_covered(spark):
     chance = random.Random(0)
     patches = [made_up.words(n, seed=n) for n in (3, 11, 17, 26, 45)]
